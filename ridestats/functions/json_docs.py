@@ -101,3 +101,38 @@ def exact_number(value: Column, scale: int, precision: int) -> Column:
     """
     exact = F.round(value.try_cast("decimal(38,18)"), scale)
     return F.coalesce(exact, F.lit(0)).cast(f"decimal({precision},{scale})")
+
+
+# ---------------------------------------------------------------- encoding
+
+# Characters the documents escape so they stay safe inside HTML: <, >, &,
+# U+2028 and U+2029, written as <, >, &,   and  .
+HTML_ESCAPES = (
+    ("<", "\\u003c"),
+    (">", "\\u003e"),
+    ("&", "\\u0026"),
+    ("\u2028", "\\u2028"),
+    ("\u2029", "\\u2029"),
+)
+
+
+def html_safe(json_text: Column) -> Column:
+    """Escape <, >, & and the two line separators in JSON text.
+
+    Only string contents can hold these characters in the documents written
+    here (keys are fixed ASCII names), so a plain replace is exact.
+    """
+    for raw, escaped in HTML_ESCAPES:
+        json_text = F.replace(json_text, F.lit(raw), F.lit(escaped))
+    return json_text
+
+
+def rfc3339_utc(ts: Column) -> Column:
+    """An instant as RFC 3339 text in UTC with microseconds, any session zone."""
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+def json_array(ordered_items: Column) -> Column:
+    """``[a,b,...]`` from an array of JSON texts; ``[]`` when empty or null."""
+    return F.concat(F.lit("["), F.coalesce(F.array_join(ordered_items, ","), F.lit("")), F.lit("]"))

@@ -220,7 +220,7 @@ def loaded_items(rows, feed):
     pages = pages_model(rows)
     feeds = feeds_model(pages)
     out = []
-    for (u, f, c), p in pages.items():
+    for (u, f, c), p in sorted(pages.items(), key=lambda kv: (kv[0][0], kv[0][2])):
         if f != feed or p["idx"] is None:
             continue
         complete, _, first_empty = feeds[(u, f)]
@@ -232,3 +232,49 @@ def loaded_items(rows, feed):
         elif p["idx"] < first_empty:
             out.extend((u,) + it for it in p["items"])
     return out
+
+
+def decode_cache(file_name, doc):
+    """Items of a cached document, or raise Bad; None for an unknown kind."""
+    d = loads(doc)
+    if file_name == "reservations.json":
+        out = []
+        for e in as_list(d):
+            e = as_obj(e)
+            out.append(
+                (
+                    as_str(field(e, "licencePlate")),
+                    as_int(field(e, "openCallSuccessfulTime")),
+                    as_int(field(e, "closeCallSuccessfulTime")),
+                )
+            )
+        return {"null": d is None, "reservations": out}
+    if file_name == "financials.json":
+        o = as_obj(d)
+        bills = [
+            (as_instant(field(as_obj(b), "date")), round_half_up(as_num(field(as_obj(b), "amount")), 4))
+            for b in as_list(field(o, "bills"))
+        ]
+        vouchers = [
+            (as_instant(field(as_obj(v), "grantedAt")), round_half_up(as_num(field(as_obj(v), "value")), 4))
+            for v in as_list(field(o, "vouchers"))
+        ]
+        return {"null": d is None, "bills": bills, "vouchers": vouchers}
+    return None
+
+
+def classify_cache(file_name, doc):
+    if file_name not in ("reservations.json", "financials.json"):
+        return "unknown", None, None, None
+    try:
+        r = decode_cache(file_name, doc)
+    except Bad:
+        return "undecodable", None, None, None
+    if file_name == "reservations.json":
+        n = len(r["reservations"])
+        counts = (n, None, None)
+    else:
+        n = len(r["bills"]) + len(r["vouchers"])
+        counts = (None, len(r["bills"]), len(r["vouchers"]))
+    outcome = "null" if r["null"] else ("empty" if n == 0 else "items")
+    return (outcome,) + counts
