@@ -128,9 +128,14 @@ def html_safe(json_text: Column) -> Column:
 
 
 def rfc3339_utc(ts: Column) -> Column:
-    """An instant as RFC 3339 text in UTC with microseconds, any session zone."""
+    """An instant as RFC 3339 text in UTC, whatever the session zone.
+
+    The UTC wall clock is built as TIMESTAMP_NTZ from the epoch offset and
+    cast to text; both steps are zone-free (``date_format`` is not: it reads
+    a TIMESTAMP_NTZ in the session zone).
+    """
     wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return F.concat(F.replace(wall.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def json_array(ordered_items: Column) -> Column:

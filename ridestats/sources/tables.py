@@ -30,15 +30,24 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
         source = present.get(field.name)
         c = F.col(field.name)
         if isinstance(field.dataType, TimestampType) and isinstance(source, TimestampNTZType):
-            c = F.timestamp_micros(
-                F.unix_micros(F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp"))
-            )
+            c = F.timestamp_micros(_ntz_utc_micros(c))
         elif source != field.dataType:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 
 
+def _ntz_utc_micros(c):
+    """Epoch microseconds of a TIMESTAMP_NTZ read as UTC, by zone-free parts."""
+    day_micros = F.unix_date(c.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+    time_micros = (
+        F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    )
+    return day_micros + time_micros
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the project's tables, with the project's schema."""
     return conform(spark.read.parquet(table_path(folder, name)), TABLES[name])
