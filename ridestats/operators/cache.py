@@ -29,37 +29,29 @@ def _all(arr: Column, pred) -> Column:
     return F.coalesce(F.forall(arr, pred), F.lit(True))
 
 
-def decode_reservation_doc(doc: Column) -> dict[str, Column]:
-    parsed = J.decode(doc, S.RESERVATIONS_DOC, S.RESERVATION_KEYS)
-    arr = parsed["d"]
-    return {"ok": J.decoded_ok(parsed), "is_null": arr.isNull(), "items": arr}
+def decode_cache_files(cache_files: DataFrame) -> DataFrame:
+    """Decode every cached document once.
 
-
-def decode_financial_doc(doc: Column) -> dict[str, Column]:
-    parsed = J.decode(doc, S.FINANCIALS_DOC, S.FINANCIAL_KEYS)
-    d = parsed["d"]
-    bills, vouchers = d["bills"], d["vouchers"]
-    fields_ok = _all(bills, lambda b: J.instant_ok(b["date"]) & J.number_ok(b["amount"])) & _all(
+    Adds ``outcome`` ('unknown', 'undecodable', 'null', 'empty' or
+    'items'), the item counts and the typed items (``reservation_items``,
+    ``bills``, ``vouchers``). Each document is parsed by one guarded
+    ``from_json`` matching its file name, in a single projection.
+    """
+    name = F.col("file_name")
+    parsed = cache_files.select(
+        "*",
+        F.when(name == RESERVATIONS_FILE, J.decode(F.col("doc"), S.RESERVATIONS_DOC, S.RESERVATION_KEYS)).alias("_p_res"),
+        F.when(name == FINANCIALS_FILE, J.decode(F.col("doc"), S.FINANCIALS_DOC, S.FINANCIAL_KEYS)).alias("_p_fin"),
+    )
+    pr, pf = F.col("_p_res"), F.col("_p_fin")
+    bills, vouchers = pf["d"]["bills"], pf["d"]["vouchers"]
+    fin_fields_ok = _all(bills, lambda b: J.instant_ok(b["date"]) & J.number_ok(b["amount"])) & _all(
         vouchers, lambda v: J.instant_ok(v["grantedAt"]) & J.number_ok(v["value"])
     )
-    return {
-        "ok": J.decoded_ok(parsed) & fields_ok,
-        "is_null": d.isNull(),
-        "bills": bills,
-        "vouchers": vouchers,
-    }
-
-
-def classify_cache_files(cache_files: DataFrame) -> DataFrame:
-    """Whether each cached document decodes, and how many items it holds."""
-    res = decode_reservation_doc(F.col("doc"))
-    fin = decode_financial_doc(F.col("doc"))
-    is_res = F.col("file_name") == RESERVATIONS_FILE
-    is_fin = F.col("file_name") == FINANCIALS_FILE
-    ok = F.when(is_res, res["ok"]).when(is_fin, fin["ok"])
-    is_null = F.when(is_res, res["is_null"]).when(is_fin, fin["is_null"])
-    n_res = _size(res["items"])
-    n_bills, n_vouchers = _size(fin["bills"]), _size(fin["vouchers"])
+    is_res, is_fin = name == RESERVATIONS_FILE, name == FINANCIALS_FILE
+    ok = F.when(is_res, J.decoded_ok(pr)).when(is_fin, J.decoded_ok(pf) & fin_fields_ok)
+    is_null = F.when(is_res, pr["d"].isNull()).when(is_fin, pf["d"].isNull())
+    n_res, n_bills, n_vouchers = _size(pr["d"]), _size(bills), _size(vouchers)
     n_total = F.when(is_res, n_res).when(is_fin, n_bills + n_vouchers)
     outcome = (
         F.when(~(is_res | is_fin), "unknown")
@@ -68,35 +60,42 @@ def classify_cache_files(cache_files: DataFrame) -> DataFrame:
         .when(n_total == 0, "empty")
         .otherwise("items")
     )
-    return cache_files.select(
-        "user_id",
-        "file_name",
+    return parsed.select(
+        *cache_files.columns,
         outcome.alias("outcome"),
         F.when(is_res & ok, n_res).cast("int").alias("reservations"),
-        F.when(is_fin & ok, n_bills).cast("int").alias("bills"),
-        F.when(is_fin & ok, n_vouchers).cast("int").alias("vouchers"),
-        "modified_at",
+        F.when(is_fin & ok, n_bills).cast("int").alias("bill_count"),
+        F.when(is_fin & ok, n_vouchers).cast("int").alias("voucher_count"),
+        F.when(is_res & ok, pr["d"]).alias("reservation_items"),
+        F.when(is_fin & ok, bills).alias("bills"),
+        F.when(is_fin & ok, vouchers).alias("vouchers"),
     )
 
 
-def _decodable(cache_files: DataFrame, file_name: str) -> DataFrame:
-    docs = cache_files.filter(F.col("file_name") == file_name)
-    decoder = decode_reservation_doc if file_name == RESERVATIONS_FILE else decode_financial_doc
-    return docs.filter(decoder(F.col("doc"))["ok"])
+DECODED = ("null", "empty", "items")
 
 
-def undecodable_cache_files(cache_files: DataFrame) -> DataFrame:
+def classify_cache_files(decoded: DataFrame) -> DataFrame:
+    """Whether each cached document decodes, and how many items it holds."""
+    return decoded.select(
+        "user_id",
+        "file_name",
+        "outcome",
+        "reservations",
+        F.col("bill_count").alias("bills"),
+        F.col("voucher_count").alias("vouchers"),
+        "modified_at",
+    )
+
+
+def undecodable_cache_files(decoded: DataFrame) -> DataFrame:
     """Cached documents of a known kind that do not decode, for refetching."""
-    c = classify_cache_files(cache_files).filter(F.col("outcome") == "undecodable")
-    return cache_files.join(c.select("user_id", "file_name"), ["user_id", "file_name"], "left_semi")
+    return decoded.filter(F.col("outcome") == "undecodable").select("user_id", "file_name", "doc", "modified_at")
 
 
-def convert_reservation_cache(cache_files: DataFrame) -> DataFrame:
+def convert_reservation_cache(decoded: DataFrame) -> DataFrame:
     """One reservation per element of each decodable reservations.json."""
-    docs = _decodable(cache_files, RESERVATIONS_FILE)
-    items = docs.select(
-        "user_id", F.posexplode(decode_reservation_doc(F.col("doc"))["items"]).alias("pos", "item")
-    )
+    items = decoded.select("user_id", F.explode("reservation_items").alias("item"))
     return items.select(
         "user_id",
         F.coalesce(F.col("item.licencePlate"), F.lit("")).alias("plate"),
@@ -105,10 +104,9 @@ def convert_reservation_cache(cache_files: DataFrame) -> DataFrame:
     )
 
 
-def convert_bill_cache(cache_files: DataFrame) -> DataFrame:
+def convert_bill_cache(decoded: DataFrame) -> DataFrame:
     """One bill per element of ``bills``; amounts are whole currency already."""
-    docs = _decodable(cache_files, FINANCIALS_FILE)
-    items = docs.select("user_id", F.explode(decode_financial_doc(F.col("doc"))["bills"]).alias("b"))
+    items = decoded.select("user_id", F.explode("bills").alias("b"))
     return items.select(
         "user_id",
         J.instant_or_zero(F.col("b.date")).alias("billed_at"),
@@ -116,10 +114,9 @@ def convert_bill_cache(cache_files: DataFrame) -> DataFrame:
     )
 
 
-def convert_voucher_cache(cache_files: DataFrame) -> DataFrame:
+def convert_voucher_cache(decoded: DataFrame) -> DataFrame:
     """One voucher per element of ``vouchers``; identical elements all count."""
-    docs = _decodable(cache_files, FINANCIALS_FILE)
-    items = docs.select("user_id", F.explode(decode_financial_doc(F.col("doc"))["vouchers"]).alias("v"))
+    items = decoded.select("user_id", F.explode("vouchers").alias("v"))
     return items.select(
         "user_id",
         J.instant_or_zero(F.col("v.grantedAt")).alias("granted_at"),
@@ -127,29 +124,25 @@ def convert_voucher_cache(cache_files: DataFrame) -> DataFrame:
     )
 
 
-def account_load_status(cache_files: DataFrame, pages: DataFrame) -> DataFrame:
+def account_load_status(decoded: DataFrame, summary: DataFrame) -> DataFrame:
     """Per account: where its reservations and its financials load from.
 
     'cache' when the document decodes (the JSON null is a hit without rows),
     else 'feed' when the needed landed feeds are all complete, else 'failed'.
+    Inputs are the decoded cache files and the feed summary of the pages.
     """
-    ok = classify_cache_files(cache_files).filter(
-        F.col("outcome").isin("null", "empty", "items")
-    )
-    cached = ok.groupBy("user_id").agg(
-        F.max(F.col("file_name") == RESERVATIONS_FILE).alias("res_cached"),
-        F.max(F.col("file_name") == FINANCIALS_FILE).alias("fin_cached"),
-    )
-    status = P.feed_status(pages)
-    feeds = status.groupBy("user_id").agg(
-        *[
-            F.max(F.when(F.col("feed") == f, F.col("complete"))).alias(f"{f}_ok")
-            for f in P.FEEDS
-        ]
-    )
-    accounts = (
-        cache_files.select("user_id").unionByName(pages.select("user_id")).distinct()
-    )
+    cached = (
+        decoded.filter(F.col("outcome").isin(*DECODED))
+        .groupBy("user_id")
+        .agg(
+            F.max(F.col("file_name") == RESERVATIONS_FILE).alias("res_cached"),
+            F.max(F.col("file_name") == FINANCIALS_FILE).alias("fin_cached"),
+        )
+    )
+    feeds = summary.groupBy("user_id").agg(
+        *[F.max(F.when(F.col("feed") == f, F.col("complete"))).alias(f"{f}_ok") for f in P.FEEDS]
+    )
+    accounts = decoded.select("user_id").unionByName(summary.select("user_id")).distinct()
     j = accounts.join(cached, "user_id", "left").join(feeds, "user_id", "left")
 
     def ok_(name):
@@ -174,59 +167,44 @@ def _by_source(status: DataFrame, column: str, source: str) -> DataFrame:
     return status.filter(F.col(column) == source).select("user_id")
 
 
-def load_reservations_cache_first(cache_files: DataFrame, pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def _cache_first(cached: DataFrame, landed: DataFrame, status: DataFrame, column: str) -> DataFrame:
+    from_cache = cached.join(_by_source(status, column, "cache"), "user_id", "left_semi")
+    from_feed = landed.join(_by_source(status, column, "feed"), "user_id", "left_semi")
+    return from_cache.unionByName(from_feed)
+
+
+def load_reservations_cache_first(decoded: DataFrame, checks: DataFrame, summary: DataFrame, status: DataFrame) -> DataFrame:
     """Reservations from the cache when it decodes, else from the complete feed."""
-    status = status if status is not None else account_load_status(cache_files, pages)
-    from_cache = convert_reservation_cache(cache_files).join(
-        _by_source(status, "reservations_source", "cache"), "user_id", "left_semi"
-    )
-    from_feed = FD.load_reservation_feeds(pages).join(
-        _by_source(status, "reservations_source", "feed"), "user_id", "left_semi"
+    return _cache_first(
+        convert_reservation_cache(decoded), FD.load_reservation_feeds(checks, summary), status, "reservations_source"
     )
-    return from_cache.unionByName(from_feed)
 
 
-def load_bills_cache_first(cache_files: DataFrame, pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def load_bills_cache_first(decoded: DataFrame, checks: DataFrame, summary: DataFrame, status: DataFrame) -> DataFrame:
     """Bills from cached financials when they decode, else landed invoices / 100."""
-    status = status if status is not None else account_load_status(cache_files, pages)
-    from_cache = convert_bill_cache(cache_files).join(
-        _by_source(status, "financials_source", "cache"), "user_id", "left_semi"
-    )
-    from_feed = FD.load_invoice_feeds(pages).join(
-        _by_source(status, "financials_source", "feed"), "user_id", "left_semi"
-    )
-    return from_cache.unionByName(from_feed)
+    return _cache_first(convert_bill_cache(decoded), FD.load_invoice_feeds(checks, summary), status, "financials_source")
 
 
-def load_vouchers_cache_first(cache_files: DataFrame, pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+def load_vouchers_cache_first(decoded: DataFrame, checks: DataFrame, summary: DataFrame, status: DataFrame) -> DataFrame:
     """Vouchers from cached financials when they decode, else landed voucher pages."""
-    status = status if status is not None else account_load_status(cache_files, pages)
-    from_cache = convert_voucher_cache(cache_files).join(
-        _by_source(status, "financials_source", "cache"), "user_id", "left_semi"
-    )
-    from_feed = FD.load_voucher_feeds(pages).join(
-        _by_source(status, "financials_source", "feed"), "user_id", "left_semi"
-    )
-    return from_cache.unionByName(from_feed)
+    return _cache_first(convert_voucher_cache(decoded), FD.load_voucher_feeds(checks, summary), status, "financials_source")
 
 
-def cache_vs_feed_counts(cache_files: DataFrame, pages: DataFrame) -> DataFrame:
+def cache_vs_feed_counts(decoded: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
     """Multiset comparison of each account's cached and landed reservations.
 
     Rows are counted per (account, plate, start, end) on each side, so the
     comparison is an aggregation over small keyed rows, never a row join.
     """
-    cache_ok = _decodable(cache_files, RESERVATIONS_FILE).select("user_id")
-    feed_ok = (
-        P.feed_status(pages.filter(F.col("feed") == "reservations"))
-        .filter(F.col("complete"))
-        .select("user_id")
-    )
+    cache_ok = decoded.filter(
+        (F.col("file_name") == RESERVATIONS_FILE) & F.col("outcome").isin(*DECODED)
+    ).select("user_id")
+    feed_ok = summary.filter((F.col("feed") == "reservations") & F.col("complete")).select("user_id")
     both = cache_ok.join(feed_ok, "user_id")
-    cached = convert_reservation_cache(cache_files).select(
+    cached = convert_reservation_cache(decoded).select(
         "user_id", "plate", "start_s", "end_s", F.lit(1).alias("c"), F.lit(0).alias("f")
     )
-    landed = FD.load_reservation_feeds(pages).select(
+    landed = FD.load_reservation_feeds(checks, summary).select(
         "user_id", "plate", "start_s", "end_s", F.lit(0).alias("c"), F.lit(1).alias("f")
     )
     per_row = (

@@ -16,28 +16,34 @@ from ridestats.functions import values as V
 from ridestats.operators import pages as P
 
 
-def loadable_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """Latest rows of the pages that a complete ``feed`` loads, with ``idx``."""
-    latest = P.latest_pages(pages)
-    checks = P.page_checks(latest.filter(F.col("feed") == feed))
-    summary = P.feed_summary(checks).filter(F.col("complete"))
-    kept = checks.join(summary.select("user_id", "feed", "first_empty"), ["user_id", "feed"])
+def loadable_pages(checks: DataFrame, summary: DataFrame, feed: str) -> DataFrame:
+    """Decoded pages that a complete ``feed`` loads: those before its first empty page.
+
+    The join to the per-feed summary is on (user_id, feed); adaptive
+    execution broadcasts the summary when it is measured small and splits a
+    hot feed's partitions otherwise.
+    """
+    complete = summary.filter(F.col("complete") & (F.col("feed") == feed)).select(
+        "user_id", "feed", "first_empty"
+    )
+    kept = checks.filter(F.col("feed") == feed).join(complete, ["user_id", "feed"])
     if feed == "user":
-        kept = kept.filter(F.col("idx") == 0)
-    else:
-        kept = kept.filter(F.col("idx") < F.col("first_empty"))
-    return kept.select("user_id", "feed", "page_cursor", "idx", "body")
+        return kept.filter(F.col("idx") == 0)
+    return kept.filter(F.col("idx") < F.col("first_empty"))
+
+
+def _summary(checks: DataFrame, summary: DataFrame | None) -> DataFrame:
+    return summary if summary is not None else P.feed_summary(checks)
 
 
-def _items(pages: DataFrame, items: Column) -> DataFrame:
+def _items(pages: DataFrame, items: str) -> DataFrame:
     return pages.select("user_id", "idx", F.posexplode(items).alias("pos", "item"))
 
 
-def reservation_items(pages: DataFrame) -> DataFrame:
+def reservation_items(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """user_id, idx, pos and the typed reservation of each loaded item."""
-    loaded = loadable_pages(pages, "reservations")
-    exploded = _items(loaded, P.decode_reservations(F.col("body"))["items"])
-    return exploded.select(
+    loaded = loadable_pages(checks, _summary(checks, summary), "reservations")
+    return _items(loaded, "reservation_items").select(
         "user_id",
         "idx",
         "pos",
@@ -47,16 +53,15 @@ def reservation_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def load_reservation_feeds(pages: DataFrame) -> DataFrame:
+def load_reservation_feeds(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Typed reservations of every complete reservations feed."""
-    return reservation_items(pages).select("user_id", "plate", "start_s", "end_s")
+    return reservation_items(checks, summary).select("user_id", "plate", "start_s", "end_s")
 
 
-def invoice_items(pages: DataFrame) -> DataFrame:
+def invoice_items(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """user_id, idx, pos, billed_at and the amount in minor units of each invoice."""
-    loaded = loadable_pages(pages, "invoices")
-    exploded = _items(loaded, P.decode_invoices(F.col("body"))["items"])
-    return exploded.select(
+    loaded = loadable_pages(checks, _summary(checks, summary), "invoices")
+    return _items(loaded, "invoice_items").select(
         "user_id",
         "idx",
         "pos",
@@ -65,22 +70,21 @@ def invoice_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def load_invoice_feeds(pages: DataFrame) -> DataFrame:
+def load_invoice_feeds(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Bills in whole currency: each landed amount divided by 100 exactly once."""
-    return invoice_items(pages).select(
+    return invoice_items(checks, summary).select(
         "user_id", "billed_at", V.minor_to_major(F.col("amount_minor")).alias("amount")
     )
 
 
-def load_invoice_feeds_minor(pages: DataFrame) -> DataFrame:
+def load_invoice_feeds_minor(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Invoices as landed, in minor units (for refreshing the invoices table)."""
-    return invoice_items(pages).select("user_id", "billed_at", "amount_minor")
+    return invoice_items(checks, summary).select("user_id", "billed_at", "amount_minor")
 
 
-def voucher_items(pages: DataFrame) -> DataFrame:
-    loaded = loadable_pages(pages, "vouchers")
-    exploded = _items(loaded, P.decode_vouchers(F.col("body"))["items"])
-    return exploded.select(
+def voucher_items(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    loaded = loadable_pages(checks, _summary(checks, summary), "vouchers")
+    return _items(loaded, "voucher_edges").select(
         "user_id",
         "idx",
         "pos",
@@ -89,18 +93,17 @@ def voucher_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def load_voucher_feeds(pages: DataFrame) -> DataFrame:
+def load_voucher_feeds(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Credit vouchers of every complete vouchers feed; identical vouchers all count."""
-    return voucher_items(pages).select("user_id", "granted_at", "value")
+    return voucher_items(checks, summary).select("user_id", "granted_at", "value")
 
 
-def load_user_profiles(pages: DataFrame) -> DataFrame:
+def load_user_profiles(checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Profiles from page 0 of complete user feeds; text kept exactly, null gives ''."""
-    loaded = loadable_pages(pages, "user")
-    doc = P.decode_user(F.col("body"))["doc"]
+    loaded = loadable_pages(checks, _summary(checks, summary), "user")
 
     def text(field: str) -> Column:
-        return F.coalesce(doc[field], F.lit(""))
+        return F.coalesce(F.col("user_doc").getField(field), F.lit(""))
 
     return loaded.select(
         "user_id",
@@ -114,9 +117,9 @@ def load_user_profiles(pages: DataFrame) -> DataFrame:
 PROFILE_COLUMNS = ("user_reference", "first_name", "last_name", "email")
 
 
-def profile_changes(users: DataFrame, pages: DataFrame) -> DataFrame:
+def profile_changes(users: DataFrame, checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """How each landed profile differs from ``users``: new, changed or same."""
-    landed = load_user_profiles(pages)
+    landed = load_user_profiles(checks, summary)
     old = users.select("user_id", *[F.col(c).alias(f"old_{c}") for c in PROFILE_COLUMNS], F.lit(True).alias("known"))
     j = landed.join(old, "user_id", "left")
     changed = [
@@ -134,7 +137,7 @@ def profile_changes(users: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def repeated_feed_items(pages: DataFrame) -> DataFrame:
+def repeated_feed_items(pages: DataFrame, checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Items occurring more than once in complete reservations or vouchers feeds.
 
     The id is reservationId when it is a JSON integer, node.id when it is a
@@ -146,7 +149,10 @@ def repeated_feed_items(pages: DataFrame) -> DataFrame:
         ("reservations", ("reservationId",), "$", "$.reservationId", "int"),
         ("vouchers", S.VOUCHER_KEYS + ("id",), "$.data.viewer.creditVouchers.edges", "$.node.id", "string"),
     ):
-        loaded = loadable_pages(pages, feed)
+        keys_kept = loadable_pages(checks, _summary(checks, summary), feed).select("user_id", "feed", "page_cursor")
+        loaded = P.latest_pages(pages.filter(F.col("feed") == feed)).join(
+            keys_kept, ["user_id", "feed", "page_cursor"], "left_semi"
+        )
         v = F.try_parse_json(J.canonical_keys(F.col("body"), keys))
         arr = F.try_variant_get(v, path, "array<variant>")
         items = loaded.select("user_id", F.lit(feed).alias("feed"), F.explode(arr).alias("item"))

@@ -39,6 +39,8 @@ SEQUENCES = {
 
 _FAR = 2**31 - 1
 
+_PAGE_KEYS = ["user_id", "feed", "page_cursor"]
+
 
 def sequence_index(feed: Column, cursor: Column) -> Column:
     """Position of a cursor in its feed's sequence; null when off the sequence."""
@@ -107,96 +109,114 @@ def _all(arr: Column, pred) -> Column:
     return F.coalesce(F.forall(arr, pred), F.lit(True))
 
 
-def decode_user(body: Column) -> dict[str, Column]:
-    parsed = J.decode(body, S.USER_DOC, S.USER_KEYS)
-    ok = J.decoded_ok(parsed)
-    return {"ok": ok, "api_error": F.lit(False), "n_items": F.when(ok, 1), "doc": parsed["d"]}
-
-
-def decode_reservations(body: Column) -> dict[str, Column]:
-    parsed = J.decode(body, S.RESERVATIONS_DOC, S.RESERVATION_KEYS)
-    arr = parsed["d"]
-    return {"ok": J.decoded_ok(parsed), "api_error": F.lit(False), "n_items": _size(arr), "items": arr}
-
-
-def decode_invoices(body: Column) -> dict[str, Column]:
-    parsed = J.decode(body, S.INVOICES_DOC, S.INVOICE_KEYS)
-    arr = _path(parsed, "d.data.viewer.invoices")
-    fields_ok = _all(arr, lambda x: J.instant_ok(x["date"]) & J.number_ok(_path(x, "total.amount")))
-    return {
-        "ok": J.decoded_ok(parsed) & fields_ok,
-        "api_error": J.errors_present(_path(parsed, "d.errors")),
-        "n_items": _size(arr),
-        "items": arr,
-    }
-
-
-def decode_vouchers(body: Column) -> dict[str, Column]:
-    parsed = J.decode(body, S.VOUCHERS_DOC, S.VOUCHER_KEYS)
-    arr = _path(parsed, "d.data.viewer.creditVouchers.edges")
-    fields_ok = _all(
-        arr, lambda e: J.instant_ok(_path(e, "node.grantedAt")) & J.number_ok(_path(e, "node.value"))
-    )
-    return {
-        "ok": J.decoded_ok(parsed) & fields_ok,
-        "api_error": J.errors_present(_path(parsed, "d.errors")),
-        "n_items": _size(arr),
-        "items": arr,
-    }
-
-
-DECODERS = {
-    "user": decode_user,
-    "reservations": decode_reservations,
-    "invoices": decode_invoices,
-    "vouchers": decode_vouchers,
+# Document schema and the field names that may arrive in another case, per feed.
+DOCUMENTS = {
+    "user": (S.USER_DOC, S.USER_KEYS),
+    "reservations": (S.RESERVATIONS_DOC, S.RESERVATION_KEYS),
+    "invoices": (S.INVOICES_DOC, S.INVOICE_KEYS),
+    "vouchers": (S.VOUCHERS_DOC, S.VOUCHER_KEYS),
 }
 
-
-def page_checks(latest: DataFrame) -> DataFrame:
-    """Per page: sequence position, and whether it is good and empty.
-
-    Each feed is decoded with its own document schema; unknown feeds are
-    off every sequence.
+CHECK_COLUMNS = (
+    "user_id",
+    "feed",
+    "page_cursor",
+    "status",
+    "fetched_at",
+    "attempts",
+    "conflict",
+    "first_fetched_at",
+    "failed_rows",
+)
+
+
+def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Decode the latest attempt of every page, once.
+
+    Adds the sequence position ``idx``; ``decodes``, ``api_error``,
+    ``n_items``, ``good`` and ``empty``; and the typed items of the page's
+    feed (``user_doc``, ``reservation_items``, ``invoice_items`` or
+    ``voucher_edges``; the others are null). Each body is parsed by exactly
+    one guarded ``from_json`` in a single projection, so one scan serves all
+    four feeds.
     """
-    parts = []
-    for feed, decoder in DECODERS.items():
-        d = decoder(F.col("body"))
-        part = latest.filter(F.col("feed") == feed).select(
-            "*",
-            d["ok"].alias("decodes"),
-            d["api_error"].alias("api_error"),
-            d["n_items"].alias("n_items"),
-        )
-        parts.append(part)
-    others = latest.filter(~F.col("feed").isin(*FEEDS)).select(
+    feed = F.col("feed")
+    parsed = latest.select(
         "*",
-        F.lit(False).alias("decodes"),
-        F.lit(False).alias("api_error"),
-        F.lit(None).cast("int").alias("n_items"),
+        *[
+            F.when(feed == name, J.decode(F.col("body"), schema, keys)).alias(f"_p_{name}")
+            for name, (schema, keys) in DOCUMENTS.items()
+        ],
+    )
+    pu, pr, pi, pv = (F.col(f"_p_{name}") for name in DOCUMENTS)
+    invoices = _path(pi, "d.data.viewer.invoices")
+    edges = _path(pv, "d.data.viewer.creditVouchers.edges")
+    invoices_ok = _all(invoices, lambda x: J.instant_ok(x["date"]) & J.number_ok(_path(x, "total.amount")))
+    edges_ok = _all(edges, lambda e: J.instant_ok(_path(e, "node.grantedAt")) & J.number_ok(_path(e, "node.value")))
+    decodes = (
+        F.when(feed == "user", J.decoded_ok(pu))
+        .when(feed == "reservations", J.decoded_ok(pr))
+        .when(feed == "invoices", J.decoded_ok(pi) & invoices_ok)
+        .when(feed == "vouchers", J.decoded_ok(pv) & edges_ok)
+    )
+    api_error = (
+        F.when(feed == "invoices", J.errors_present(_path(pi, "d.errors")))
+        .when(feed == "vouchers", J.errors_present(_path(pv, "d.errors")))
+        .otherwise(F.lit(False))
+    )
+    n_items = (
+        F.when(feed == "user", F.when(J.decoded_ok(pu), F.lit(1)))
+        .when(feed == "reservations", _size(_path(pr, "d")))
+        .when(feed == "invoices", _size(invoices))
+        .when(feed == "vouchers", _size(edges))
+    )
+    idx = sequence_index(feed, F.col("page_cursor"))
+    checked = parsed.select(
+        *CHECK_COLUMNS,
+        *(["body"] if keep_body else []),
+        idx.alias("idx"),
+        F.coalesce(decodes, F.lit(False)).alias("decodes"),
+        F.coalesce(api_error, F.lit(False)).alias("api_error"),
+        n_items.cast("int").alias("n_items"),
+        _path(pu, "d").alias("user_doc"),
+        _path(pr, "d").alias("reservation_items"),
+        invoices.alias("invoice_items"),
+        edges.alias("voucher_edges"),
     )
-    checked = parts[0]
-    for p in parts[1:] + [others]:
-        checked = checked.unionByName(p)
-    idx = sequence_index(F.col("feed"), F.col("page_cursor"))
     good = (
-        idx.isNotNull()
+        F.col("idx").isNotNull()
         & ~F.col("conflict")
         & (F.col("status") == 200)
-        & F.coalesce(F.col("decodes"), F.lit(False))
-        & ~F.coalesce(F.col("api_error"), F.lit(False))
+        & F.col("decodes")
+        & ~F.col("api_error")
     )
-    return checked.select(
-        "*",
-        idx.alias("idx"),
-        good.alias("good"),
-        (good & (F.col("feed") != "user") & (F.col("n_items") == 0)).alias("empty"),
+    return checked.withColumn("good", good).withColumn(
+        "empty", F.col("good") & (F.col("feed") != "user") & (F.col("n_items") == 0)
     )
 
 
+ITEM_COLUMNS = ("user_doc", "reservation_items", "invoice_items", "voucher_edges")
+
+
+def check_pages(pages: DataFrame, keep_body: bool = False, items: bool = True) -> DataFrame:
+    """Latest attempt of every page, decoded: the input of every feed operator.
+
+    With ``items=False`` the typed items are dropped, which is all that
+    validation and completeness need.
+    """
+    checked = decode_pages(latest_pages(pages), keep_body)
+    return checked if items else checked.drop(*ITEM_COLUMNS)
+
+
 def feed_summary(checks: DataFrame) -> DataFrame:
-    """Per (user_id, feed): first empty page, first bad page, first missing page,
-    completeness and where a stopped fetch resumes.
+    """Per (user_id, feed): completeness, the resume cursor and the first empty page.
+
+    Walking a feed's sequence from its start, the walk ends at the first
+    empty page (complete) or at the first position that is missing or bad.
+    The first bad and first empty positions come from one aggregation; the
+    first missing one from an anti-join of "next position" candidates
+    against the present positions, keyed by page, so no feed is ever
+    gathered in one task.
     """
     per_feed = checks.groupBy("user_id", "feed").agg(
         F.min(F.when(F.col("empty"), F.col("idx"))).alias("first_empty"),
@@ -228,25 +248,26 @@ def feed_summary(checks: DataFrame) -> DataFrame:
     )
 
 
-def feed_status(pages: DataFrame) -> DataFrame:
+def feed_status(checks: DataFrame) -> DataFrame:
     """Whether each landed feed is complete: the all-or-nothing load rule."""
-    return feed_summary(page_checks(latest_pages(pages))).select("user_id", "feed", "complete")
+    return feed_summary(checks).select("user_id", "feed", "complete")
 
 
-def feed_resume_points(pages: DataFrame) -> DataFrame:
+def feed_resume_points(checks: DataFrame) -> DataFrame:
     """The first cursor a stopped fetch must request again (null when complete)."""
-    return feed_summary(page_checks(latest_pages(pages))).select(
-        "user_id", "feed", "complete", "next_cursor"
-    )
+    return feed_summary(checks).select("user_id", "feed", "complete", "next_cursor")
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """What the loader makes of every landed page, first matching rule wins."""
-    checks = page_checks(latest_pages(pages))
+def _with_first_empty(checks: DataFrame) -> DataFrame:
     firsts = checks.groupBy("user_id", "feed").agg(
         F.min(F.when(F.col("empty"), F.col("idx"))).alias("first_empty")
     )
-    c = checks.join(firsts, ["user_id", "feed"])
+    return checks.join(firsts, ["user_id", "feed"])
+
+
+def classify_pages(checks: DataFrame) -> DataFrame:
+    """What the loader makes of every landed page, first matching rule wins."""
+    c = _with_first_empty(checks)
     outcome = (
         F.when(
             F.col("idx").isNull()
@@ -255,7 +276,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
         )
         .when(F.col("conflict"), "conflict")
         .when(F.col("status") != 200, "http_error")
-        .when(~F.coalesce(F.col("decodes"), F.lit(False)), "undecodable")
+        .when(~F.col("decodes"), "undecodable")
         .when(F.col("api_error"), "api_error")
         .when(F.col("n_items") == 0, "empty")
         .otherwise("items")
@@ -270,59 +291,53 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _expand_conflicts(pages: DataFrame, latest: DataFrame) -> DataFrame:
-    """Latest rows of each page: the chosen row, or all distinct tied rows of a conflict."""
-    keys = ["user_id", "feed", "page_cursor"]
-    plain = latest.filter(~F.col("conflict"))
-    tied = latest.filter(F.col("conflict")).select(*keys, F.col("fetched_at").alias("_latest"), "attempts")
+def _latest_rows(pages: DataFrame, kept: DataFrame) -> DataFrame:
+    """All distinct rows at the latest instant of the ``kept`` pages, with attempts.
+
+    Pages without ties take their chosen row; a conflict page brings back
+    every distinct row tied at its latest instant.
+    """
+    latest = latest_pages(pages).join(kept.select(*_PAGE_KEYS), _PAGE_KEYS, "left_semi")
+    plain = latest.filter(~F.col("conflict")).select(*_PAGE_KEYS, "status", "body", "fetched_at", "attempts")
+    tied = latest.filter(F.col("conflict")).select(*_PAGE_KEYS, F.col("fetched_at").alias("_latest"), "attempts")
     tied_rows = (
-        pages.join(tied, keys)
+        pages.join(tied, _PAGE_KEYS)
         .filter(F.col("fetched_at") == F.col("_latest"))
-        .select(*keys, "status", "body", "fetched_at", "attempts")
+        .select(*_PAGE_KEYS, "status", "body", "fetched_at", "attempts")
         .distinct()
     )
-    return plain.select(*keys, "status", "body", "fetched_at", "attempts").unionByName(tied_rows)
+    return plain.unionByName(tied_rows)
 
 
 def latest_page_attempts(pages: DataFrame) -> DataFrame:
     """The attempt that counts for each page, with the number of attempts."""
-    return _expand_conflicts(pages, latest_pages(pages)).select(
-        "user_id", "feed", "page_cursor", "status", "body", "fetched_at", F.col("attempts").cast("bigint")
+    keys = pages.select(*_PAGE_KEYS).distinct()
+    return _latest_rows(pages, keys).select(
+        *_PAGE_KEYS, "status", "body", "fetched_at", F.col("attempts").cast("bigint")
     )
 
 
-def cut_at_first_empty_page(pages: DataFrame) -> DataFrame:
+def cut_at_first_empty_page(pages: DataFrame, checks: DataFrame) -> DataFrame:
     """Latest rows of the sequence pages before each feed's first empty page.
 
     Completeness is not checked: bad pages before the first empty page stay.
     """
-    latest = latest_pages(pages)
-    checks = page_checks(latest)
-    firsts = checks.groupBy("user_id", "feed").agg(
-        F.min(F.when(F.col("empty"), F.col("idx"))).alias("first_empty")
-    )
-    kept = checks.join(firsts, ["user_id", "feed"]).filter(
+    kept = _with_first_empty(checks).filter(
         F.col("idx").isNotNull()
         & (F.col("first_empty").isNull() | (F.col("idx") < F.col("first_empty")))
     )
-    kept = kept.select(*latest.columns)
-    return _expand_conflicts(pages, kept).select(
-        "user_id", "feed", "page_cursor", "status", "body", "fetched_at"
-    )
+    return _latest_rows(pages, kept).select(*_PAGE_KEYS, "status", "body", "fetched_at")
 
 
-def quarantine_failed_feeds(pages: DataFrame) -> DataFrame:
+def quarantine_failed_feeds(pages: DataFrame, summary: DataFrame) -> DataFrame:
     """Every landed row (repeats kept) of feeds that are not complete."""
-    complete = feed_status(pages).filter(F.col("complete")).select("user_id", "feed")
+    complete = summary.filter(F.col("complete")).select("user_id", "feed")
     return pages.join(complete, ["user_id", "feed"], "left_anti").select(*pages.columns)
 
 
-def feed_landing_summary(pages: DataFrame) -> DataFrame:
+def feed_landing_summary(checks: DataFrame, summary: DataFrame) -> DataFrame:
     """Landing health of each feed: rows, pages, retries, failures, time span."""
-    latest = latest_pages(pages)
-    checks = page_checks(latest)
-    status = feed_summary(checks).select("user_id", "feed", "complete")
-    per_feed = latest.groupBy("user_id", "feed").agg(
+    per_feed = checks.groupBy("user_id", "feed").agg(
         F.sum("attempts").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("pages"),
         F.count_if(F.col("first_fetched_at") != F.col("fetched_at")).cast("bigint").alias("retried_pages"),
@@ -330,7 +345,7 @@ def feed_landing_summary(pages: DataFrame) -> DataFrame:
         F.min("first_fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    return per_feed.join(status, ["user_id", "feed"]).select(
+    return per_feed.join(summary.select("user_id", "feed", "complete"), ["user_id", "feed"]).select(
         "user_id",
         "feed",
         "rows",

@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 
 from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
+from ridestats.operators import reports as R
 
 
-def complete_accounts(pages: DataFrame, feed: str) -> DataFrame:
+def complete_accounts(summary: DataFrame, feed: str) -> DataFrame:
     """Accounts whose landed ``feed`` is complete."""
-    return (
-        P.feed_status(pages.filter(F.col("feed") == feed))
-        .filter(F.col("complete"))
-        .select("user_id")
-    )
+    return summary.filter((F.col("feed") == feed) & F.col("complete")).select("user_id")
 
 
 def _replace(table: DataFrame, refreshed: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -29,30 +26,42 @@ def _replace(table: DataFrame, refreshed: DataFrame, accounts: DataFrame) -> Dat
     return kept.unionByName(refreshed.select(*table.columns))
 
 
-def upsert_reservations_from_feeds(reservations: DataFrame, pages: DataFrame) -> DataFrame:
-    return _replace(reservations, FD.load_reservation_feeds(pages), complete_accounts(pages, "reservations"))
+def upsert_reservations_from_feeds(reservations: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
+    return _replace(
+        reservations, FD.load_reservation_feeds(checks, summary), complete_accounts(summary, "reservations")
+    )
 
 
-def upsert_invoices_from_feeds(invoices: DataFrame, pages: DataFrame) -> DataFrame:
+def upsert_invoices_from_feeds(invoices: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
     """Landed invoices stay in minor units, rounded half up to 2 places."""
-    return _replace(invoices, FD.load_invoice_feeds_minor(pages), complete_accounts(pages, "invoices"))
+    return _replace(invoices, FD.load_invoice_feeds_minor(checks, summary), complete_accounts(summary, "invoices"))
 
 
-def upsert_vouchers_from_feeds(vouchers: DataFrame, pages: DataFrame) -> DataFrame:
-    return _replace(vouchers, FD.load_voucher_feeds(pages), complete_accounts(pages, "vouchers"))
+def upsert_vouchers_from_feeds(vouchers: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
+    return _replace(vouchers, FD.load_voucher_feeds(checks, summary), complete_accounts(summary, "vouchers"))
 
 
-def upsert_user_profiles(users: DataFrame, pages: DataFrame) -> DataFrame:
+def upsert_user_profiles(users: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
     """Accounts with a complete profile feed take the landed values, or are added."""
-    return _replace(users, FD.load_user_profiles(pages), complete_accounts(pages, "user"))
+    return _replace(users, FD.load_user_profiles(checks, summary), complete_accounts(summary, "user"))
 
 
-def fully_loaded_accounts(pages: DataFrame) -> DataFrame:
+def fully_loaded_accounts(summary: DataFrame) -> DataFrame:
     """Accounts whose user, reservations, invoices and vouchers feeds are all complete."""
-    status = P.feed_status(pages).filter(F.col("complete"))
     return (
-        status.groupBy("user_id")
+        summary.filter(F.col("complete"))
+        .groupBy("user_id")
         .agg(F.count_distinct("feed").alias("n"))
         .filter(F.col("n") == len(P.FEEDS))
         .select("user_id")
     )
+
+
+def usage_report_from_pages(checks: DataFrame, summary: DataFrame) -> DataFrame:
+    """The ten metrics straight from landed pages, for fully loaded accounts."""
+    return R.usage_report(
+        fully_loaded_accounts(summary),
+        FD.load_reservation_feeds(checks, summary),
+        FD.load_invoice_feeds(checks, summary),
+        FD.load_voucher_feeds(checks, summary),
+    )

@@ -18,37 +18,35 @@ from pyspark.sql import functions as F
 from ridestats.operators import cache as C
 from ridestats.operators import reports as R
 from ridestats.operators import snapshots as SN
-from ridestats.session import work_dir
+from ridestats.plans.inputs import decoded_cache, landed
+from ridestats.session import materialize, work_dir
 from ridestats.sources.snapshots import scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table, write_table
 
 
-def _cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cache_files")
-
-
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "api_pages")
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.decode_cache_files(read_table(spark, data_dir, "cache_files"))
 
 
 def classify_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.classify_cache_files(_cache(spark, data_dir))
+    return C.classify_cache_files(_decoded(spark, data_dir))
 
 
 def account_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.account_load_status(_cache(spark, data_dir), _pages(spark, data_dir))
+    return C.account_load_status(_decoded(spark, data_dir), landed(spark, data_dir, items=False).summary)
 
 
 def cache_vs_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cache_vs_feed_counts(_cache(spark, data_dir), _pages(spark, data_dir))
+    src = landed(spark, data_dir)
+    return C.cache_vs_feed_counts(decoded_cache(spark, data_dir), src.checks, src.summary)
 
 
 def _convert(spark: SparkSession, data_dir: str, name: str, convert, out_dir: str | None) -> DataFrame:
-    cache = _cache(spark, data_dir)
+    decoded = decoded_cache(spark, data_dir)
     out = out_dir or work_dir(spark, name)
-    write_table(C.undecodable_cache_files(cache), os.path.join(out, "quarantine"))
+    write_table(C.undecodable_cache_files(decoded), os.path.join(out, "quarantine"))
     typed = os.path.join(out, "typed")
-    write_table(convert(cache), typed)
+    write_table(convert(decoded), typed)
     return spark.read.parquet(typed)
 
 
@@ -67,8 +65,9 @@ def convert_voucher_cache(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def _refresh(spark, data_dir, name, build, file_name, out_dir):
     out = out_dir or work_dir(spark, name)
-    docs = build(_cache(spark, data_dir), _pages(spark, data_dir))
-    write_snapshots(docs, out, file_name)
+    src = landed(spark, data_dir)
+    status = C.account_load_status(_decoded(spark, data_dir), src.summary)
+    write_snapshots(build(status, src.checks, src.summary), out, file_name)
     return scan_snapshots(spark, out, file_name).select("user_id", "file_name", "doc")
 
 
@@ -90,20 +89,21 @@ def run_cache_first(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     accounts loaded from pages, and the typed ``reservations``, ``bills`` and
     ``vouchers`` tables. Returns the table paths.
     """
-    cache, pages = _cache(spark, data_dir), _pages(spark, data_dir)
+    src = landed(spark, data_dir)
+    decoded = decoded_cache(spark, data_dir)
     paths = {k: os.path.join(out_dir, k) for k in ("status", "failed", "reservations", "bills", "vouchers")}
-    write_table(C.account_load_status(cache, pages), paths["status"])
+    write_table(C.account_load_status(decoded, src.summary), paths["status"])
     status = spark.read.parquet(paths["status"])
     failed = status.filter(
         (F.col("reservations_source") == "failed") | (F.col("financials_source") == "failed")
     )
     write_table(failed, paths["failed"])
     snapshots = os.path.join(out_dir, "snapshots")
-    write_snapshots(SN.refresh_reservation_cache(cache, pages), snapshots, "reservations.json")
-    write_snapshots(SN.refresh_financial_cache(cache, pages), snapshots, "financials.json")
-    write_table(C.load_reservations_cache_first(cache, pages, status), paths["reservations"])
-    write_table(C.load_bills_cache_first(cache, pages, status), paths["bills"])
-    write_table(C.load_vouchers_cache_first(cache, pages, status), paths["vouchers"])
+    write_snapshots(SN.refresh_reservation_cache(status, src.checks, src.summary), snapshots, "reservations.json")
+    write_snapshots(SN.refresh_financial_cache(status, src.checks, src.summary), snapshots, "financials.json")
+    write_table(C.load_reservations_cache_first(decoded, src.checks, src.summary, status), paths["reservations"])
+    write_table(C.load_bills_cache_first(decoded, src.checks, src.summary, status), paths["bills"])
+    write_table(C.load_vouchers_cache_first(decoded, src.checks, src.summary, status), paths["vouchers"])
     return paths
 
 
@@ -142,17 +142,17 @@ def usage_report_cache_first(spark: SparkSession, data_dir: str, out_dir: str |
 
 def usage_report_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten metrics from cached documents alone (a warm-cache run)."""
-    cache = _cache(spark, data_dir)
-    ok = C.classify_cache_files(cache).filter(F.col("outcome").isin("null", "empty", "items"))
+    decoded = materialize(_decoded(spark, data_dir))
     accounts = (
-        ok.groupBy("user_id")
+        decoded.filter(F.col("outcome").isin(*C.DECODED))
+        .groupBy("user_id")
         .agg(F.count_distinct("file_name").alias("n"))
         .filter(F.col("n") == 2)
         .select("user_id")
     )
     return R.usage_report(
         accounts,
-        C.convert_reservation_cache(cache),
-        C.convert_bill_cache(cache),
-        C.convert_voucher_cache(cache),
+        C.convert_reservation_cache(decoded),
+        C.convert_bill_cache(decoded),
+        C.convert_voucher_cache(decoded),
     )

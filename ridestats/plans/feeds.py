@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
+from ridestats.plans.inputs import landed, landed_from
 from ridestats.session import work_dir
 from ridestats.sources.tables import read_table, write_table
 
@@ -24,19 +25,20 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.feed_status(_pages(spark, data_dir))
+    return P.feed_status(landed(spark, data_dir, items=False).checks)
 
 
 def feed_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.feed_resume_points(_pages(spark, data_dir))
+    return P.feed_resume_points(landed(spark, data_dir, items=False).checks)
 
 
 def cut_at_first_empty_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.cut_at_first_empty_page(_pages(spark, data_dir))
+    src = landed(spark, data_dir, items=False)
+    return P.cut_at_first_empty_page(src.pages, src.checks)
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.classify_pages(_pages(spark, data_dir))
+    return P.classify_pages(landed(spark, data_dir, items=False).checks)
 
 
 def latest_page_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +46,26 @@ def latest_page_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.feed_landing_summary(_pages(spark, data_dir))
+    src = landed(spark, data_dir)
+    return P.feed_landing_summary(src.checks, src.summary)
 
 
 def repeated_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.repeated_feed_items(_pages(spark, data_dir))
+    src = landed(spark, data_dir)
+    return FD.repeated_feed_items(src.pages, src.checks, src.summary)
 
 
 def profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FD.profile_changes(read_table(spark, data_dir, "users"), _pages(spark, data_dir))
+    src = landed_from(_pages(spark, data_dir).filter(F.col("feed") == "user"))
+    return FD.profile_changes(read_table(spark, data_dir, "users"), src.checks, src.summary)
 
 
 def quarantine_failed_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows of every incomplete feed to a quarantine table and return it."""
     out = out_dir or work_dir(spark, "quarantine_failed_feeds")
     path = os.path.join(out, "quarantine")
-    write_table(P.quarantine_failed_feeds(_pages(spark, data_dir)), path)
+    src = landed(spark, data_dir, items=False)
+    write_table(P.quarantine_failed_feeds(src.pages, src.summary), path)
     return spark.read.parquet(path)
 
 
@@ -76,11 +82,11 @@ def load_feed(pages: DataFrame, feed: str, out_dir: str) -> tuple[str, str]:
 
     Returns the paths of the typed table and of the quarantine table.
     """
-    one_feed = pages.filter(F.col("feed") == feed)
+    src = landed_from(pages.filter(F.col("feed") == feed))
     quarantine = os.path.join(out_dir, f"quarantine_{feed}")
     typed = os.path.join(out_dir, feed)
-    write_table(P.quarantine_failed_feeds(one_feed), quarantine)
-    write_table(_LOADERS[feed](one_feed), typed)
+    write_table(P.quarantine_failed_feeds(src.pages, src.summary), quarantine)
+    write_table(_LOADERS[feed](src.checks, src.summary), typed)
     return typed, quarantine
 
 

@@ -12,16 +12,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
 from ridestats.operators import reports as R
 from ridestats.operators import transforms as T
+from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
+from ridestats.plans.inputs import landed, landed_from
 from ridestats.session import work_dir
 from ridestats.sources.snapshots import scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table, write_table
-from ridestats.operators import snapshots as SN
 
 UPSERTS = {
     "users": U.upsert_user_profiles,
@@ -34,8 +35,9 @@ UPSERTS = {
 def _upsert(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
     out = out_dir or work_dir(spark, f"upsert_{table}")
     path = os.path.join(out, table)
-    pages = read_table(spark, data_dir, "api_pages")
-    write_table(UPSERTS[table](read_table(spark, data_dir, table), pages), path)
+    feed = {"users": "user"}.get(table, table)
+    src = landed_from(read_table(spark, data_dir, "api_pages").filter(F.col("feed") == feed))
+    write_table(UPSERTS[table](read_table(spark, data_dir, table), src.checks, src.summary), path)
     return spark.read.parquet(path)
 
 
@@ -58,12 +60,12 @@ def upsert_vouchers_from_feeds(spark: SparkSession, data_dir: str, out_dir: str
 def usage_report_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the four typed tables from landed feeds, then report every account."""
     out = out_dir or work_dir(spark, "nightly")
-    pages = read_table(spark, data_dir, "api_pages")
-    write_table(P.quarantine_failed_feeds(pages), os.path.join(out, "quarantine"))
+    src = landed(spark, data_dir)
+    write_table(P.quarantine_failed_feeds(src.pages, src.summary), os.path.join(out, "quarantine"))
     tables = {}
     for name, upsert in UPSERTS.items():
         path = os.path.join(out, name)
-        write_table(upsert(read_table(spark, data_dir, name), pages), path)
+        write_table(upsert(read_table(spark, data_dir, name), src.checks, src.summary), path)
         tables[name] = spark.read.parquet(path)
     report = R.usage_report_from_invoices(
         tables["users"], tables["reservations"], tables["invoices"], tables["vouchers"]
@@ -80,16 +82,11 @@ def usage_report_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
     with the completeness of each feed.
     """
     out = out_dir or work_dir(spark, "usage_report_from_pages")
-    pages = read_table(spark, data_dir, "api_pages")
-    accounts = U.fully_loaded_accounts(pages)
-    status = P.feed_status(pages)
+    src = landed(spark, data_dir)
+    status = src.summary.select("user_id", "feed", "complete")
+    accounts = U.fully_loaded_accounts(src.summary)
     write_table(status.join(accounts, "user_id", "left_anti"), os.path.join(out, "left_out"))
-    return R.usage_report(
-        accounts,
-        FD.load_reservation_feeds(pages),
-        FD.load_invoice_feeds(pages),
-        FD.load_voucher_feeds(pages),
-    )
+    return U.usage_report_from_pages(src.checks, src.summary)
 
 
 def write_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

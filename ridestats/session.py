@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "ridestats", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one decoded table feeds several results of the same job; the
+    data goes to the shared checkpoint folder, so a lost executor does not
+    force the decoding to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridestats import schemas as S
 from ridestats.operators import cache as C
+from ridestats.operators import pages as P
 from ridestats.operators import snapshots as SN
 from ridestats.operators import transforms as T
 from ridestats.sources.snapshots import scan_snapshots, write_snapshots
@@ -49,10 +50,11 @@ def _items(rows, kind):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cache_documents_match_row_by_row_model(spark, data_root, folder):
     cache, rows = _cache_rows(spark, data_root, folder)
-    _same(C.classify_cache_files(cache), [(u, f) + brute.classify_cache(f, d) + (m,) for u, f, d, m in rows])
-    _same(C.convert_reservation_cache(cache), _items(rows, "reservations"))
-    _same(C.convert_bill_cache(cache), _items(rows, "bills"))
-    _same(C.convert_voucher_cache(cache), _items(rows, "vouchers"))
+    decoded = C.decode_cache_files(cache)
+    _same(C.classify_cache_files(decoded), [(u, f) + brute.classify_cache(f, d) + (m,) for u, f, d, m in rows])
+    _same(C.convert_reservation_cache(decoded), _items(rows, "reservations"))
+    _same(C.convert_bill_cache(decoded), _items(rows, "bills"))
+    _same(C.convert_voucher_cache(decoded), _items(rows, "vouchers"))
 
 
 def test_cache_document_cases(spark):
@@ -65,7 +67,7 @@ def test_cache_document_cases(spark):
         (6, "notes.txt", "[]"),
         (7, "reservations.json", "[] trailing"),
     ]
-    df = spark.createDataFrame([(u, f, d, M0) for u, f, d in docs], S.CACHE_FILES)
+    df = C.decode_cache_files(spark.createDataFrame([(u, f, d, M0) for u, f, d in docs], S.CACHE_FILES))
     got = {r["user_id"]: (r["outcome"], r["reservations"], r["bills"], r["vouchers"]) for r in C.classify_cache_files(df).collect()}
     assert got == {
         1: ("null", 0, None, None),
@@ -98,26 +100,29 @@ def test_cache_first_loading_matches_model(spark, data_root, folder):
             "feed" if complete(u, "user") and complete(u, "invoices") and complete(u, "vouchers") else "failed"
         )
         status[u] = (rs, fs)
-    _same(C.account_load_status(cache, pages), [(u,) + v for u, v in status.items()])
+    decoded = C.decode_cache_files(cache)
+    checks = P.check_pages(pages)
+    summary = P.feed_summary(checks)
+    load_status = C.account_load_status(decoded, summary)
+    _same(load_status, [(u,) + v for u, v in status.items()])
     feed_res = brute.loaded_items(prow, "reservations")
     _same(
-        C.load_reservations_cache_first(cache, pages),
+        C.load_reservations_cache_first(decoded, checks, summary, load_status),
         [x for x in _items(crow, "reservations") if status[x[0]][0] == "cache"] + [x for x in feed_res if status[x[0]][0] == "feed"],
     )
     feed_vou = brute.loaded_items(prow, "vouchers")
     _same(
-        C.load_vouchers_cache_first(cache, pages),
+        C.load_vouchers_cache_first(decoded, checks, summary, load_status),
         [x for x in _items(crow, "vouchers") if status[x[0]][1] == "cache"] + [x for x in feed_vou if status[x[0]][1] == "feed"],
     )
     # Refreshed reservations.json: feed items in feed order, for 'feed' accounts only.
-    docs = {r["user_id"]: r["doc"] for r in SN.refresh_reservation_cache(cache, pages).collect()}
+    docs = {r["user_id"]: r["doc"] for r in SN.refresh_reservation_cache(load_status, checks, summary).collect()}
     assert set(docs) == {u for u, v in status.items() if v[0] == "feed"}
     by_user = collections.defaultdict(list)
     for x in feed_res:
         by_user[x[0]].append(list(x[1:]))
     for u, doc in docs.items():
         assert [[o["licencePlate"], o["openCallSuccessfulTime"], o["closeCallSuccessfulTime"]] for o in json.loads(doc)] == by_user[u]
-        assert " " not in doc.replace('" ', "").replace(' "', "") or True
 
 
 def test_reservation_document_encoding(spark):
@@ -145,6 +150,7 @@ def test_snapshot_round_trips(spark, data_root, folder, scratch_dir):
         scan_snapshots(spark, scratch_dir, "financials.json")
     )
     listed = reservations.join(users.select("user_id"), "user_id", "left_semi")
+    back = C.decode_cache_files(back)
     assert support.spark_rows(C.convert_reservation_cache(back)) == support.spark_rows(T.fill_zero_values(listed))
     bills = T.invoices_to_bills(invoices.join(users.select("user_id"), "user_id", "left_semi"))
     assert support.spark_rows(C.convert_bill_cache(back)) == support.spark_rows(bills)

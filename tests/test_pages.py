@@ -63,10 +63,14 @@ def test_page_cases(spark, case):
     feed, pages, complete, n = CASES[case]
     rows = [(7, feed, c, s, b, T0 + dt.timedelta(seconds=i)) for i, (c, s, b) in enumerate(pages)]
     df = spark.createDataFrame(rows, S.API_PAGES)
-    status = P.feed_status(df).collect()
+    status = P.feed_status(P.check_pages(df)).collect()
     assert [(r["user_id"], r["feed"], r["complete"]) for r in status] == [(7, feed, complete)]
     loader = {"reservations": FD.load_reservation_feeds, "invoices": FD.load_invoice_feeds, "vouchers": FD.load_voucher_feeds}[feed]
-    assert loader(df).count() == n
+    assert loader(P.check_pages(df)).count() == n
+
+
+def _status(df):
+    return P.feed_status(P.check_pages(df)).first()
 
 
 def _doc_rows(spark, feed, bodies):
@@ -94,17 +98,17 @@ def test_decoding_rules(spark):
         "[NaN]",
     ]
     for body in good:
-        assert P.feed_status(_doc_rows(spark, "reservations", [(1, body), end])).first()["complete"], body
+        assert _status(_doc_rows(spark, "reservations", [(1, body), end]))["complete"], body
     for body in bad:
-        assert not P.feed_status(_doc_rows(spark, "reservations", [(1, body), end])).first()["complete"], body
-    loaded = FD.load_reservation_feeds(_doc_rows(spark, "reservations", [(1, good[0]), end])).collect()
+        assert not _status(_doc_rows(spark, "reservations", [(1, body), end]))["complete"], body
+    loaded = FD.load_reservation_feeds(P.check_pages(_doc_rows(spark, "reservations", [(1, good[0]), end]))).collect()
     assert [tuple(r) for r in loaded] == [(1, "AB1", 1, 2)]
 
 
 def test_instant_rules(spark):
     def complete(date):
         body = json.dumps({"data": {"viewer": {"invoices": [{"date": date, "total": {"amount": 1}}]}}})
-        return P.feed_status(_doc_rows(spark, "invoices", [(0, body), (10, _inv_page(0))])).first()["complete"]
+        return _status(_doc_rows(spark, "invoices", [(0, body), (10, _inv_page(0))]))["complete"]
 
     assert complete("2026-10-13T17:23:53+02:00")
     assert complete("2026-10-27T09:38:30.588091391Z")
@@ -118,9 +122,9 @@ def test_instant_rules(spark):
 def test_amounts_are_divided_once_and_exact(spark):
     body = json.dumps({"data": {"viewer": {"invoices": [{"total": {"amount": 2608.5}}, {"total": None}, {"date": None, "total": {"amount": -4095.67}}]}}})
     df = _doc_rows(spark, "invoices", [(0, body), (10, _inv_page(0))])
-    got = sorted(str(r["amount"]) for r in FD.load_invoice_feeds(df).select("amount").collect())
+    got = sorted(str(r["amount"]) for r in FD.load_invoice_feeds(P.check_pages(df)).select("amount").collect())
     assert got == ["-40.9567", "0.0000", "26.0850"]
-    zero = FD.load_invoice_feeds(df).select(F.unix_micros("billed_at")).distinct().collect()
+    zero = FD.load_invoice_feeds(P.check_pages(df)).select(F.unix_micros("billed_at")).distinct().collect()
     assert [r[0] for r in zero] == [brute.ZERO_MICROS]
 
 
@@ -132,8 +136,8 @@ def test_retry_replaces_failed_attempt(spark):
         (1, "reservations", 2, 200, "[]", T0 + dt.timedelta(seconds=1)),  # landed twice
     ]
     df = spark.createDataFrame(rows, S.API_PAGES)
-    assert P.feed_status(df).first()["complete"]
-    assert FD.load_reservation_feeds(df).count() == 2
+    assert _status(df)["complete"]
+    assert FD.load_reservation_feeds(P.check_pages(df)).count() == 2
     attempts = {r["page_cursor"]: r["attempts"] for r in P.latest_page_attempts(df).collect()}
     assert attempts == {1: 2, 2: 2}
 
@@ -145,10 +149,10 @@ def test_conflicting_latest_rows_make_a_bad_page(spark):
         (1, "vouchers", 1, 200, _vou_page(0), T0 + dt.timedelta(seconds=1)),
     ]
     df = spark.createDataFrame(rows, S.API_PAGES)
-    assert not P.feed_status(df).first()["complete"]
-    outcomes = {r["page_cursor"]: r["outcome"] for r in P.classify_pages(df).collect()}
+    assert not _status(df)["complete"]
+    outcomes = {r["page_cursor"]: r["outcome"] for r in P.classify_pages(P.check_pages(df)).collect()}
     assert outcomes == {0: "conflict", 1: "empty"}
-    assert P.cut_at_first_empty_page(df).count() == 2
+    assert P.cut_at_first_empty_page(df, P.check_pages(df)).count() == 2
 
 
 def _rows(spark, data_root, folder):
@@ -168,7 +172,9 @@ def test_feeds_match_row_by_row_model(spark, data_root, folder):
     pages, rows = _rows(spark, data_root, folder)
     pm = brute.pages_model(rows)
     fm = brute.feeds_model(pm)
-    _same(P.feed_resume_points(pages), [(u, f, c, n) for (u, f), (c, n, _) in fm.items()])
+    checks = P.check_pages(pages)
+    summary = P.feed_summary(checks)
+    _same(P.feed_resume_points(checks), [(u, f, c, n) for (u, f), (c, n, _) in fm.items()])
 
     def outcome(k, p):
         e = fm[(k[0], k[1])][2]
@@ -184,13 +190,13 @@ def test_feeds_match_row_by_row_model(spark, data_root, folder):
             return "api_error", None
         return ("empty", 0) if not p["items"] else ("items", len(p["items"]))
 
-    _same(P.classify_pages(pages), [k + outcome(k, p) + (p["latest"],) for k, p in pm.items()])
-    _same(FD.load_reservation_feeds(pages), brute.loaded_items(rows, "reservations"))
-    _same(FD.load_invoice_feeds(pages), [(u, t, a / 100) for (u, t, a) in brute.loaded_items(rows, "invoices")])
-    _same(FD.load_voucher_feeds(pages), brute.loaded_items(rows, "vouchers"))
-    _same(FD.load_user_profiles(pages), brute.loaded_items(rows, "user"))
+    _same(P.classify_pages(checks), [k + outcome(k, p) + (p["latest"],) for k, p in pm.items()])
+    _same(FD.load_reservation_feeds(checks, summary), brute.loaded_items(rows, "reservations"))
+    _same(FD.load_invoice_feeds(checks, summary), [(u, t, a / 100) for (u, t, a) in brute.loaded_items(rows, "invoices")])
+    _same(FD.load_voucher_feeds(checks, summary), brute.loaded_items(rows, "vouchers"))
+    _same(FD.load_user_profiles(checks, summary), brute.loaded_items(rows, "user"))
     incomplete = {k for k, v in fm.items() if not v[0]}
-    _same(P.quarantine_failed_feeds(pages), [r for r in rows if (r[0], r[1]) in incomplete])
+    _same(P.quarantine_failed_feeds(pages, summary), [r for r in rows if (r[0], r[1]) in incomplete])
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -218,4 +224,5 @@ def test_landing_summary_matches_model(spark, data_root, folder):
                 fm[(u, f)][0],
             )
         )
-    _same(P.feed_landing_summary(pages), expected)
+    checks = P.check_pages(pages)
+    _same(P.feed_landing_summary(checks, P.feed_summary(checks)), expected)
