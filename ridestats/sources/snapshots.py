@@ -23,11 +23,24 @@ def kind_path(root: str, file_name: str) -> str:
     return os.path.join(root, KINDS[file_name])
 
 
+def _spread_over_writers(docs: DataFrame) -> DataFrame:
+    """Hash accounts over ``spark.sql.shuffle.partitions`` write tasks.
+
+    Writing costs about one file per account, so the tasks must share the
+    accounts even when the documents are few bytes in total. Documents
+    arrive hash-partitioned by user_id already, and a repartition on that
+    same key would be dropped and the partitions coalesced into one task;
+    hashing a hash of the key keeps this shuffle.
+    """
+    writers = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(writers, F.xxhash64("user_id"))
+
+
 def write_snapshots(docs: DataFrame, root: str, file_name: str) -> str:
     """Write ``docs`` (user_id, doc) as one file per account; returns the folder."""
     path = kind_path(root, file_name)
     (
-        docs.select("user_id", "doc")
+        _spread_over_writers(docs.select("user_id", "doc"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("user_id")
