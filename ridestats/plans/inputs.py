@@ -3,12 +3,13 @@
 A job that derives several results from landed pages decodes every page
 once and materializes the decoded table (a reliable checkpoint in the
 shared folder); the per-feed summary, which every loader joins to, is
-materialized likewise. The bodies themselves are not kept.
+materialized likewise, on first use, so jobs that never read it do not pay
+for it. The bodies themselves are not kept.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +19,21 @@ from ridestats.session import materialize
 from ridestats.sources.tables import read_table
 
 
-@dataclass(frozen=True)
 class Landed:
-    pages: DataFrame
-    checks: DataFrame
-    summary: DataFrame
+    """Landed pages, their decoded checks, and the per-feed summary."""
+
+    def __init__(self, pages: DataFrame, checks: DataFrame):
+        self.pages = pages
+        self.checks = checks
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return materialize(P.feed_summary(self.checks))
 
 
 def landed_from(pages: DataFrame, items: bool = True) -> Landed:
     """Decoded pages and feed summary of ``pages``, each computed once."""
-    checks = materialize(P.check_pages(pages, items=items))
-    return Landed(pages, checks, materialize(P.feed_summary(checks)))
+    return Landed(pages, materialize(P.check_pages(pages, items=items)))
 
 
 def landed(spark: SparkSession, data_dir: str, items: bool = True) -> Landed:
