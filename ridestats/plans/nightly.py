@@ -21,7 +21,12 @@ from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
 from ridestats.plans.inputs import landed, landed_from
 from ridestats.session import work_dir
-from ridestats.sources.snapshots import scan_snapshots, write_snapshots
+from ridestats.sources.snapshots import (
+    read_financial_snapshots,
+    read_reservation_snapshots,
+    scan_snapshots,
+    write_snapshots,
+)
 from ridestats.sources.tables import read_table, write_table
 
 UPSERTS = {
@@ -107,3 +112,28 @@ def write_financial_snapshots(spark: SparkSession, data_dir: str, out_dir: str |
     )
     write_snapshots(docs, out, "financials.json")
     return scan_snapshots(spark, out, "financials.json").select("user_id", "file_name", "doc")
+
+
+def scan_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reservations read back from the reservations.json snapshots of every account.
+
+    Writes the snapshots from the reservations table (as
+    ``write_reservation_snapshots``), then reads and decodes the folder.
+    """
+    out = out_dir or work_dir(spark, "scan_reservation_snapshots")
+    write_reservation_snapshots(spark, data_dir, out)
+    return read_reservation_snapshots(spark, out)
+
+
+def scan_bill_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bills read back from the financials.json snapshots of every account."""
+    out = out_dir or work_dir(spark, "scan_bill_snapshots")
+    write_financial_snapshots(spark, data_dir, out)
+    return read_financial_snapshots(spark, out)[0]
+
+
+def scan_voucher_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vouchers read back from the financials.json snapshots of every account."""
+    out = out_dir or work_dir(spark, "scan_voucher_snapshots")
+    write_financial_snapshots(spark, data_dir, out)
+    return read_financial_snapshots(spark, out)[1]

@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestats.operators import cache as C
+
 KINDS = {"reservations.json": "reservations", "financials.json": "financials"}
 
 
@@ -59,3 +61,20 @@ def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
         F.regexp_replace(F.col("value"), r"\n$", "").alias("doc"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+
+
+def read_reservation_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Typed reservations (user_id, plate, start_s, end_s) from a snapshot folder.
+
+    Every file is decoded with the cache's strict rules; a document that
+    does not decode gives no rows (``classify_cache_files`` over
+    ``scan_snapshots`` tells which).
+    """
+    decoded = C.decode_cache_files(scan_snapshots(spark, root, C.RESERVATIONS_FILE))
+    return C.convert_reservation_cache(decoded)
+
+
+def read_financial_snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Bills (user_id, billed_at, amount) and vouchers (user_id, granted_at, value)."""
+    decoded = C.decode_cache_files(scan_snapshots(spark, root, C.FINANCIALS_FILE))
+    return C.convert_bill_cache(decoded), C.convert_voucher_cache(decoded)
