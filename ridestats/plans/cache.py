@@ -1,8 +1,8 @@
 """Jobs over cached documents (``cache_files``) and cache-first loading.
 
-Cache-first loading is the reference run for every account at once: an
-account's reservations (and, separately, its financials) come from its
-cached document when that decodes, else from its complete landed feeds;
+Cache-first loading is the single-account run done for every account at
+once: an account's reservations (and, separately, its financials) come from
+its cached document when that decodes, else from its complete landed feeds;
 accounts with neither are listed as failed. Accounts loaded from pages get
 fresh cache documents written, and the loaded rows are written as typed
 Parquet tables.
@@ -125,7 +125,7 @@ def load_vouchers_cache_first(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def usage_report_cache_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The reference's whole run for every account that loads: cache, else pages."""
+    """The whole run for every account that loads: cache, else pages, then the report."""
     out = out_dir or work_dir(spark, "usage_report_cache_first")
     paths = run_cache_first(spark, data_dir, out)
     status = spark.read.parquet(paths["status"])
