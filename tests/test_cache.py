@@ -20,6 +20,8 @@ from ridestats.operators import transforms as T
 from ridestats.sources.snapshots import scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table
 
+# Every cached document and page built in this file is made up for the
+# test; some are deliberately broken to exercise the decoding rules.
 M0 = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 

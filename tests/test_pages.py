@@ -17,6 +17,8 @@ from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
 from ridestats.sources.tables import read_table
 
+# Every page body built in this file is made up for the test; some are
+# deliberately malformed to exercise the decoding rules.
 T0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 
 
