@@ -52,6 +52,14 @@ def year_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:
     return F.year(wall).cast("int")
 
 
+def month_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:
+    """Calendar month (1-12) of an instant given in epoch seconds, in zone ``tz``."""
+    wall = F.timestamp_add("SECOND", seconds, _epoch_ntz())
+    if tz != "UTC":
+        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
+    return F.month(wall).cast("int")
+
+
 def year_of_instant(ts: Column, tz: str = "UTC") -> Column:
     """Calendar year of a TIMESTAMP in zone ``tz``, whatever the session zone."""
     wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())

@@ -75,6 +75,21 @@ def minutes_per_year(
     return m.groupBy(*by, "year").agg(F.sum("minutes").cast("bigint").alias("minutes"))
 
 
+def minutes_per_month(
+    reservations: DataFrame, by: Sequence[str] = BY_ACCOUNT, tz: str = "UTC"
+) -> DataFrame:
+    """Minutes per start year and month over rows with non-zero minutes.
+
+    The same rows as :func:`minutes_per_year` at a finer grain: summing a
+    group's months of one year gives that year's minutes.
+    """
+    m = T.nonzero_reservations(reservations)
+    m = m.withColumn("year", V.year_of_epoch_seconds(F.col("start_s"), tz)).withColumn(
+        "month", V.month_of_epoch_seconds(F.col("start_s"), tz)
+    )
+    return m.groupBy(*by, "year", "month").agg(F.sum("minutes").cast("bigint").alias("minutes"))
+
+
 def year_series(per_year: DataFrame, by: Sequence[str] = BY_ACCOUNT) -> DataFrame:
     """Each group's (year, minutes) pairs as one list, ascending by year."""
     return per_year.groupBy(*by).agg(

@@ -145,6 +145,17 @@ SELECT user_id, {_YEAR_UTC} AS year, CAST(sum(minutes) AS BIGINT) AS minutes
 FROM r WHERE minutes <> 0 GROUP BY ALL"""
 
 
+def minutes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.minutes_per_month(_t(spark, data_dir, "reservations"))
+
+
+MINUTES_PER_MONTH_SQL = f"""WITH {_R}
+SELECT user_id, {_YEAR_UTC} AS year,
+       CAST(month(make_timestamp(start_s * 1000000)) AS INTEGER) AS month,
+       CAST(sum(minutes) AS BIGINT) AS minutes
+FROM r WHERE minutes <> 0 GROUP BY ALL"""
+
+
 def fleet_minutes_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.minutes_per_year(_t(spark, data_dir, "reservations"), by=())
 

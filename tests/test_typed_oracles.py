@@ -35,3 +35,14 @@ def test_approx_unique_cars_within_bounds(spark, data_root):
     fleet_exact = typed.fleet_unique_cars(spark, path).first()[0]
     fleet_est = typed.approx_fleet_unique_cars(spark, path).first()[0]
     assert abs(fleet_est - fleet_exact) <= 0.05 * fleet_exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_months_add_up_to_years(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    per_year = {(r[0], r[1]): r[2] for r in typed.minutes_per_year(spark, path).collect()}
+    summed: dict = {}
+    for user, year, month, minutes in typed.minutes_per_month(spark, path).collect():
+        assert 1 <= month <= 12
+        summed[(user, year)] = summed.get((user, year), 0) + minutes
+    assert summed == per_year
