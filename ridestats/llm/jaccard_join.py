@@ -172,7 +172,11 @@ def _candidate_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _inverted_lists(candidates: DataFrame) -> DataFrame:
-    """shingle and id for the rarest fifth of each set, without sets that have too many shingles of their own."""
+    """shingle and id for the rarest fifth of each set, without sets that have too many shingles of their own.
+
+    Shingles are numbered by how many sets hold them, then by 48 bits of
+    their hash, so one number is both the key of a list and its rank.
+    """
 
     def entries(batches):
         for batch in batches:
@@ -183,28 +187,28 @@ def _inverted_lists(candidates: DataFrame) -> DataFrame:
 
     rows = candidates.mapInArrow(entries, "shingle bigint, id bigint")
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
-    by_set = rows.join(shared, "shingle").groupBy("id").agg(F.collect_list(F.struct("sets", "shingle")).alias("shared"))
+    ranked = F.shiftleft(F.least("sets", F.lit(32767)), 48) + F.shiftrightunsigned("shingle", 16)
+    by_set = rows.join(shared, "shingle").groupBy("id").agg(F.collect_list(ranked).alias("shared"))
     scanned = F.col("n") - F.size("shared")
     listed = by_set.join(candidates.select("id", "n"), "id").filter(scanned <= F.expr("n div 5"))
     rarest = F.slice(F.sort_array("shared"), F.lit(1), (F.expr("n div 5") + 1 - scanned).cast("int"))
-    return listed.select("id", F.explode(rarest).alias("entry")).select("entry.shingle", "id")
+    return listed.select("id", F.explode(rarest).alias("shingle"))
 
 
 def large_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between ``sets`` (id, n, set_hash) that keep all linked sets connected, by inverted lists."""
     candidates = _candidate_sets(docs, sets)
-    lists = _inverted_lists(candidates)
+    lists = materialize(_inverted_lists(candidates))
 
     # Similar sets mostly have the same least shingle, so blocks by it keep groups together.
-    members = lists.groupBy("id").agg(F.min(F.xxhash64("shingle")).alias("place"))
-    total = materialize(members)
-    blocks = max(1, total.count() // BLOCK)
-    total = total.withColumn("range", F.pmod("place", F.lit(blocks)))
-    crowded = total.groupBy("range").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    members = materialize(lists.groupBy("id").agg(F.min(F.xxhash64("shingle")).alias("place")))
+    blocks = max(1, members.count() // BLOCK)
+    members = members.withColumn("range", F.pmod("place", F.lit(blocks)))
+    crowded = members.groupBy("range").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     block = F.struct("range", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
-    placed = total.join(crowded, "range").select("id", F.xxhash64(block).alias("block"))
+    placed = members.join(crowded, "range").select("id", F.xxhash64(block).alias("block"))
 
-    entries = materialize(lists.join(placed, "id"))
+    entries = lists.join(placed, "id")
     in_blocks = entries.select("shingle", F.col("block").alias("other")).distinct()
     wanted = entries.join(in_blocks, "shingle").select(
         "id", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
