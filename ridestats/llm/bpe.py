@@ -17,11 +17,11 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,11 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Entries that a worker keeps of words and pieces already encoded.
-CACHE_ENTRIES = 800_000
+#: Pieces of up to WIDEST bytes are encoded TOGETHER at a time, and texts TEXT_CHARS at a time.
+WIDEST, TOGETHER, TEXT_CHARS = 40, 40_000, 8_000_000
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 #: A contraction such as 're can form across the border of two pieces, so an edit can change two pieces before it.
 PIECES_BEFORE_EDIT = 2
@@ -65,15 +68,20 @@ class PrefixEncoder:
                     self.halves[rank] = (left, right)
                     reachable[token] = rank
                     break
-        # Finds all tokens that end at a byte in one pass over a piece.
-        self.tokens_in = ahocorasick.Automaton()
-        for token, rank in reachable.items():
-            follows = _Remembered(partial(self._stay_apart, right=rank))
-            self.tokens_in.add_word(token.decode("latin-1"), (rank, len(token), follows))
-        self.tokens_in.make_automaton()
+        self.reachable = reachable
+        self.only_whole = ranks.keys() - reachable.keys()
         self.longest = max(map(len, reachable))
-        self.packed = _Remembered(self._pack)
-        self.packed_word = _Remembered(self._pack_word)
+        self.size_of = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_of[list(ranks.values())] = [len(token) for token in ranks]
+        # Tokens by a hash of their bytes, and pairs of tokens already judged.
+        self.power = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(self.longest, _BASE)]))
+        sums = np.array([_sum_of(token) for token in reachable], np.uint64)
+        order = np.argsort(sums)
+        self.sums, self.by_sum = sums[order], np.array(list(reachable.values()), np.int64)[order]
+        self.some_token = np.zeros(1 << 22, bool)
+        self.some_token[sums >> np.uint64(42)] = True
+        self.pairs = np.full(1 << 20, 2**64 - 1, np.uint64)
+        self.fits = np.zeros(1 << 20, bool)
 
     def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether ``left right`` survives all merges below rank ``until``.
@@ -103,11 +111,12 @@ class PrefixEncoder:
         only the appended bytes are worked on.
         """
         last = list(known or [-1])
-        done = len(last)
-        for at, (token, size, follows) in self.tokens_in.iter(piece.decode("latin-1"), max(0, done - 1 - self.longest)):
-            if at >= done - 1 and (at + 1 == size or follows[last[at + 1 - size]]):
-                last.append(token)
-                done += 1
+        for end in range(len(last), len(piece) + 1):
+            for start in range(end - 1, -1, -1):
+                token = self.reachable.get(piece[start:end])
+                if token is not None and (not start or self._stay_apart(last[start], token)):
+                    last.append(token)
+                    break
         return last
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -120,17 +129,111 @@ class PrefixEncoder:
             end -= len(self.bytes_of[last[end]])
         return tokens[::-1]
 
-    def _pack(self, piece: str) -> bytes:
-        return struct.pack(f"<{len(tokens := self.encode_piece(piece.encode()))}I", *tokens)
-
-    def _pack_word(self, word: str) -> bytes:
-        if word.isalpha() or word[0] == " " and word[1:].isalpha():
-            return self.packed[word]
-        return b"".join(map(self.packed.__getitem__, self.pattern.findall(word)))
-
     def encode(self, text: str) -> bytes:
         """Packed token ids of a whole text."""
-        return b"".join(map(self.packed_word.__getitem__, WORD_PATTERN.findall(text)))
+        pieces = self.pattern.findall(text)
+        return b"".join(struct.pack(f"<{len(t)}I", *t) for t in (self.encode_piece(p.encode()) for p in pieces))
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of many texts; each distinct word among them is encoded once."""
+        words = [WORD_PATTERN.findall(text) for text in texts]
+        coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+        numbers: dict[str, int] = {}
+        pieces, counts = [], []
+        for word in coded.dictionary.to_pylist():
+            if word.isalpha() or word[0] == " " and word[1:].isalpha():
+                pieces.append(numbers.setdefault(word, len(numbers)))
+                counts.append(1)
+            else:
+                found = self.pattern.findall(word)
+                pieces += [numbers.setdefault(piece, len(numbers)) for piece in found]
+                counts.append(len(found))
+        of_piece = self._encode_pieces([piece.encode() for piece in numbers])
+        of_word = _gather(*of_piece, np.array(pieces, np.int64))
+        at = np.concatenate([[0], np.cumsum(np.array(counts, np.int64))])
+        ends = np.concatenate([[0], np.cumsum(of_word[1])])
+        of_word = of_word[0], ends[at[1:]] - ends[at[:-1]]
+        ids, sizes = _gather(*of_word, coded.indices.to_numpy().astype(np.int64))
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(w) for w in words])] * 4
+        packed = ids.astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces one after the other, and the number of each."""
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        counts = np.zeros(len(pieces), np.int64)
+        found = []
+        alone = np.array([size > WIDEST or piece in self.only_whole for piece, size in zip(pieces, sizes, strict=True)], bool)
+        for i in np.flatnonzero(alone):
+            tokens = np.array(self.encode_piece(pieces[i]), np.int64)
+            counts[i] = len(tokens)
+            found.append((np.full(len(tokens), i), np.arange(len(tokens)), tokens))
+        together = np.flatnonzero(~alone)
+        together = together[np.argsort(-sizes[together], kind="stable")]
+        for start in range(0, len(together), TOGETHER):
+            some = together[start : start + TOGETHER]
+            last, end = self._last_tokens_together([pieces[i] for i in some], sizes[some]), sizes[some].copy()
+            row = np.arange(len(some))
+            steps = []
+            while len(row):
+                token = last[end[row], row]
+                steps.append((row, token))
+                end[row] -= self.size_of[token]
+                row = row[end[row] > 0]
+            for step, (row, token) in enumerate(steps):
+                counts[some[row]] += 1
+                found.append((some[row], np.full(len(row), -1 - step), token))
+        if not found:
+            return np.zeros(0, np.int64), counts
+        piece, place, token = (np.concatenate(x) for x in zip(*found, strict=True))
+        begin = np.cumsum(counts) - counts
+        ids = np.empty(len(token), np.int64)
+        ids[begin[piece] + np.where(place < 0, counts[piece] + place, place)] = token
+        return ids, counts
+
+    def _last_tokens_together(self, pieces: list[bytes], sizes: np.ndarray) -> np.ndarray:
+        """The tables of last tokens of many pieces, the longest first: a row for each prefix length."""
+        width = int(sizes[0])
+        text = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width).T
+        sums = np.zeros((width + 1, len(pieces)), np.uint64)
+        last = np.full((width + 1, len(pieces)), -1, np.int64)
+        for end in range(1, width + 1):
+            sums[end] = sums[end - 1] * _BASE + _BYTE[text[end - 1]]
+            left = np.arange(np.searchsorted(-sizes, -end, side="right"))
+            for size in range(1, min(end, self.longest) + 1):
+                if not len(left):
+                    break
+                token = self._token_of(sums[end, left] - sums[end - size, left] * self.power[size])
+                fits = token >= 0
+                if size < end:
+                    known = np.flatnonzero(fits)
+                    fits[known] = self._pairs_fit(last[end - size, left[known]], token[known])
+                last[end, left[fits]] = token[fits]
+                left = left[~fits]
+        return last
+
+    def _token_of(self, sums: np.ndarray) -> np.ndarray:
+        """Tokens by the hash of their bytes, -1 where there is none."""
+        token = np.full(len(sums), -1, np.int64)
+        maybe = np.flatnonzero(self.some_token[sums >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.sums, sums[maybe]), len(self.sums) - 1)
+        token[maybe] = np.where(self.sums[at] == sums[maybe], self.by_sum[at], -1)
+        return token
+
+    def _pairs_fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether pairs of tokens stay apart; answers are remembered in a table of fixed size."""
+        pair = left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64)
+        slot = (pair * _BASE >> np.uint64(44)).astype(np.int64)
+        new = np.flatnonzero(self.pairs[slot] != pair)
+        if len(new):
+            distinct, inverse = np.unique(pair[new], return_inverse=True)
+            answers = np.array([self._stay_apart(int(p) >> 32, int(p) & 0xFFFFFFFF) for p in distinct], bool)
+            fits = self.fits[slot]
+            fits[new] = answers[inverse]
+            self.pairs[slot[new]], self.fits[slot[new]] = pair[new], fits[new]
+            # Of two pairs with the same slot the last one stays, with its answer.
+            return fits
+        return self.fits[slot]
 
     def decode(self, tokens: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -161,28 +264,25 @@ class PrefixEncoder:
             if match.start() >= start + len(new) and border + shift == match.start():
                 end = match.start()
                 break
-            middle.append(self.packed[match.group()])
+            middle.append(self.encode(match.group()))
         sizes = np.cumsum([0] + [len(self.bytes_of[t]) for t in np.frombuffer(tokens, "<u4").tolist()])
         head = int(np.searchsorted(sizes, len(text[:begin].encode())))
         tail = int(np.searchsorted(sizes, len(text[: end - shift].encode())))
         return changed, tokens[: 4 * head] + b"".join(middle) + tokens[4 * tail :]
 
 
-class _Remembered(dict):
-    """Results of ``make`` by argument. When full, it keeps those that are asked for again."""
+def _gather(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with these numbers one after the other, and their sizes."""
+    sizes = counts[chosen]
+    shift = (np.cumsum(counts) - counts)[chosen] - (np.cumsum(sizes) - sizes)
+    return ids[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes
 
-    def __init__(self, make):
-        self.make, self.older = make, {}
 
-    def __missing__(self, key):
-        if len(self) >= CACHE_ENTRIES:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.get(key)
-        if value is None:
-            value = self.make(key)
-        self[key] = value
-        return value
+def _sum_of(token: bytes) -> int:
+    total = 0
+    for byte in token:
+        total = (total * int(_BASE) + int(_BYTE[byte])) % 2**64
+    return total
 
 
 _encoders: dict[str, PrefixEncoder] = {}
@@ -209,7 +309,11 @@ class Tokenizer:
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(name, shared)
             for texts in batches:
-                yield pd.Series([encoder.encode(text or "") for text in texts], dtype=object)
+                done: list[bytes] = []
+                sizes = np.cumsum([len(text or "") for text in texts]) // TEXT_CHARS
+                for _, some in texts.groupby(sizes, sort=True):
+                    done += encoder.encode_texts([text or "" for text in some])
+                yield pd.Series(done, dtype=object)
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
