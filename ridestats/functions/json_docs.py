@@ -11,10 +11,11 @@ The loader's rules, which plain ``from_json`` does not follow on its own:
 
 Everything here is a column expression on the JVM side. Known field names
 are first rewritten to their canonical case (a JSON string followed by ``:``
-is always a key, so values are never touched); the text is then wrapped as
-``{"d": <text>}`` so that ``null`` decodes to an empty document and an object
-where a list is due fails, and parsed in PERMISSIVE mode with a corrupt-record
-column that tells whether the whole document decoded.
+is always a key, so values are never touched). The text is then put into a
+list of one document that a closing member follows, and parsed in PERMISSIVE
+mode with a corrupt-record column. It is one whole document only if the list
+has one entry and the closing member is read: text behind the document, or
+text that closes the list itself, fails.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ from ridestats.functions.values import zero_instant
 
 _BAD = "_bad"
 
+# Member names of the wrapper. A text that holds one of them does not decode.
+_LIST, _END = "~document", "~end"
+
+# Only a text that closes a list and goes on with a member can leave the list
+# that it is put into. Such a text is read as the value of a member, too,
+# where that same bracket is an error.
+_LEAVES_LIST = r'\]\s*,\s*"'
+
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _BAD,
@@ -53,12 +62,27 @@ def canonical_keys(text: Column, keys: Iterable[str]) -> Column:
 def decode(text: Column, doc_schema: str, keys: Iterable[str]) -> Column:
     """Parse ``text`` as a document of ``doc_schema``.
 
-    Returns a struct ``{d: <doc>, _bad: string}``. The document decoded when
+    Returns a struct ``{d: <doc>, _bad: boolean}``. The document decoded when
     the struct is not null and ``_bad`` is null; ``d`` is null for the JSON
     ``null`` document.
     """
-    wrapped = F.concat(F.lit('{"d":'), canonical_keys(text, keys), F.lit("}"))
-    return F.from_json(wrapped, f"d {doc_schema}, {_BAD} string", JSON_OPTIONS)
+    text = canonical_keys(text, keys)
+    wrapped = F.concat(
+        F.lit('{"~member":'),
+        F.when(text.rlike(_LEAVES_LIST), text).otherwise("null"),
+        F.lit(f',"{_LIST}":['),
+        text,
+        F.lit(f'],"{_END}":1}}'),
+    )
+    parsed = F.from_json(wrapped, f"`{_LIST}` array<{doc_schema}>, `{_END}` int, {_BAD} string", JSON_OPTIONS)
+    named = text.contains(f'"{_LIST}"') | text.contains(f'"{_END}"')
+
+    def whole(p: Column) -> Column:
+        ok = p[_BAD].isNull() & (F.size(p[_LIST]) == 1) & (p[_END] == 1) & ~named
+        return F.struct(F.get(p[_LIST], F.lit(0)).alias("d"), F.when(~F.coalesce(ok, F.lit(False)), True).alias(_BAD))
+
+    # The lambda keeps the parse from being repeated for each use.
+    return F.when(text.isNotNull(), F.transform(F.array(parsed), whole)[0])
 
 
 def decoded_ok(parsed: Column) -> Column:
@@ -87,9 +111,14 @@ def errors_present(errors_raw: Column) -> Column:
     return errors_raw.isNotNull() & ~compact.isin("[]", "null")
 
 
-def number_ok(value: Column) -> Column:
-    """True when a JSON number is missing, null or fits the exact decimal form."""
-    return value.isNull() | value.try_cast("decimal(38,18)").isNotNull()
+def number_ok(value: Column, scale: int, precision: int) -> Column:
+    """True when a JSON number is missing, null or fits its column.
+
+    A number beyond the column's range makes its document undecodable: the
+    account's feed is held back, where ``classify_pages`` and the quarantine
+    show it, and all other accounts load.
+    """
+    return value.isNull() | F.round(value.try_cast("decimal(38,18)"), scale).try_cast(f"decimal({precision},{scale})").isNotNull()
 
 
 def exact_number(value: Column, scale: int, precision: int) -> Column:

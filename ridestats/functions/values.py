@@ -25,39 +25,48 @@ def or_zero_instant(ts: Column) -> Column:
     return F.coalesce(ts, zero_instant())
 
 
-def or_zero(c: Column, zero) -> Column:
-    return F.coalesce(c, F.lit(zero))
-
-
 def minutes(start_s: Column, end_s: Column) -> Column:
     """Signed whole minutes from start to end, truncated toward zero.
 
     ``div`` truncates, so -59 s is 0 and -119 s is -1, as the per-row
     truncation of a duration gives; ``floor`` would be wrong for negatives.
+    A difference beyond 64 bits is taken in decimals.
     """
-    return F.call_function("div", end_s - start_s, F.lit(60)).cast("bigint")
+    wide = end_s.cast("decimal(20,0)") - start_s.cast("decimal(20,0)")
+    seconds = F.try_subtract(end_s, start_s)
+    return F.coalesce(F.call_function("div", seconds, F.lit(60)), F.call_function("div", wide, F.lit(60))).cast("bigint")
 
 
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
+# Instants of the years 1 to 9999 in epoch seconds, a day short at either end for zones.
+_CALENDAR = (-62135510400, 253402214400)
+
+
+def _wall_of_epoch_seconds(seconds: Column, tz: str) -> Column:
+    """Wall clock in zone ``tz``; null outside the years 1 to 9999.
+
+    A TIMESTAMP_NTZ built from the epoch offset is the UTC wall clock, so the
+    session time zone never enters.
+    """
+    wall = F.timestamp_add("SECOND", F.when(seconds.between(*_CALENDAR), seconds), _epoch_ntz())
+    return wall if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
+
+
 def year_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:
-    """Calendar year of an instant given in epoch seconds, in zone ``tz``."""
-    # A TIMESTAMP_NTZ built from the epoch offset is the UTC wall clock,
-    # so the session time zone never enters.
-    wall = F.timestamp_add("SECOND", seconds, _epoch_ntz())
-    if tz != "UTC":
-        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
-    return F.year(wall).cast("int")
+    """Calendar year of an instant given in epoch seconds, in zone ``tz``.
+
+    An instant outside the years 1 to 9999, such as one sent in microseconds,
+    has the year null; its row still counts.
+    """
+    return F.year(_wall_of_epoch_seconds(seconds, tz)).cast("int")
 
 
 def month_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:
     """Calendar month (1-12) of an instant given in epoch seconds, in zone ``tz``."""
-    wall = F.timestamp_add("SECOND", seconds, _epoch_ntz())
-    if tz != "UTC":
-        wall = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
-    return F.month(wall).cast("int")
+    return F.month(_wall_of_epoch_seconds(seconds, tz)).cast("int")
 
 
 def year_of_instant(ts: Column, tz: str = "UTC") -> Column:

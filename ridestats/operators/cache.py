@@ -45,8 +45,8 @@ def decode_cache_files(cache_files: DataFrame) -> DataFrame:
     )
     pr, pf = F.col("_p_res"), F.col("_p_fin")
     bills, vouchers = pf["d"]["bills"], pf["d"]["vouchers"]
-    fin_fields_ok = _all(bills, lambda b: J.instant_ok(b["date"]) & J.number_ok(b["amount"])) & _all(
-        vouchers, lambda v: J.instant_ok(v["grantedAt"]) & J.number_ok(v["value"])
+    fin_fields_ok = _all(bills, lambda b: J.instant_ok(b["date"]) & J.number_ok(b["amount"], 4, 20)) & _all(
+        vouchers, lambda v: J.instant_ok(v["grantedAt"]) & J.number_ok(v["value"], 4, 20)
     )
     is_res, is_fin = name == RESERVATIONS_FILE, name == FINANCIALS_FILE
     ok = F.when(is_res, J.decoded_ok(pr)).when(is_fin, J.decoded_ok(pf) & fin_fields_ok)

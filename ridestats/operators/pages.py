@@ -29,14 +29,6 @@ from ridestats.functions import json_docs as J
 
 FEEDS = ("user", "reservations", "invoices", "vouchers")
 
-# Cursor sequence of each feed: first cursor and step.
-SEQUENCES = {
-    "user": (0, 0),
-    "reservations": (1, 1),
-    "invoices": (0, 10),
-    "vouchers": (0, 1),
-}
-
 _FAR = 2**31 - 1
 
 _PAGE_KEYS = ["user_id", "feed", "page_cursor"]
@@ -68,15 +60,18 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     ``conflict`` is true when different rows share the latest instant.
     """
     t = F.unix_micros(F.col("fetched_at"))
+    # The body travels once; ties are told apart by its hash, which therefore
+    # stands before the body.
+    digest = F.sha2(F.col("body").cast("binary"), 256).alias("digest")
     agg = pages.groupBy("user_id", "feed", "page_cursor").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max(F.struct(t.alias("t"), F.col("status"), F.col("body"))).alias("hi"),
-        F.min(F.struct((-t).alias("t"), F.col("status"), F.col("body"))).alias("lo"),
+        F.max(F.struct(t.alias("t"), F.col("status"), digest, F.col("body"))).alias("hi"),
+        F.min(F.struct((-t).alias("t"), F.col("status"), digest)).alias("lo"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.count_if(F.col("status") != 200).alias("failed_rows"),
     )
-    same = F.col("hi.status").eqNullSafe(F.col("lo.status")) & F.col("hi.body").eqNullSafe(
-        F.col("lo.body")
+    same = F.col("hi.status").eqNullSafe(F.col("lo.status")) & F.col("hi.digest").eqNullSafe(
+        F.col("lo.digest")
     )
     return agg.select(
         "user_id",
@@ -151,8 +146,8 @@ def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
     pu, pr, pi, pv = (F.col(f"_p_{name}") for name in DOCUMENTS)
     invoices = _path(pi, "d.data.viewer.invoices")
     edges = _path(pv, "d.data.viewer.creditVouchers.edges")
-    invoices_ok = _all(invoices, lambda x: J.instant_ok(x["date"]) & J.number_ok(_path(x, "total.amount")))
-    edges_ok = _all(edges, lambda e: J.instant_ok(_path(e, "node.grantedAt")) & J.number_ok(_path(e, "node.value")))
+    invoices_ok = _all(invoices, lambda x: J.instant_ok(x["date"]) & J.number_ok(_path(x, "total.amount"), 2, 18))
+    edges_ok = _all(edges, lambda e: J.instant_ok(_path(e, "node.grantedAt")) & J.number_ok(_path(e, "node.value"), 4, 20))
     decodes = (
         F.when(feed == "user", J.decoded_ok(pu))
         .when(feed == "reservations", J.decoded_ok(pr))
@@ -291,13 +286,15 @@ def classify_pages(checks: DataFrame) -> DataFrame:
     )
 
 
-def _latest_rows(pages: DataFrame, kept: DataFrame) -> DataFrame:
-    """All distinct rows at the latest instant of the ``kept`` pages, with attempts.
+def _latest_rows(pages: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """All distinct rows at the latest instant of the ``kept`` pages (default: all), with attempts.
 
     Pages without ties take their chosen row; a conflict page brings back
     every distinct row tied at its latest instant.
     """
-    latest = latest_pages(pages).join(kept.select(*_PAGE_KEYS), _PAGE_KEYS, "left_semi")
+    latest = latest_pages(pages)
+    if kept is not None:
+        latest = latest.join(kept.select(*_PAGE_KEYS), _PAGE_KEYS, "left_semi")
     plain = latest.filter(~F.col("conflict")).select(*_PAGE_KEYS, "status", "body", "fetched_at", "attempts")
     tied = latest.filter(F.col("conflict")).select(*_PAGE_KEYS, F.col("fetched_at").alias("_latest"), "attempts")
     tied_rows = (
@@ -311,8 +308,7 @@ def _latest_rows(pages: DataFrame, kept: DataFrame) -> DataFrame:
 
 def latest_page_attempts(pages: DataFrame) -> DataFrame:
     """The attempt that counts for each page, with the number of attempts."""
-    keys = pages.select(*_PAGE_KEYS).distinct()
-    return _latest_rows(pages, keys).select(
+    return _latest_rows(pages).select(
         *_PAGE_KEYS, "status", "body", "fetched_at", F.col("attempts").cast("bigint")
     )
 

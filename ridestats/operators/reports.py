@@ -63,26 +63,24 @@ def reservation_summary(
     reservations and cars but are left out of the year series.
     """
     rollup = reservation_rollup(reservations, by, tz, threshold)
-    per_year = rollup.groupBy(*by, "year").agg(
-        F.sum("n").alias("n"),
-        F.sum("trip").alias("trip"),
-        F.sum("payg").alias("payg"),
-        F.sum("nonzero").alias("nonzero"),
-        F.sum("minutes").alias("minutes"),
+    # One pass gives both a row for each year and one for each car.
+    parts = rollup.groupingSets([[*by, "year"], [*by, "plate"]], *by, "year", "plate").agg(
+        (F.grouping("plate") == 1).alias("of_year"),
+        *[F.sum(c).alias(c) for c in ("n", "trip", "payg", "nonzero", "minutes")],
     )
+    of_year = F.col("of_year")
     year_entry = F.when(
-        F.col("nonzero") > 0,
+        of_year & (F.col("nonzero") > 0),
         F.struct(F.col("year"), F.col("minutes").cast("bigint").alias("minutes")),
     )
-    per_group = per_year.groupBy(*by).agg(
-        F.sum("n").cast("bigint").alias("total_reservations"),
-        F.sum("trip").cast("bigint").alias("trip_minutes"),
-        F.sum("payg").cast("bigint").alias("payg_minutes"),
+    summary = parts.groupBy(*by).agg(
+        F.sum(F.when(of_year, F.col("n"))).cast("bigint").alias("total_reservations"),
+        F.count_if(~of_year & F.col("plate").isNotNull()).alias("unique_cars"),
+        F.sum(F.when(of_year, F.col("trip"))).cast("bigint").alias("trip_minutes"),
+        F.sum(F.when(of_year, F.col("payg"))).cast("bigint").alias("payg_minutes"),
         F.sort_array(F.collect_list(year_entry)).alias("minutes_per_year"),
     )
-    cars = rollup.groupBy(*by).agg(F.count_distinct("plate").alias("unique_cars"))
-    combined = _combine([per_group, cars], by)
-    return combined.select(*by, *[_filled(c) for c in RESERVATION_METRICS])
+    return summary.select(*by, *[_filled(c) for c in RESERVATION_METRICS])
 
 
 def financial_summary(

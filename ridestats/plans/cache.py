@@ -64,11 +64,18 @@ def convert_voucher_cache(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _refresh(spark, data_dir, name, build, file_name, out_dir):
+    """Write the documents of accounts loaded from pages, and return these alone.
+
+    ``out_dir`` may hold the documents of other accounts; they stay as they are.
+    """
     out = out_dir or work_dir(spark, name)
     src = landed(spark, data_dir)
     status = C.account_load_status(_decoded(spark, data_dir), src.summary)
     write_snapshots(build(status, src.checks, src.summary), out, file_name)
-    return scan_snapshots(spark, out, file_name).select("user_id", "file_name", "doc")
+    source = "reservations_source" if file_name == C.RESERVATIONS_FILE else "financials_source"
+    refreshed = status.filter(F.col(source) == "feed").select("user_id")
+    documents = scan_snapshots(spark, out, file_name).join(refreshed, "user_id", "left_semi")
+    return documents.select("user_id", "file_name", "doc")
 
 
 def refresh_reservation_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

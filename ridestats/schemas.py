@@ -50,13 +50,8 @@ REPORT_COLUMNS = (
 RESERVATION_ITEM = (
     "struct<licencePlate:string,openCallSuccessfulTime:bigint,closeCallSuccessfulTime:bigint>"
 )
-RESERVATION_ITEM_WITH_ID = (
-    "struct<reservationId:string,licencePlate:string,"
-    "openCallSuccessfulTime:bigint,closeCallSuccessfulTime:bigint>"
-)
 INVOICE_ITEM = "struct<date:string,total:struct<amount:double>>"
 VOUCHER_NODE = "struct<value:double,grantedAt:string>"
-VOUCHER_NODE_WITH_ID = "struct<id:string,value:double,grantedAt:string>"
 BILL_ITEM = "struct<date:string,amount:double>"
 
 USER_DOC = "struct<userId:bigint,userReference:string,firstName:string,lastName:string,email:string>"

@@ -52,11 +52,15 @@ def write_snapshots(docs: DataFrame, root: str, file_name: str) -> str:
 
 
 def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
-    """Read a snapshot folder back as cache rows: user_id, file_name, doc, modified_at."""
+    """Read a snapshot folder back as cache rows: user_id, file_name, doc, modified_at.
+
+    The account comes from each file's path, so a folder without accounts
+    gives no rows.
+    """
     path = kind_path(root, file_name)
-    raw = spark.read.schema("value string, user_id bigint").text(path, wholetext=True)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return raw.select(
-        "user_id",
+        F.regexp_extract("_metadata.file_path", r"/user_id=(-?\d+)/[^/]*$", 1).cast("bigint").alias("user_id"),
         F.lit(file_name).alias("file_name"),
         F.regexp_replace(F.col("value"), r"\n$", "").alias("doc"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
