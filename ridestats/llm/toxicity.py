@@ -14,6 +14,7 @@ keeps long clean documents at 0 however many sentences they have.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ STEM_LENGTHS = (4, 5, 6)
 #: Labelled documents used for training at most, taken by a hash of their ids.
 MAX_TRAINING_DOCUMENTS = 20_000
 
-#: Candidate terms at most, and the least share of toxic training documents that must hold one.
+#: Terms of a model at most, and the least share of toxic training documents that must hold one.
 MAX_TERMS, LEAST_SHARE = 5_000, 0.004
 
 #: Terms are kept if they are this many times as frequent in toxic documents as in clean ones.
@@ -129,28 +130,30 @@ def train_toxicity(
     if not toxic or not clean:
         return ToxicityModel({}, 0.0)
 
-    @F.pandas_udf("array<string>")
-    def terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(set().union(*map(terms_of, set(WORD.findall(t.lower()))))) for t in texts])
-
-    frequent = (
-        sample.filter("label = 1")
-        .select(F.explode(terms("text")).alias("term"))
-        .groupBy("term")
-        .count()
-        .filter(F.col("count") >= max(2, LEAST_SHARE * toxic))
-        .orderBy(F.desc("count"), "term")
-        .limit(MAX_TERMS)
-    )
-    in_toxic = {row["term"]: row["count"] for row in frequent.collect()}
-    sentences = _evidence(sample, set(in_toxic))
-    in_clean = dict.fromkeys(in_toxic, 0)
-    for label, found in sentences:
-        if not label:
-            for term in set().union(*found):
-                in_clean[term] += 1
-    kept = [t for t, n in in_toxic.items() if n / toxic >= LEAST_RATIO * (in_clean[t] + 0.5) / clean]
-    return _fit_noisy_or(sentences, sorted(kept), clean, rounds)
+    in_toxic = _term_counts(sample.filter("label = 1"), None, max(2.0, LEAST_SHARE * toxic))
+    in_clean = _term_counts(sample.filter("label = 0"), set(in_toxic), 1.0)
+    telling = [t for t, n in in_toxic.items() if n / toxic >= LEAST_RATIO * (in_clean.get(t, 0) + 0.5) / clean]
+    kept = sorted(telling, key=lambda t: (-in_toxic[t], t))[:MAX_TERMS]
+    return _fit_noisy_or(_evidence(sample, set(kept)), sorted(kept), rounds)
+
+
+def _term_counts(sample: DataFrame, wanted: set[str] | None, least: float) -> dict[str, int]:
+    """Texts of ``sample`` that show each term, for terms in at least ``least`` texts (of ``wanted``).
+
+    Terms are counted by partition first. As a share of the texts must hold a
+    term, what is collected depends on the texts' variety, not their number.
+    """
+
+    def count(batches):
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                terms = set().union(*map(terms_of, set(WORD.findall(text.lower()))))
+                found.update(terms if wanted is None else terms & wanted)
+        yield pd.DataFrame({"term": list(found), "texts": list(found.values())}, columns=["term", "texts"])
+
+    counts = sample.select("text").mapInPandas(count, "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    return {row["term"]: row["texts"] for row in counts.filter(F.col("texts") >= least).collect()}
 
 
 def _evidence(sample: DataFrame, candidates: set[str]) -> list[tuple[int, list[list[str]]]]:
@@ -167,7 +170,7 @@ def _evidence(sample: DataFrame, candidates: set[str]) -> list[tuple[int, list[l
     return [(row["label"], row["found"]) for row in sample.select("label", find("text").alias("found")).collect()]
 
 
-def _fit_noisy_or(sentences: list, terms: list[str], clean: int, rounds: int) -> ToxicityModel:
+def _fit_noisy_or(sentences: list, terms: list[str], rounds: int) -> ToxicityModel:
     """Gradient steps on the log-loss of document labels, through the noisy-or."""
     index = {t: i for i, t in enumerate(terms)}
     labels, document, sentence, term = [], [], [], []
