@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Unicode white space, and a word with the white space before it. No piece
 #: goes on past the end of a word, so words can be split and remembered alone.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces of up to WIDEST bytes are encoded TOGETHER at a time, and texts TEXT_CHARS at a time.
-WIDEST, TOGETHER, TEXT_CHARS = 40, 40_000, 8_000_000
+WIDEST, TOGETHER, TEXT_CHARS = 40, 40_000, 4_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -135,13 +136,38 @@ class PrefixEncoder:
         return b"".join(struct.pack(f"<{len(t)}I", *t) for t in (self.encode_piece(p.encode()) for p in pieces))
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        """Packed token ids of many texts; each distinct word among them is encoded once."""
-        words = [WORD_PATTERN.findall(text) for text in texts]
-        coded = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+        """Packed token ids of many texts; each distinct word among them is encoded once.
+
+        Where no space follows other white space, every space begins a word,
+        and Arrow splits the texts. The others are split by WORD_PATTERN.
+        """
+        column = pa.array(texts, pa.string())
+        spaced = pc.match_substring_regex(column, f"[{_SPACE}] ").to_numpy(zero_copy_only=False)
+        out = np.empty(len(texts), object)
+        if spaced.any():
+            words = [WORD_PATTERN.findall(texts[i]) for i in np.flatnonzero(spaced)]
+            coded = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
+            codes = coded.indices.to_numpy().astype(np.int64)
+            out[spaced] = self._encode_words(coded.dictionary.to_pylist(), codes, [len(w) for w in words])
+        if not spaced.all():
+            parts = pc.split_pattern(column.filter(pa.array(~spaced)), " ")
+            coded = parts.flatten().dictionary_encode()
+            words = [" " + word for word in coded.dictionary.to_pylist()]
+            codes = coded.indices.to_numpy().astype(np.int64)
+            counts = pc.list_value_length(parts).to_numpy()
+            # The first word of a text has no space before it.
+            firsts = np.cumsum(counts) - counts
+            plain: dict[str, int] = {}
+            codes[firsts] = [len(words) + plain.setdefault(words[code][1:], len(plain)) for code in codes[firsts]]
+            out[~spaced] = self._encode_words(words + list(plain), codes, counts)
+        return out.tolist()
+
+    def _encode_words(self, words: list[str], codes: np.ndarray, lengths) -> list[bytes]:
+        """Packed token ids of texts given as numbers of ``words`` one after the other."""
         numbers: dict[str, int] = {}
         pieces, counts = [], []
-        for word in coded.dictionary.to_pylist():
-            if word.isalpha() or word[0] == " " and word[1:].isalpha():
+        for word in words:
+            if word.isalpha() or word[:1] == " " and word[1:].isalpha():
                 pieces.append(numbers.setdefault(word, len(numbers)))
                 counts.append(1)
             else:
@@ -153,8 +179,8 @@ class PrefixEncoder:
         at = np.concatenate([[0], np.cumsum(np.array(counts, np.int64))])
         ends = np.concatenate([[0], np.cumsum(of_word[1])])
         of_word = of_word[0], ends[at[1:]] - ends[at[:-1]]
-        ids, sizes = _gather(*of_word, coded.indices.to_numpy().astype(np.int64))
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0] + [len(w) for w in words])] * 4
+        ids, sizes = _gather(*of_word, codes)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])] * 4
         packed = ids.astype("<u4").tobytes()
         return [packed[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
