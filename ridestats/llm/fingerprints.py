@@ -173,7 +173,8 @@ def with_next(docs: DataFrame, documents: int) -> DataFrame:
     """
     ids = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"))
     parts = max(1, documents // RANGE_DOCUMENTS)
-    borders = np.unique(np.array(ids.approxQuantile("id", [i / parts for i in range(1, parts)], 0.1 / parts), float))
+    shares = [i / parts for i in range(1, parts)]
+    borders = np.unique(np.array(ids.approxQuantile("id", shares, 0.1 / parts) if shares else [], float))
 
     @F.pandas_udf("int")
     def part_of(values: pd.Series) -> pd.Series:
