@@ -36,7 +36,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_PATTERN = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces of up to WIDEST bytes are encoded TOGETHER at a time, and texts TEXT_CHARS at a time.
-WIDEST, TOGETHER, TEXT_CHARS = 40, 40_000, 4_000_000
+WIDEST, TOGETHER, TEXT_CHARS = 40, 20_000, 1_500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -339,6 +339,8 @@ class Tokenizer:
                 sizes = np.cumsum([len(text or "") for text in texts]) // TEXT_CHARS
                 for _, some in texts.groupby(sizes, sort=True):
                     done += encoder.encode_texts([text or "" for text in some])
+                # Arrow keeps freed memory, which adds up over the workers of an executor.
+                pa.default_memory_pool().release_unused()
                 yield pd.Series(done, dtype=object)
 
         @F.pandas_udf("binary")
