@@ -63,7 +63,7 @@ def _shape(text: str) -> list[float]:
     seen = set(words)
     upper = sum(map(str.isupper, seen))
     plain = sum(map(str.isalpha, seen))
-    counts = pd.Series(words, dtype=object).value_counts(sort=False).to_numpy() if len(seen) < 0.5 * n else None
+    counts = pd.Series(words, dtype=object).value_counts(sort=False).to_numpy() if words and len(seen) < 0.5 * n else None
     return [
         np.log1p(len(text)),
         np.log1p(len(words)),

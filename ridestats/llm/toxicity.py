@@ -99,15 +99,15 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 
 
 def offending_sentences(model: ToxicityModel, text: Column, threshold: float = 0.5) -> Column:
-    """The sentences of a text whose own probability reaches ``threshold``, with it, in order."""
-    terms, bias = model.weights, model.bias
+    """The sentences of a text whose own probability reaches ``threshold``, with it, in order.
 
-    @F.pandas_udf("array<struct<sentence:string,score:double>>")
-    def locate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = _Weights(terms)
-        for texts in batches:
-            found = [sentence_scores(value or "", weights, bias) for value in texts]
-            yield pd.Series([[{"sentence": s, "score": p} for s, p in row if p >= threshold] for row in found])
+    Meant for the documents that were found toxic, row by row.
+    """
+    weights, bias = _Weights(model.weights), model.bias
+
+    @F.udf("array<struct<sentence:string,score:double>>")
+    def locate(value: str | None) -> list[tuple[str, float]]:
+        return [(s, float(p)) for s, p in sentence_scores(value or "", weights, bias) if p >= threshold]
 
     return locate(text)
 
