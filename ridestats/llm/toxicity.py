@@ -150,7 +150,8 @@ def _term_counts(sample: DataFrame, wanted: set[str] | None, least: float) -> di
             for text in batch["text"]:
                 terms = set().union(*map(terms_of, set(WORD.findall(text.lower()))))
                 found.update(terms if wanted is None else terms & wanted)
-        yield pd.DataFrame({"term": list(found), "texts": list(found.values())}, columns=["term", "texts"])
+        if found:
+            yield pd.DataFrame({"term": pd.Series(list(found), dtype=object), "texts": list(found.values())})
 
     counts = sample.select("text").mapInPandas(count, "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
     return {row["term"]: row["texts"] for row in counts.filter(F.col("texts") >= least).collect()}
