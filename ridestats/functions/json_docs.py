@@ -111,25 +111,29 @@ def errors_present(errors_raw: Column) -> Column:
     return errors_raw.isNotNull() & ~compact.isin("[]", "null")
 
 
+def _rounded(number: Column, scale: int) -> Column:
+    return F.round(F.try_variant_get(number, "$", "decimal(38,18)"), scale)
+
+
 def number_ok(value: Column, scale: int, precision: int) -> Column:
-    """True when a JSON number is missing, null or fits its column.
+    """True when a field (read as variant) is missing, null or a number that fits its column.
 
-    A number beyond the column's range makes its document undecodable: the
-    account's feed is held back, where ``classify_pages`` and the quarantine
-    show it, and all other accounts load.
+    Anything else makes its document undecodable: the account's feed is held
+    back, where ``classify_pages`` and the quarantine show it, and all other
+    accounts load.
     """
-    return value.isNull() | F.round(value.try_cast("decimal(38,18)"), scale).try_cast(f"decimal({precision},{scale})").isNotNull()
+    kind = F.schema_of_variant(value)
+    fits = _rounded(value, scale).try_cast(f"decimal({precision},{scale})").isNotNull()
+    return value.isNull() | (kind == "VOID") | (kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & fits)
 
 
 def exact_number(value: Column, scale: int, precision: int) -> Column:
-    """A JSON number (read as double) as a decimal rounded half up to ``scale``.
+    """A JSON number (read as variant) as a decimal, rounded half up to ``scale``.
 
-    A double converts to decimal through its shortest decimal form, which is
-    the number as written for any value of up to 15 significant digits.
-    Missing or null gives 0.
+    Numbers written without an exponent keep every digit. Missing or null
+    gives 0.
     """
-    exact = F.round(value.try_cast("decimal(38,18)"), scale)
-    return F.coalesce(exact, F.lit(0)).cast(f"decimal({precision},{scale})")
+    return F.coalesce(_rounded(value, scale), F.lit(0)).cast(f"decimal({precision},{scale})")
 
 
 # ---------------------------------------------------------------- encoding

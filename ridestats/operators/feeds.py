@@ -137,28 +137,43 @@ def profile_changes(users: DataFrame, checks: DataFrame, summary: DataFrame | No
     )
 
 
+# Where each feed's items keep their ids: field names, document shape, path to the items, path to the id.
+ITEM_IDS = {
+    "reservations": (("reservationId",), "array<struct<reservationId:variant>>", (), ("reservationId",)),
+    "vouchers": (
+        S.VOUCHER_KEYS + ("id",),
+        "struct<data:struct<viewer:struct<creditVouchers:struct<edges:array<struct<node:struct<id:variant>>>>>>>",
+        ("data", "viewer", "creditVouchers", "edges"),
+        ("node", "id"),
+    ),
+}
+
+
+def _member(c: Column, path: tuple[str, ...]) -> Column:
+    for name in path:
+        c = c.getField(name)
+    return c
+
+
 def repeated_feed_items(pages: DataFrame, checks: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Items occurring more than once in complete reservations or vouchers feeds.
 
     The id is reservationId when it is a JSON integer, node.id when it is a
-    JSON string; its JSON type is read from the parsed variant. Counting is
+    JSON string; only the id is parsed as a variant, which keeps its JSON
+    type. Of a field that an item repeats, the last one counts. Counting is
     per (user_id, feed, id) first, so a hot feed is combined map-side.
     """
     parts = []
-    for feed, keys, path, id_path, id_type in (
-        ("reservations", ("reservationId",), "$", "$.reservationId", "int"),
-        ("vouchers", S.VOUCHER_KEYS + ("id",), "$.data.viewer.creditVouchers.edges", "$.node.id", "string"),
-    ):
+    for feed, (keys, schema, to_items, to_id) in ITEM_IDS.items():
         keys_kept = loadable_pages(checks, _summary(checks, summary), feed).select("user_id", "feed", "page_cursor")
         loaded = P.latest_pages(pages.filter(F.col("feed") == feed)).join(
             keys_kept, ["user_id", "feed", "page_cursor"], "left_semi"
         )
-        v = F.try_parse_json(J.canonical_keys(F.col("body"), keys))
-        arr = F.try_variant_get(v, path, "array<variant>")
-        items = loaded.select("user_id", F.lit(feed).alias("feed"), F.explode(arr).alias("item"))
-        raw_id = F.try_variant_get(F.col("item"), id_path, "variant")
+        document = F.from_json(J.canonical_keys(F.col("body"), keys), schema)
+        items = loaded.select("user_id", F.lit(feed).alias("feed"), F.explode(_member(document, to_items)).alias("item"))
+        raw_id = _member(F.col("item"), to_id)
         kind = F.schema_of_variant(raw_id)
-        if id_type == "int":
+        if feed == "reservations":
             has_id = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL(") & ~F.to_json(raw_id).contains(".")
         else:
             has_id = kind == "STRING"

@@ -20,7 +20,7 @@ from ridestats.operators import reports as R
 from ridestats.operators import snapshots as SN
 from ridestats.plans.inputs import decoded_cache, landed
 from ridestats.session import materialize, work_dir
-from ridestats.sources.snapshots import scan_snapshots, write_snapshots
+from ridestats.sources.snapshots import open_snapshots, scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table, write_table
 
 
@@ -88,16 +88,33 @@ def refresh_financial_cache(spark: SparkSession, data_dir: str, out_dir: str | N
     return _refresh(spark, data_dir, "refresh_financial_cache", SN.refresh_financial_cache, "financials.json", out_dir)
 
 
-def run_cache_first(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def _cached_documents(spark: SparkSession, data_dir: str, cache_dir: str) -> DataFrame:
+    """The documents in ``cache_dir``, and the cached table's for accounts that have none there."""
+    kept = open_snapshots(spark, cache_dir)
+    older = read_table(spark, data_dir, "cache_files").join(
+        kept.select("user_id", "file_name"), ["user_id", "file_name"], "left_anti"
+    )
+    return kept.unionByName(older)
+
+
+def run_cache_first(
+    spark: SparkSession, data_dir: str, out_dir: str, cache_dir: str | None = None
+) -> dict[str, str]:
     """The whole cache-first load: status, refreshed documents and typed tables.
 
     Writes under ``out_dir``: ``status`` (account_load_status), ``failed``
     (accounts that cannot be loaded and why), refreshed snapshot folders for
     accounts loaded from pages, and the typed ``reservations``, ``bills`` and
     ``vouchers`` tables. Returns the table paths.
+
+    With ``cache_dir``, refreshed documents go to that folder instead, and
+    the next run that names it loads those accounts from the cache.
     """
     src = landed(spark, data_dir)
-    decoded = decoded_cache(spark, data_dir)
+    if cache_dir:
+        decoded = materialize(C.decode_cache_files(_cached_documents(spark, data_dir, cache_dir)))
+    else:
+        decoded = decoded_cache(spark, data_dir)
     paths = {k: os.path.join(out_dir, k) for k in ("status", "failed", "reservations", "bills", "vouchers")}
     write_table(C.account_load_status(decoded, src.summary), paths["status"])
     status = spark.read.parquet(paths["status"])
@@ -105,7 +122,7 @@ def run_cache_first(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
         (F.col("reservations_source") == "failed") | (F.col("financials_source") == "failed")
     )
     write_table(failed, paths["failed"])
-    snapshots = os.path.join(out_dir, "snapshots")
+    snapshots = cache_dir or os.path.join(out_dir, "snapshots")
     write_snapshots(SN.refresh_reservation_cache(status, src.checks, src.summary), snapshots, "reservations.json")
     write_snapshots(SN.refresh_financial_cache(status, src.checks, src.summary), snapshots, "financials.json")
     write_table(C.load_reservations_cache_first(decoded, src.checks, src.summary, status), paths["reservations"])
@@ -131,10 +148,15 @@ def load_vouchers_cache_first(spark: SparkSession, data_dir: str, out_dir: str |
     return _cache_first_table(spark, data_dir, "vouchers", out_dir)
 
 
-def usage_report_cache_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole run for every account that loads: cache, else pages, then the report."""
+def usage_report_cache_first(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """The whole run for every account that loads: cache, else pages, then the report.
+
+    ``cache_dir`` keeps refreshed documents from one run to the next.
+    """
     out = out_dir or work_dir(spark, "usage_report_cache_first")
-    paths = run_cache_first(spark, data_dir, out)
+    paths = run_cache_first(spark, data_dir, out, cache_dir)
     status = spark.read.parquet(paths["status"])
     loaded = status.filter(
         (F.col("reservations_source") != "failed") & (F.col("financials_source") != "failed")

@@ -27,7 +27,7 @@ from ridestats.sources.snapshots import (
     scan_snapshots,
     write_snapshots,
 )
-from ridestats.sources.tables import read_table, write_table
+from ridestats.sources.tables import read_table, table_path, write_table
 
 UPSERTS = {
     "users": U.upsert_user_profiles,
@@ -39,7 +39,7 @@ UPSERTS = {
 
 def _upsert(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
     out = out_dir or work_dir(spark, f"upsert_{table}")
-    path = os.path.join(out, table)
+    path = table_path(out, table)
     feed = {"users": "user"}.get(table, table)
     src = landed_from(read_table(spark, data_dir, "api_pages").filter(F.col("feed") == feed))
     write_table(UPSERTS[table](read_table(spark, data_dir, table), src.checks, src.summary), path)
@@ -62,14 +62,21 @@ def upsert_vouchers_from_feeds(spark: SparkSession, data_dir: str, out_dir: str
     return _upsert(spark, data_dir, "vouchers", out_dir)
 
 
-def usage_report_after_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refresh the four typed tables from landed feeds, then report every account."""
+def usage_report_after_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pages_dir: str | None = None
+) -> DataFrame:
+    """Refresh the four typed tables from landed feeds, then report every account.
+
+    ``out_dir`` gets a whole data folder of typed tables. The next night reads
+    it as ``data_dir``, with the folder of newly landed pages as
+    ``pages_dir`` (by default, pages are in ``data_dir``), and writes another.
+    """
     out = out_dir or work_dir(spark, "nightly")
-    src = landed(spark, data_dir)
+    src = landed(spark, pages_dir or data_dir)
     write_table(P.quarantine_failed_feeds(src.pages, src.summary), os.path.join(out, "quarantine"))
     tables = {}
     for name, upsert in UPSERTS.items():
-        path = os.path.join(out, name)
+        path = table_path(out, name)
         write_table(upsert(read_table(spark, data_dir, name), src.checks, src.summary), path)
         tables[name] = spark.read.parquet(path)
     report = R.usage_report_from_invoices(

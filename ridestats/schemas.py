@@ -45,14 +45,14 @@ REPORT_COLUMNS = (
 
 # Item shapes inside landed responses and cached documents. Integers are
 # bigint so that text or fractions fail to decode; money and voucher minutes
-# are double (any JSON number, never text); instants stay text until they
+# are variants, which keep every digit and tell numbers from text; instants stay text until they
 # pass the RFC 3339 check.
 RESERVATION_ITEM = (
     "struct<licencePlate:string,openCallSuccessfulTime:bigint,closeCallSuccessfulTime:bigint>"
 )
-INVOICE_ITEM = "struct<date:string,total:struct<amount:double>>"
-VOUCHER_NODE = "struct<value:double,grantedAt:string>"
-BILL_ITEM = "struct<date:string,amount:double>"
+INVOICE_ITEM = "struct<date:string,total:struct<amount:variant>>"
+VOUCHER_NODE = "struct<value:variant,grantedAt:string>"
+BILL_ITEM = "struct<date:string,amount:variant>"
 
 USER_DOC = "struct<userId:bigint,userReference:string,firstName:string,lastName:string,email:string>"
 RESERVATIONS_DOC = f"array<{RESERVATION_ITEM}>"

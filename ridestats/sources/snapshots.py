@@ -67,6 +67,15 @@ def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     )
 
 
+def open_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All documents of a snapshot folder, both kinds; a folder that is not there yet is made."""
+    nothing = spark.createDataFrame([], "user_id bigint, doc string")
+    for file_name in KINDS:
+        nothing.write.mode("append").partitionBy("user_id").text(kind_path(root, file_name))
+    reservations, financials = (scan_snapshots(spark, root, file_name) for file_name in KINDS)
+    return reservations.unionByName(financials)
+
+
 def read_reservation_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Typed reservations (user_id, plate, start_s, end_s) from a snapshot folder.
 

@@ -56,9 +56,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a table as Parquet, replacing what is there.
 
-    The write is one Spark job: its output is committed as a whole by the
-    file output committer, so a stopped run leaves no partial table behind
-    and a rerun simply replaces it.
+    The write is one Spark job whose output is committed as a whole, and a
+    rerun simply replaces it. The old table goes before the new one is
+    written, so give a table that others read meanwhile a new folder.
     """
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -76,6 +76,26 @@ def test_amount_out_of_range_holds_back_one_account(spark):
     assert [outcomes[u, 0] for u in amounts] == ["items", "undecodable", "undecodable", "undecodable", "items"]
 
 
+def test_amounts_keep_every_digit_and_text_is_no_number(spark):
+    amounts = {1: "1234567890123456.78", 2: "-0.005", 3: '"12"', 4: "null", 5: "true"}
+    rows = [page(u, "invoices", 0, invoices(a)) for u, a in amounts.items()]
+    rows += [page(u, "invoices", 10, NO_INVOICES) for u in amounts]
+    checks = P.check_pages(spark.createDataFrame(rows, S.API_PAGES))
+    found = {r["user_id"]: str(r["amount_minor"]) for r in FD.load_invoice_feeds_minor(checks).collect()}
+    assert found == {1: "1234567890123456.78", 2: "-0.01", 4: "0.00"}
+
+
+def test_repeated_items_with_a_repeated_field(spark):
+    items = '[{"reservationId":7,"ReservationID":8},{"reservationId":8},{"reservationId":"8"},{"reservationId":1.5},{}]'
+    edges = '{"data":{"viewer":{"creditVouchers":{"edges":[%s]}}}}'
+    rows = [page(1, "reservations", 1, items), page(1, "reservations", 2, "[]")]
+    rows += [page(1, "vouchers", 0, edges % '{"node":{"id":"a"}},{"node":{"ID":"a"}},{"node":{"id":5}}')]
+    rows += [page(1, "vouchers", 1, edges % "")]
+    pages = spark.createDataFrame(rows, S.API_PAGES)
+    found = {tuple(r) for r in FD.repeated_feed_items(pages, P.check_pages(pages)).collect()}
+    assert found == {(1, "reservations", 5, 3, 1, 1), (1, "vouchers", 3, 1, 1, 1)}
+
+
 def test_damaged_first_page_does_not_complete_a_feed(spark):
     rows = [page(1, "reservations", 1, "[]}"), page(2, "reservations", 1, f"[{ITEM}]"), page(2, "reservations", 2, "[]")]
     status = P.feed_status(P.check_pages(spark.createDataFrame(rows, S.API_PAGES)))
