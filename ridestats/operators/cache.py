@@ -163,6 +163,29 @@ def account_load_status(decoded: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def upsert_cache_files(cache_files: DataFrame, fresh: DataFrame, status: DataFrame) -> DataFrame:
+    """The document cache with the ``fresh`` documents of accounts loaded from feeds.
+
+    A fresh document replaces the account's broken one of that name, or is
+    added. Every other document stays to the character. ``written`` tells
+    them apart.
+    """
+    replaced = status.select(
+        "user_id",
+        F.explode(
+            F.array(
+                F.when(F.col("reservations_source") == "feed", F.lit(RESERVATIONS_FILE)),
+                F.when(F.col("financials_source") == "feed", F.lit(FINANCIALS_FILE)),
+            )
+        ).alias("file_name"),
+    ).filter(F.col("file_name").isNotNull())
+    kept = cache_files.join(replaced, ["user_id", "file_name"], "left_anti")
+    columns = ("user_id", "file_name", "doc", "modified_at")
+    return kept.select(*columns, F.lit(False).alias("written")).unionByName(
+        fresh.withColumn("modified_at", F.current_timestamp()).select(*columns, F.lit(True).alias("written"))
+    )
+
+
 def _by_source(status: DataFrame, column: str, source: str) -> DataFrame:
     return status.filter(F.col(column) == source).select("user_id")
 

@@ -21,7 +21,7 @@ Plan notes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridestats import schemas as S
@@ -51,7 +51,7 @@ def cursor_at(feed: Column, index: Column) -> Column:
     """The cursor at a position of the feed's sequence."""
     start = F.when(feed == "reservations", 1).otherwise(0)
     step = F.when(feed == "invoices", 10).when(feed == "user", 0).otherwise(1)
-    return (start + step * index).cast("int")
+    return start.cast("bigint") + step * index
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def feed_summary(checks: DataFrame) -> DataFrame:
         F.min(F.when(F.col("idx").isNotNull() & ~F.col("good"), F.col("idx"))).alias("first_bad"),
     )
     present = checks.filter(F.col("idx").isNotNull()).select("user_id", "feed", "idx")
-    candidates = present.select("user_id", "feed", (F.col("idx") + 1).alias("idx")).unionByName(
+    candidates = present.select("user_id", "feed", (F.col("idx").cast("bigint") + 1).alias("idx")).unionByName(
         per_feed.select("user_id", "feed", F.lit(0).alias("idx"))
     )
     missing = (
@@ -238,7 +238,7 @@ def feed_summary(checks: DataFrame) -> DataFrame:
         "user_id",
         "feed",
         complete.alias("complete"),
-        cursor_at(F.col("feed"), next_idx).alias("next_cursor"),
+        cursor_at(F.col("feed"), next_idx).cast("int").alias("next_cursor"),
         "first_empty",
     )
 
@@ -260,10 +260,9 @@ def _with_first_empty(checks: DataFrame) -> DataFrame:
     return checks.join(firsts, ["user_id", "feed"])
 
 
-def classify_pages(checks: DataFrame) -> DataFrame:
-    """What the loader makes of every landed page, first matching rule wins."""
-    c = _with_first_empty(checks)
-    outcome = (
+def _outcome() -> Column:
+    """What the loader makes of a page that knows its feed's first empty page."""
+    return (
         F.when(
             F.col("idx").isNull()
             | (F.col("first_empty").isNotNull() & (F.col("idx") > F.col("first_empty"))),
@@ -276,7 +275,12 @@ def classify_pages(checks: DataFrame) -> DataFrame:
         .when(F.col("n_items") == 0, "empty")
         .otherwise("items")
     )
-    return c.select(
+
+
+def classify_pages(checks: DataFrame) -> DataFrame:
+    """What the loader makes of every landed page, first matching rule wins."""
+    outcome = _outcome()
+    return _with_first_empty(checks).select(
         "user_id",
         "feed",
         "page_cursor",
@@ -286,6 +290,64 @@ def classify_pages(checks: DataFrame) -> DataFrame:
     )
 
 
+def feed_refetch_plan(checks: DataFrame) -> DataFrame:
+    """The pages of each incomplete feed to request again, as runs of cursors.
+
+    A run holds neighbouring pages with the same reason: 'missing', or the
+    outcome that makes a landed page bad. Where no empty page has landed, the
+    last run has no end (``last_cursor`` null): request pages until an empty
+    one comes. Complete feeds have no runs.
+
+    Each page tells its neighbours its state, in one aggregation keyed by
+    page. That shows where runs begin and end, so gaps are never filled with
+    rows, and only the edges of runs are brought in order for each feed.
+    """
+    feed, idx = F.col("feed"), F.col("idx").cast("bigint")
+    outcome = _outcome()
+    pages = (
+        _with_first_empty(checks)
+        .filter(outcome != "ignored")
+        .select("user_id", "feed", idx.alias("idx"), F.when(F.col("good"), "good").otherwise(outcome).alias("state"), "empty")
+    )
+    state, nothing = F.col("state"), F.lit(None).cast("string")
+
+    def told(rows: DataFrame, to: Column, own=nothing, before=nothing, after=nothing) -> DataFrame:
+        return rows.select(
+            "user_id", "feed", to.alias("idx"), own.alias("own"), before.alias("before"), after.alias("after")
+        )
+
+    positions = (
+        told(pages, F.col("idx"), own=state)
+        .unionByName(told(pages.filter(~F.col("empty") & (feed != "user")), F.col("idx") + 1, before=state))
+        .unionByName(told(pages.filter(F.col("idx") > 0), F.col("idx") - 1, after=state))
+        .unionByName(told(checks.select("user_id", "feed").distinct(), F.lit(0).cast("bigint")))
+        .groupBy("user_id", "feed", "idx")
+        .agg(*[F.max(c).alias(c) for c in ("own", "before", "after")])
+    )
+    reason, before, after = (F.coalesce(F.col(c), F.lit("missing")) for c in ("own", "before", "after"))
+    edges = positions.select(
+        "user_id",
+        "feed",
+        "idx",
+        reason.alias("reason"),
+        ((F.col("idx") == 0) | (before != reason)).alias("first"),
+        (after != reason).alias("last"),
+    ).filter((F.col("reason") != "good") & (F.col("first") | F.col("last")))
+    in_order = Window.partitionBy("user_id", "feed").orderBy("idx")
+    end = F.when(F.col("last") | (feed == "user"), F.col("idx")).otherwise(F.lead("idx").over(in_order))
+    return (
+        edges.withColumn("end", end)
+        .filter("first")
+        .select(
+            "user_id",
+            "feed",
+            cursor_at(feed, F.col("idx")).alias("first_cursor"),
+            cursor_at(feed, F.col("end")).alias("last_cursor"),
+            "reason",
+        )
+    )
+
+
 def _latest_rows(pages: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """All distinct rows at the latest instant of the ``kept`` pages (default: all), with attempts.
 

@@ -163,13 +163,30 @@ def _combine(parts: list[DataFrame], by: Sequence[str], extra: Sequence[str] = (
     return union.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c) for c in value_cols])
 
 
-def _filled(name: str):
+def _filled(name: str, column: str | None = None):
     kind = _TYPES[name]
     if kind.startswith("array"):
         zero = F.array().cast(kind)
     else:
         zero = F.lit(0).cast(kind)
-    return F.coalesce(F.col(name).cast(kind), zero).alias(name)
+    return F.coalesce(F.col(column or name).cast(kind), zero).alias(name)
+
+
+def usage_report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Which metrics differ between two usage reports, for each account of ``after``.
+
+    An account that ``before`` lacks is 'new', and its metrics other than 0
+    and [] count as changed.
+    """
+    metrics = [name for name, _ in REPORT_COLUMNS]
+    old = before.select(
+        F.col("user_id").alias("old_user_id"), F.lit(True).alias("known"), *[F.col(m).alias(f"old_{m}") for m in metrics]
+    )
+    changed = F.array_compact(F.array(*[F.when(F.col(m) != _filled(m, f"old_{m}"), F.lit(m)) for m in metrics]))
+    status = F.when(F.col("known").isNull(), "new").when(F.size(changed) > 0, "changed").otherwise("same")
+    return after.join(old, F.col("user_id").eqNullSafe(F.col("old_user_id")), "left").select(
+        "user_id", status.alias("status"), changed.alias("changed_metrics")
+    )
 
 
 def account_year_tariff_minutes(
@@ -196,6 +213,32 @@ def spend_per_year(invoices: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def cost_per_minute(reservations: DataFrame, invoices: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Money spent per minute driven, for each account and year.
+
+    Only finished trips of at least a minute count: open trips and reversed
+    times would distort the cost. A year without such trips has the cost null.
+    """
+    by = ("user_id", "year")
+    trips = T.with_minutes(reservations).filter(
+        (F.col("start_s") != 0) & (F.col("end_s") != 0) & (F.col("minutes") > 0)
+    )
+    driven = (
+        trips.withColumn("year", V.year_of_epoch_seconds(F.col("start_s"), tz))
+        .groupBy(*by)
+        .agg(F.sum("minutes").alias("minutes"))
+    )
+    both = _combine([driven, spend_per_year(invoices, tz).drop("invoices")], by)
+    minutes = F.coalesce(F.col("minutes"), F.lit(0)).cast("bigint")
+    spent = _filled("total_spent")
+    return both.select(
+        *by,
+        minutes.alias("minutes"),
+        spent,
+        F.try_divide(spent.cast("double"), minutes.cast("double")).alias("cost_per_minute"),
+    )
+
+
 def voucher_minutes_per_year(
     vouchers: DataFrame, tz: str = "UTC", threshold: int = V.VOUCHER_THRESHOLD_MINUTES
 ) -> DataFrame:

@@ -11,6 +11,7 @@ Parquet tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ridestats.operators import snapshots as SN
 from ridestats.plans.inputs import decoded_cache, landed
 from ridestats.session import materialize, work_dir
 from ridestats.sources.snapshots import open_snapshots, scan_snapshots, write_snapshots
-from ridestats.sources.tables import read_table, write_table
+from ridestats.sources.tables import read_table, table_path, write_table
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +98,54 @@ def _cached_documents(spark: SparkSession, data_dir: str, cache_dir: str) -> Dat
     return kept.unionByName(older)
 
 
+def _failed(status: DataFrame) -> DataFrame:
+    return status.filter((F.col("reservations_source") == "failed") | (F.col("financials_source") == "failed"))
+
+
+def upsert_cache_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the whole document cache as a cache-first run leaves it, and return it.
+
+    ``out_dir``, a new folder, gets the ``cache_files`` table that the next
+    cache-first run reads, and ``failed``, the accounts that cannot be loaded.
+    """
+    out = out_dir or work_dir(spark, "upsert_cache_files")
+    src = landed(spark, data_dir)
+    cache_files = read_table(spark, data_dir, "cache_files")
+    status = materialize(C.account_load_status(C.decode_cache_files(cache_files), src.summary))
+    write_table(_failed(status), os.path.join(out, "failed"))
+    fresh = SN.refresh_reservation_cache(status, src.checks, src.summary).unionByName(
+        SN.refresh_financial_cache(status, src.checks, src.summary)
+    )
+    path = table_path(out, "cache_files")
+    write_table(C.upsert_cache_files(cache_files, fresh, status), path)
+    return spark.read.parquet(path).select("user_id", "file_name", "doc", "written")
+
+
+#: Each table of a cache-first run: how it loads, the documents it comes from and how they are built anew.
+CACHE_FIRST = {
+    "reservations": (C.load_reservations_cache_first, C.RESERVATIONS_FILE),
+    "bills": (C.load_bills_cache_first, C.FINANCIALS_FILE),
+    "vouchers": (C.load_vouchers_cache_first, C.FINANCIALS_FILE),
+}
+FRESH_DOCUMENTS = {
+    C.RESERVATIONS_FILE: SN.refresh_reservation_cache,
+    C.FINANCIALS_FILE: SN.refresh_financial_cache,
+}
+
+
 def run_cache_first(
-    spark: SparkSession, data_dir: str, out_dir: str, cache_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    cache_dir: str | None = None,
+    tables: Sequence[str] = tuple(CACHE_FIRST),
 ) -> dict[str, str]:
-    """The whole cache-first load: status, refreshed documents and typed tables.
+    """The cache-first load of ``tables``: status, typed tables and refreshed documents.
 
     Writes under ``out_dir``: ``status`` (account_load_status), ``failed``
-    (accounts that cannot be loaded and why), refreshed snapshot folders for
-    accounts loaded from pages, and the typed ``reservations``, ``bills`` and
-    ``vouchers`` tables. Returns the table paths.
+    (accounts that cannot be loaded and why), the typed tables, and then
+    snapshot folders with the tables' documents for accounts loaded from
+    pages. Returns the table paths.
 
     With ``cache_dir``, refreshed documents go to that folder instead, and
     the next run that names it loads those accounts from the cache.
@@ -115,25 +155,21 @@ def run_cache_first(
         decoded = materialize(C.decode_cache_files(_cached_documents(spark, data_dir, cache_dir)))
     else:
         decoded = decoded_cache(spark, data_dir)
-    paths = {k: os.path.join(out_dir, k) for k in ("status", "failed", "reservations", "bills", "vouchers")}
+    paths = {k: os.path.join(out_dir, k) for k in ("status", "failed", *tables)}
     write_table(C.account_load_status(decoded, src.summary), paths["status"])
     status = spark.read.parquet(paths["status"])
-    failed = status.filter(
-        (F.col("reservations_source") == "failed") | (F.col("financials_source") == "failed")
-    )
-    write_table(failed, paths["failed"])
+    write_table(_failed(status), paths["failed"])
+    for name in tables:
+        write_table(CACHE_FIRST[name][0](decoded, src.checks, src.summary, status), paths[name])
     snapshots = cache_dir or os.path.join(out_dir, "snapshots")
-    write_snapshots(SN.refresh_reservation_cache(status, src.checks, src.summary), snapshots, "reservations.json")
-    write_snapshots(SN.refresh_financial_cache(status, src.checks, src.summary), snapshots, "financials.json")
-    write_table(C.load_reservations_cache_first(decoded, src.checks, src.summary, status), paths["reservations"])
-    write_table(C.load_bills_cache_first(decoded, src.checks, src.summary, status), paths["bills"])
-    write_table(C.load_vouchers_cache_first(decoded, src.checks, src.summary, status), paths["vouchers"])
+    for file_name in sorted({CACHE_FIRST[name][1] for name in tables}):
+        write_snapshots(FRESH_DOCUMENTS[file_name](status, src.checks, src.summary), snapshots, file_name)
     return paths
 
 
 def _cache_first_table(spark, data_dir, name, out_dir):
     out = out_dir or work_dir(spark, f"cache_first_{name}")
-    return spark.read.parquet(run_cache_first(spark, data_dir, out)[name])
+    return spark.read.parquet(run_cache_first(spark, data_dir, out, tables=(name,))[name])
 
 
 def load_reservations_cache_first(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def feed_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.feed_resume_points(landed(spark, data_dir, items=False).checks)
 
 
+def feed_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fetcher requests again to repair each incomplete feed."""
+    return P.feed_refetch_plan(landed(spark, data_dir, items=False).checks)
+
+
 def cut_at_first_empty_page(spark: SparkSession, data_dir: str) -> DataFrame:
     src = landed(spark, data_dir, items=False)
     return P.cut_at_first_empty_page(src.pages, src.checks)
@@ -46,7 +51,7 @@ def latest_page_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = landed(spark, data_dir)
+    src = landed(spark, data_dir, items=False)
     return P.feed_landing_summary(src.checks, src.summary)
 
 

@@ -10,6 +10,7 @@ incomplete feeds, and writes the report.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ridestats.operators import reports as R
 from ridestats.operators import transforms as T
 from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
+from ridestats.plans import typed
 from ridestats.plans.inputs import landed, landed_from
 from ridestats.session import work_dir
 from ridestats.sources.snapshots import (
@@ -27,7 +29,7 @@ from ridestats.sources.snapshots import (
     scan_snapshots,
     write_snapshots,
 )
-from ridestats.sources.tables import read_table, table_path, write_table
+from ridestats.sources.tables import publish_version, published_version, read_table, table_path, write_table
 
 UPSERTS = {
     "users": U.upsert_user_profiles,
@@ -87,6 +89,29 @@ def usage_report_after_refresh(
     return spark.read.parquet(report_path)
 
 
+def refresh_published_tables(spark: SparkSession, root: str, pages_dir: str) -> DataFrame:
+    """One night over the tables published under ``root``; returns its report.
+
+    The refreshed tables go to a new folder, which is published when all of
+    them are written. A night that stops earlier leaves the old tables in use,
+    and can simply run again.
+    """
+    out = os.path.join(root, f"tables-{uuid.uuid4().hex}")
+    report = usage_report_after_refresh(spark, published_version(spark, root), out, pages_dir)
+    publish_version(spark, root, out)
+    return report
+
+
+def usage_report_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which metrics the nightly refresh would change for each account.
+
+    The refreshed tables go to a folder of their own, so a reviewer sees the
+    changes before the refresh is published.
+    """
+    after = usage_report_after_refresh(spark, data_dir, out_dir)
+    return R.usage_report_changes(typed.usage_report(spark, data_dir), after)
+
+
 def usage_report_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten metrics straight from landed responses, for fully loaded accounts.
 

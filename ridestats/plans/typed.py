@@ -351,6 +351,21 @@ SELECT user_id, CAST(coalesce(year(timezone('UTC', billed_at)), 1) AS INTEGER) A
 FROM invoices GROUP BY ALL"""
 
 
+def cost_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.cost_per_minute(_t(spark, data_dir, "reservations"), _t(spark, data_dir, "invoices"))
+
+
+COST_PER_MINUTE_SQL = f"""WITH {_R},
+driven AS (
+  SELECT user_id, {_YEAR_UTC} AS year, sum(minutes) AS minutes
+  FROM r WHERE start_s <> 0 AND end_s <> 0 AND minutes > 0 GROUP BY ALL),
+spent AS ({SPEND_PER_YEAR_SQL})
+SELECT user_id, year, CAST(coalesce(minutes, 0) AS BIGINT) AS minutes,
+       CAST(coalesce(total_spent, 0) AS DECIMAL(38,2)) AS total_spent,
+       CAST(coalesce(total_spent, 0) AS DOUBLE) / minutes AS cost_per_minute
+FROM driven FULL JOIN spent USING (user_id, year)"""
+
+
 def voucher_minutes_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.voucher_minutes_per_year(_t(spark, data_dir, "vouchers"))
 

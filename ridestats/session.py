@@ -38,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, a folder under the warehouse is named and
-    registered as the checkpoint folder.
+    when neither is set, a local session gets a folder under its warehouse,
+    and a cluster an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = os.path.join(warehouse.removeprefix("file:"), "_ridestats_checkpoints")
         spark.sparkContext.setCheckpointDir(root)
