@@ -53,10 +53,16 @@ RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{
 
 
 def canonical_keys(text: Column, keys: Iterable[str]) -> Column:
-    """Rewrite the given object keys to their canonical letter case."""
+    """Rewrite the given object keys to their canonical letter case.
+
+    One search tells whether a text has such a key in another case; only then
+    is it rewritten, key by key.
+    """
+    names, rewritten = "|".join(keys), text
     for key in keys:
-        text = F.regexp_replace(text, f'(?i)"{key}"(\\s*):', f'"{key}"$1:')
-    return text
+        rewritten = F.regexp_replace(rewritten, f'(?i)"{key}"(\\s*):', f'"{key}"$1:')
+    other_case = text.rlike(f'"(?!(?:{names})")(?i:{names})"\\s*:')
+    return F.when(other_case, rewritten).otherwise(text)
 
 
 def decode(text: Column, doc_schema: str, keys: Iterable[str]) -> Column:
@@ -66,23 +72,26 @@ def decode(text: Column, doc_schema: str, keys: Iterable[str]) -> Column:
     the struct is not null and ``_bad`` is null; ``d`` is null for the JSON
     ``null`` document.
     """
-    text = canonical_keys(text, keys)
-    wrapped = F.concat(
-        F.lit('{"~member":'),
-        F.when(text.rlike(_LEAVES_LIST), text).otherwise("null"),
-        F.lit(f',"{_LIST}":['),
-        text,
-        F.lit(f'],"{_END}":1}}'),
-    )
-    parsed = F.from_json(wrapped, f"`{_LIST}` array<{doc_schema}>, `{_END}` int, {_BAD} string", JSON_OPTIONS)
-    named = text.contains(f'"{_LIST}"') | text.contains(f'"{_END}"')
-
-    def whole(p: Column) -> Column:
-        ok = p[_BAD].isNull() & (F.size(p[_LIST]) == 1) & (p[_END] == 1) & ~named
-        return F.struct(F.get(p[_LIST], F.lit(0)).alias("d"), F.when(~F.coalesce(ok, F.lit(False)), True).alias(_BAD))
-
-    # The lambda keeps the parse from being repeated for each use.
-    return F.when(text.isNotNull(), F.transform(F.array(parsed), whole)[0])
+    schema = f"`{_LIST}` array<{doc_schema}>, `{_END}` int, {_BAD} string"
+
+    # Each lambda keeps its argument from being worked out again for every use.
+    def parse(text: Column) -> Column:
+        wrapped = F.concat(
+            F.lit('{"~member":'),
+            F.when(text.rlike(_LEAVES_LIST), text).otherwise("null"),
+            F.lit(f',"{_LIST}":['),
+            text,
+            F.lit(f'],"{_END}":1}}'),
+        )
+        named = text.contains(f'"{_LIST}"') | text.contains(f'"{_END}"')
+
+        def whole(p: Column) -> Column:
+            ok = p[_BAD].isNull() & (F.size(p[_LIST]) == 1) & (p[_END] == 1) & ~named
+            return F.struct(F.get(p[_LIST], F.lit(0)).alias("d"), F.when(~F.coalesce(ok, F.lit(False)), True).alias(_BAD))
+
+        return F.transform(F.array(F.from_json(wrapped, schema, JSON_OPTIONS)), whole)[0]
+
+    return F.when(text.isNotNull(), F.transform(F.array(canonical_keys(text, keys)), parse)[0])
 
 
 def decoded_ok(parsed: Column) -> Column:

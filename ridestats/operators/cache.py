@@ -131,13 +131,11 @@ def account_load_status(decoded: DataFrame, summary: DataFrame) -> DataFrame:
     else 'feed' when the needed landed feeds are all complete, else 'failed'.
     Inputs are the decoded cache files and the feed summary of the pages.
     """
-    cached = (
-        decoded.filter(F.col("outcome").isin(*DECODED))
-        .groupBy("user_id")
-        .agg(
-            F.max(F.col("file_name") == RESERVATIONS_FILE).alias("res_cached"),
-            F.max(F.col("file_name") == FINANCIALS_FILE).alias("fin_cached"),
-        )
+    # A filter on the outcome would be pushed into the decoding and parse each document again.
+    hit = F.col("outcome").isin(*DECODED)
+    cached = decoded.groupBy("user_id").agg(
+        F.max(hit & (F.col("file_name") == RESERVATIONS_FILE)).alias("res_cached"),
+        F.max(hit & (F.col("file_name") == FINANCIALS_FILE)).alias("fin_cached"),
     )
     feeds = summary.groupBy("user_id").agg(
         *[F.max(F.when(F.col("feed") == f, F.col("complete"))).alias(f"{f}_ok") for f in P.FEEDS]
