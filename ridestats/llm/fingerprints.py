@@ -1,11 +1,14 @@
 """Document fingerprints from statistically improbable features.
 
-A window of bytes at the start of each word is a candidate feature. Windows
-are ranked by how rare their entropy is in the corpus; the rarest of each
-stretch of neighbours is selected, so an edit changes only the features next
-to it. Selected windows go into a chain of Bloom filters of fixed size, which
-is the fingerprint. Two fingerprints are compared by the bits that their
-filters share, beyond those that chance would give.
+A window of bytes at the start of each word is a candidate feature. In bytes
+without spaces that are longer than a window, as in Chinese or minified code,
+the bytes themselves choose where more windows begin. So all of a text but its
+white space lies in windows. These are ranked by how rare their entropy is in
+the corpus; the rarest of each stretch of neighbours is selected, so an edit
+changes only the features next to it. Selected windows go into a chain of
+Bloom filters of fixed size, which is the fingerprint. Two fingerprints are
+compared by the bits that their filters share, beyond those that chance would
+give.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from ridestats.llm.common import fold_sums
 #: Bytes of a window, and neighbouring windows that elect the rarest among them.
 WINDOW, NEIGHBOURS = 16, 6
 
+#: Leading hash bits that are zero where a window begins within unspaced bytes: about one place in eight.
+PLACE_BITS = 3
+
 #: A window is selected if so many of the stretches that hold it elect it.
 LEAST_VOTES = 3
 
@@ -40,11 +46,24 @@ _LOG = np.log2(np.maximum(np.arange(WINDOW + 1), 1)).astype(np.float32)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def _between(starts: np.ndarray, owner: np.ndarray, step: int) -> np.ndarray:
+    """Every ``step``-th place after each start that is over a window away from the next one of its document."""
+    far = np.flatnonzero((np.diff(starts) > WINDOW) & (owner[1:] == owner[:-1]))
+    places = (starts[far + 1] - starts[far] - 1) // step
+    number = np.arange(int(places.sum())) - np.repeat(np.cumsum(places) - places, places)
+    return np.repeat(starts[far], places) + step * (number + 1)
+
+
+def _chosen(words: np.ndarray) -> np.ndarray:
+    return (words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PLACE_BITS) == 0
+
+
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, hash and entropy class of each window of some texts.
 
-    Windows begin with a word and lie within the text; a text too short for
-    that has one window, padded with zeros. An empty text has none.
+    Windows begin with a word or within a long one, and lie within the text,
+    the last one at its end; a text too short for that has one window, padded
+    with zeros. An empty text has none.
     """
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(t + bytes(WINDOW) for t in texts) + bytes(8), np.uint8)
@@ -54,10 +73,23 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.searchsorted(begins, starts, side="right") - 1
     inside = (starts + WINDOW <= begins[owner] + sizes[owner]) & (starts > begins[owner])
     full = np.flatnonzero(sizes)
-    starts, owner = np.concatenate([begins[full], starts[inside]]), np.concatenate([full, owner[inside]])
-    order = np.argsort(starts, kind="stable")
-    starts, owner = starts[order], owner[order]
+    last = (begins + sizes - WINDOW)[sizes > WINDOW]
+
+    def placed(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.sort(starts, kind="stable")
+        starts = starts[np.diff(starts, prepend=-1) > 0]
+        return starts, full[np.searchsorted(begins[full], starts, side="right") - 1]
+
+    starts, owner = placed(np.concatenate([begins[full], starts[inside], last]))
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    # Places chosen by their bytes are found again after an edit elsewhere. Where there are none
+    # for a while, as in a run of one repeated byte, windows adjoin.
+    places = _between(starts, owner, 1)
+    places = places[~space[places]]
+    places = places[_chosen(words[places])]
+    starts, owner = placed(np.concatenate([starts, places[~_chosen(words[places - 1])]]))
+    places = _between(starts, owner, WINDOW)
+    starts, owner = placed(np.concatenate([starts, places[~space[places]]]))
     low, high = words[starts], words[starts + 8]
     hashed = (low * np.uint64(0x9E3779B97F4A7C15)) ^ ((high ^ (low >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F))
     hashed = (hashed ^ (hashed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
