@@ -5,7 +5,8 @@ without spaces that are longer than a window, as in Chinese or minified code,
 the bytes themselves choose where more windows begin. So all of a text but its
 white space lies in windows. These are ranked by how rare their entropy is in
 the corpus; the rarest of each stretch of neighbours is selected, so an edit
-changes only the features next to it. Selected windows go into a chain of
+changes only the features next to it. A text's very rarest windows are always
+selected, so a short one has features too. Selected windows go into a chain of
 Bloom filters of fixed size, which is the fingerprint. Two fingerprints are
 compared by the bits that their filters share, beyond those that chance would
 give.
@@ -33,6 +34,9 @@ PLACE_BITS = 3
 #: A window is selected if so many of the stretches that hold it elect it.
 LEAST_VOTES = 3
 
+#: So many of the rarest windows of a text are selected without votes, or all if it has fewer.
+LEAST_FEATURES = 2 * NEIGHBOURS - 1
+
 #: Bits of a Bloom filter, bits set for each feature, and features after which the next filter begins.
 FILTER_BITS, HASHES, FILTER_FEATURES = 1024, 5, 64
 
@@ -143,13 +147,24 @@ def fingerprint(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     return [filters for chunk in _chunks(texts) for filters in _fingerprint(chunk, ranks)]
 
 
+def _rarest(owner: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Places of the first LEAST_FEATURES different windows of each document by ``order``."""
+    places = np.lexsort((order, owner))
+    owner, order = owner[places], order[places]
+    begins = np.diff(owner, prepend=-1) > 0
+    new = begins | (np.diff(order, prepend=order[:1]) != 0)
+    number = np.cumsum(new)
+    number -= np.maximum.accumulate(np.where(begins, number, 0))
+    return places[new & (number < LEAST_FEATURES)]
+
+
 def _fingerprint(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     owner, hashed, entropy = _windows(texts)
     n = len(owner)
     votes = np.zeros(n, np.uint8)
+    # Equally rare windows are told apart by their hash, so that the choice depends on content alone.
+    order = ranks[entropy] << np.uint64(56) | hashed >> np.uint64(8)
     if n >= NEIGHBOURS:
-        # Equally rare windows are told apart by their hash, so that the choice depends on content alone.
-        order = ranks[entropy] << np.uint64(56) | hashed >> np.uint64(8)
         stretches = n - NEIGHBOURS + 1
         least = order[:stretches].copy()
         for i in range(1, NEIGHBOURS):
@@ -157,8 +172,8 @@ def _fingerprint(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
         whole = owner[:stretches] == owner[NEIGHBOURS - 1 :]
         for i in range(NEIGHBOURS):
             votes[i : i + stretches] += (order[i : i + stretches] == least) & whole
-    few = np.bincount(owner, minlength=len(texts)) < 2 * NEIGHBOURS
-    selected = (votes >= LEAST_VOTES) | few[owner]
+    selected = votes >= LEAST_VOTES
+    selected[_rarest(owner, order)] = True
     owner, hashed = owner[selected], hashed[selected]
     features = np.bincount(owner, minlength=len(texts))
     filters = -(-features // FILTER_FEATURES)
