@@ -112,6 +112,34 @@ def usage_report_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return R.usage_report_changes(typed.usage_report(spark, data_dir), after)
 
 
+def usage_report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh night after night, and give each account's report of each night that changed it.
+
+    A night is a UTC date on which pages landed. It takes all pages so far of
+    the accounts that got new ones; the others would only load the same rows
+    again. ``out_dir`` gets a data folder for each night, named by its date,
+    which the next night reads; a night's quarantine has its own accounts only.
+    """
+    out = out_dir or work_dir(spark, "usage_report_history")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
+    pages = read_table(spark, data_dir, "api_pages").withColumn("night", day)
+    first = os.path.join(out, "usage_report")
+    write_table(typed.usage_report(spark, data_dir), first)
+    tables, before = data_dir, spark.read.parquet(first)
+    history = before.limit(0).select(F.lit(None).cast("date").alias("night"), "*")
+    for night in sorted(row["night"] for row in pages.select("night").distinct().collect()):
+        folder = os.path.join(out, str(night))
+        accounts = pages.filter(F.col("night") == night).select("user_id").distinct()
+        so_far = pages.filter(F.col("night") <= night).join(accounts, "user_id", "left_semi").drop("night")
+        write_table(so_far, table_path(folder, "api_pages"))
+        after = usage_report_after_refresh(spark, tables, folder, pages_dir=folder)
+        changes = os.path.join(folder, "changes")
+        write_table(after.subtract(before).select(F.lit(night).alias("night"), "*"), changes)
+        history = history.unionByName(spark.read.parquet(changes))
+        tables, before = folder, after
+    return history
+
+
 def usage_report_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten metrics straight from landed responses, for fully loaded accounts.
 

@@ -114,6 +114,30 @@ def test_refreshed_tables_match_model(spark, data_root, name, scratch_dir):
     _same(spark.read.parquet(os.path.join(scratch_dir, "quarantine")), [r for r in rows if r[:2] in incomplete])
 
 
+def test_history_builds_night_on_night(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    history = nightly.usage_report_history(spark, folder, scratch_dir).orderBy("night").collect()
+    landed, at = _landed(spark, folder)[0], read_table(spark, folder, "api_pages").columns.index("fetched_at")
+    nights = sorted({n for n in os.listdir(scratch_dir) if n != "usage_report"})
+    tables = {t: _table(spark, folder, t) for t in ("users", "reservations", "invoices", "vouchers")}
+    for night in nights:
+        end = dt.datetime.fromisoformat(night + "T00:00:00+00:00") + dt.timedelta(days=1)
+        rows = [r for r in landed if r[at] < end.timestamp() * 1_000_000]
+        status = brute.feeds_model(brute.pages_model(rows))
+        for table, kept in tables.items():
+            feed = "user" if table == "users" else table
+            fresh = {u for (u, f), (complete, *_) in status.items() if f == feed and complete}
+            tables[table] = [r for r in kept if r[0] not in fresh] + brute.loaded_items(rows, feed)
+            _same(read_table(spark, os.path.join(scratch_dir, night), table), tables[table])
+    known = {r["user_id"]: tuple(r) for r in typed.usage_report(spark, folder).collect()}
+    for night in nights:
+        changed = {r["user_id"]: tuple(r)[1:] for r in history if str(r["night"]) == night}
+        assert all(known.get(u) != r for u, r in changed.items())
+        known |= changed
+        assert known == {r["user_id"]: tuple(r) for r in typed.usage_report(spark, os.path.join(scratch_dir, night)).collect()}
+    assert history and len({(r["night"], r["user_id"]) for r in history}) == len(history)
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_profile_changes_match_model(spark, data_root, name):
     folder = os.path.join(data_root, name)
