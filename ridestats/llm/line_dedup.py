@@ -3,8 +3,9 @@
 Each batch of documents adds a run: one row for each long line, by its hash,
 with the number of documents that hold it and the largest id among them. When
 a level has FAN_IN runs, they are merged into one run of the next level, so a
-line is rewritten only as often as there are levels. A batch is cleaned by
-joining its lines with the merged runs and leaving out those found there.
+line is rewritten only as often as there are levels. Which lines go, and which
+document keeps one, is known only when all batches are counted. So documents
+are cleaned after that, by joining them with the repeated lines of all runs.
 
 Only hashes and ids are stored and shuffled for the runs, and counts are added
 up before the shuffle, so a line that a third of all documents hold is one row
