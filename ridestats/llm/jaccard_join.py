@@ -282,10 +282,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows with a null id stay.
+    If that id is on several rows, the one with the first text stays. Rows
+    with a null id all stay.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    dropped = materialize(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct())
-    perhaps = id_filter(dropped)(F.col("doc_id").cast("bigint"))
+    groups = near_duplicates(docs.select("doc_id", "text")).filter("doc_id is not null")
+    ids = groups.groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("dropped"), F.count("*").alias("copies")
+    )
+    ids = materialize(ids.filter("dropped or copies > 1"))
+    dropped = ids.filter("dropped").select("id")
+    perhaps = id_filter(ids)(F.col("doc_id").cast("bigint"))
     rest = docs.filter(perhaps).join(dropped, F.col("doc_id") == dropped["id"], "left_anti")
-    return docs.filter(~perhaps).union(rest)
+    first = rest.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("first"))
+    return docs.filter(~perhaps).union(first.select("first.*"))

@@ -72,6 +72,14 @@ def test_odd_documents_have_groups(odd_documents):
     assert near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_ids(spark):
+    texts = {n: prose(n, 60) for n in range(1, 5)}
+    rows = [(1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[1]), (3, texts[3]), (4, "b"), (4, "a"), (5, None), (5, None)]
+    docs = spark.createDataFrame([*rows, (None, "a"), (None, "a")], DOCS)
+    kept = sorted(((r["doc_id"] or 0, r["text"]) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == [(0, "a"), (0, "a"), (1, texts[1]), (3, texts[3]), (4, "a"), (5, None)]
+
+
 def lines_by_hand(texts: dict[int, str]) -> dict[int, str]:
     def key(line):
         line = line.strip(" \t\n\v\f\r")
