@@ -9,6 +9,7 @@ Isotonic regression then turns the ridge scores into probabilities.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -60,10 +61,9 @@ def _shape(text: str) -> list[float]:
     """Statistics of a text's words and lines."""
     words, lines = text.split(), text.split("\n")
     n = max(1, len(words))
-    seen = set(words)
+    seen = Counter(words)
     upper = sum(map(str.isupper, seen))
     plain = sum(map(str.isalpha, seen))
-    counts = pd.Series(words, dtype=object).value_counts(sort=False).to_numpy() if words and len(seen) < 0.5 * n else None
     return [
         np.log1p(len(text)),
         np.log1p(len(words)),
@@ -74,7 +74,7 @@ def _shape(text: str) -> list[float]:
         plain / max(1, len(seen)),
         len(set(lines)) / len(lines),
         np.log1p(len(text) / len(lines)),
-        float(counts.max() / n) if counts is not None else 0.0,
+        max(seen.values(), default=0) / n,
     ]
 
 
