@@ -14,10 +14,25 @@ from ridestats.llm.shingles import mix
 #: Bits of an id filter, whatever the number of ids.
 FILTER_BITS = 1 << 23
 
+#: Bytes of a batch of rows that Spark sends to Python.
+BATCH_BYTES = 8 << 20
+
 #: Tasks that partial sums are added up in.
 FOLDS = 4
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of at most BATCH_BYTES.
+
+    Whole texts and packed vectors are large, and a batch exists several times
+    at once: in Spark, in Arrow and as Python objects. A lower setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = spark.conf.get(setting)
+    if not now.rstrip("b").isdigit() or not 0 < int(now.rstrip("b")) <= BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(os.path.join(data_dir, "documents.parquet"))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ridestats.llm.bpe import Tokenizer, load_ranks
 from ridestats.llm.common import id_remainder, read_documents, read_labels
 from ridestats.llm.fingerprints import compare_with_edits
+from ridestats.llm.hard_negatives import hard_negatives
 from ridestats.llm.jaccard_join import near_duplicates
+from ridestats.llm.language import language_of, train_language_model
+from ridestats.llm.lexical_search import lexical_search
 from ridestats.llm.line_dedup import dedup_lines
 from ridestats.llm.mixing import mix_plan
 from ridestats.llm.quality import fit_quality, quality_score, text_statistics
@@ -118,3 +121,28 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches by inner product among all embeddings, for every fiftieth vector id."""
     vectors = materialize(scaled_vectors(spark.read.parquet(os.path.join(data_dir, "embeddings.parquet"))))
     return top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector id's five best matches.
+
+    Every seventh label is moved on by one first, so that labels aren't just
+    the clusters of the vectors.
+    """
+    vectors = scaled_vectors(spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")), 256, "label")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out quarter of them."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    model = train_language_model(docs.filter(id_remainder(4) != 2))
+    found = docs.select("doc_id", (id_remainder(4) == 2).alias("held_out"), language_of(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
+    return lexical_search(read_documents(spark, data_dir), items, 10)

@@ -28,8 +28,8 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 2048
 LEADING = 0.25
 
 
-def scaled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and vector: floor(scale * x) of each component as double.
+def scaled_vectors(vectors: DataFrame, scale: int = 256, *keep: str) -> DataFrame:
+    """vec_id, the columns ``keep``, and vector: floor(scale * x) of each component as double.
 
     Rows with a null id, a null or empty vector, or a null or non-finite
     component are left out.
@@ -37,7 +37,7 @@ def scaled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite
-    return vectors.filter(usable).select("vec_id", whole.alias("vector"))
+    return vectors.filter(usable).select("vec_id", *keep, whole.alias("vector"))
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
