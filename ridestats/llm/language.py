@@ -1,9 +1,10 @@
 """Languages of texts, by a bidirectional gated recurrent network over bytes.
 
-The network reads each word, with the space before it, from both ends. At every
+The network reads each word, with the sign before it, from both ends. At every
 byte the two states together give the probabilities of the languages, and a
 document's probability is the normalised geometric mean over all its bytes. As
-words are read alone, each distinct word among many texts is read once.
+words are read alone, each distinct word among many texts is read once. ASCII
+letters are read in lower case, and all other ASCII signs as spaces.
 
 The network is small and trained here, by backpropagation through time, on words
 drawn from a bounded number of labelled documents.
@@ -37,7 +38,7 @@ TEXT_BYTES, TOGETHER = 8 << 20, 1024
 #: The language of texts without a letter.
 UNDETERMINED = "und"
 
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)])
+_READ_AS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -95,9 +96,17 @@ class GatedReader:
         return [d_table, d_recurrent, d_bias]
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text as the network reads them: one more than the text has spaces, some of them empty."""
+    texts = texts.cast(pa.string()).fill_null("")
+    _, ends, data = texts.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(_READ_AS) if data else b"")
+    return pc.split_pattern(pa.StringArray.from_buffers(len(texts), ends, data, offset=texts.offset), " ")
+
+
 @dataclass
 class Words:
-    """Words as runs of ``data``, each with the space before it."""
+    """Words as runs of ``data``, each with a space before it."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -113,7 +122,7 @@ class Words:
         inside[starts] = False
         if words.buffers()[2] is not None:
             data[inside] = np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-        return cls(_LOWER[data], starts, np.diff(ends) + 1)
+        return cls(data, starts, np.diff(ends) + 1)
 
 
 class LanguageModel:
@@ -188,7 +197,7 @@ class LanguageModel:
 
     def document_probabilities(self, texts: pa.Array) -> np.ndarray:
         """Probability of each language for each text, a row for each text; none is null."""
-        split = pc.split_pattern(texts, " ")
+        split = split_words(texts)
         coded = split.flatten().dictionary_encode()
         words = Words.of(coded.dictionary)
         of_word, codes = self.word_scores(words), coded.indices.to_numpy()
@@ -201,7 +210,7 @@ class LanguageModel:
 
     def byte_languages(self, text: str) -> list[str]:
         """The likeliest language at each byte of a text."""
-        words = Words.of(pa.array(text.split(" ")))
+        words = Words.of(split_words(pa.array([text])).flatten())
         parts, _ = self._parts(words)
         likeliest = np.zeros(len(words.data), np.int64)
         order = np.argsort(-parts.sizes, kind="stable")
@@ -233,10 +242,10 @@ def train_language_model(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANG
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             drawn = []
-            for text in batch["text"].to_pylist():
-                words = text.split(" ")
-                random = np.random.default_rng(len(text))
-                drawn.append([words[i].encode()[: WIDEST - 1] for i in random.integers(len(words), size=WORDS_PER_DOCUMENT)])
+            for text in batch["text"]:
+                words = split_words(pa.array([text.as_py()]))[0].values
+                chosen = np.random.default_rng(len(words)).integers(len(words), size=WORDS_PER_DOCUMENT)
+                drawn.append([word.encode()[: WIDEST - 1] for word in words.take(chosen).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(drawn, pa.list_(pa.binary()))], ["lang", "words"])
 
     sample = docs.filter(chosen).select("text", "lang").mapInArrow(draw, "lang string, words array<binary>").collect()
