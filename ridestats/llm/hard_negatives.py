@@ -14,6 +14,7 @@ for each anchor in it, and so is what it sends on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql.window import Window
 from ridestats.llm.common import bound_batches
 from ridestats.session import materialize
 
-#: Vectors in a block, and anchors in a block.
-BLOCK, ANCHOR_BLOCK = 2048, 512
+#: Vectors in a block, anchors in a block, and blocks of anchors that a task takes.
+BLOCK, ANCHOR_BLOCK, BLOCKS_PER_TASK = 2048, 512, 8
 
 #: Whole numbers up to here are exact as doubles.
 EXACT = 2.0**53
@@ -54,16 +55,19 @@ def hard_negatives(
     """
     bound_batches(vectors.sparkSession)
     usable = vectors.dropna(subset=["vec_id", "label", "vector"]).select("vec_id", F.col("label").cast("long").alias("label"), "vector")
-    candidates = materialize(_blocks(usable.repartition(F.xxhash64("vec_id")), BLOCK))
-    chosen = usable.filter(anchors).groupBy("vec_id").agg(F.max(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
+    candidates = materialize(_blocks(usable, BLOCK))
+    anchor = F.max(F.struct("label", "vector")).alias("anchor")
+    chosen = materialize(usable.filter(anchors).groupBy("vec_id").agg(anchor).select("vec_id", "anchor.*"))
+    # A task takes one partition of either side, so many small ones would make very many tasks.
+    parts = max(1, math.ceil(chosen.count() / (ANCHOR_BLOCK * BLOCKS_PER_TASK)))
 
-    same = _best(candidates, _blocks(chosen, ANCHOR_BLOCK), positives, same_label=True)
+    same = _best(candidates, _blocks(chosen.coalesce(parts), ANCHOR_BLOCK), positives, same_label=True)
     ranked = _ranked(same, ["anchor_id"], positives)
     positive = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("down"), F.col("vec_id").alias("id"))))
     found = materialize(ranked.groupBy("anchor_id").agg(positive.alias("positives")))
 
     limits = found.select(F.col("anchor_id").alias("vec_id"), F.transform("positives", lambda p: -p["down"]).alias("limits"))
-    different = _best(candidates, _blocks(chosen.join(limits, "vec_id"), ANCHOR_BLOCK), negatives, same_label=False)
+    different = _best(candidates, _blocks(chosen.join(limits, "vec_id").coalesce(parts), ANCHOR_BLOCK), negatives, same_label=False)
     slots = _ranked(different, ["anchor_id", "slot"], negatives)
     # Slots hold ever lower scores, so an anchor's entries by falling score are its slots one after the other.
     entry = F.struct((-F.col("score")).alias("down"), F.col("vec_id").alias("id"), "slot")
