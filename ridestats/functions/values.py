@@ -44,24 +44,38 @@ def _epoch_ntz() -> Column:
 # Instants of the years 1 to 9999 in epoch seconds, a day short at either end for zones.
 _CALENDAR = (-62135510400, 253402214400)
 
+# The calendar repeats every 400 years.
+_CYCLE_YEARS, _CYCLE_SECONDS = 400, 12_622_780_800
+
+
+def _cycles_off(seconds: Column) -> Column:
+    """Whole cycles to take from an instant so that it has a place in the calendar; 0 if it has one.
+
+    Later instants land in the 24th to 28th century and earlier ones in the
+    4th to 8th, where a zone has its latest and its first offsets.
+    """
+    cycles = F.call_function("div", seconds, F.lit(_CYCLE_SECONDS))
+    return F.when(seconds.between(*_CALENDAR), 0).when(seconds > 0, cycles - 1).otherwise(cycles + 3)
+
 
 def _wall_of_epoch_seconds(seconds: Column, tz: str) -> Column:
-    """Wall clock in zone ``tz``; null outside the years 1 to 9999.
+    """Wall clock in zone ``tz``, whole calendar cycles away where the years 1 to 9999 don't reach.
 
     A TIMESTAMP_NTZ built from the epoch offset is the UTC wall clock, so the
     session time zone never enters.
     """
-    wall = F.timestamp_add("SECOND", F.when(seconds.between(*_CALENDAR), seconds), _epoch_ntz())
+    wall = F.timestamp_add("SECOND", seconds - _cycles_off(seconds) * _CYCLE_SECONDS, _epoch_ntz())
     return wall if tz == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(tz), wall)
 
 
 def year_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:
     """Calendar year of an instant given in epoch seconds, in zone ``tz``.
 
-    An instant outside the years 1 to 9999, such as one sent in microseconds,
-    has the year null; its row still counts.
+    Far-off instants, such as one sent in milliseconds, have their year too;
+    it is null only where it doesn't fit an int. Year 0 comes before year 1.
     """
-    return F.year(_wall_of_epoch_seconds(seconds, tz)).cast("int")
+    year = F.year(_wall_of_epoch_seconds(seconds, tz)) + _cycles_off(seconds) * _CYCLE_YEARS
+    return F.when(year.between(-(2**31), 2**31 - 1), year).cast("int")
 
 
 def month_of_epoch_seconds(seconds: Column, tz: str = "UTC") -> Column:

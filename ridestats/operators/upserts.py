@@ -2,8 +2,9 @@
 
 An account whose landed feed is complete has all its rows replaced by the
 feed's rows (possibly none); every other row stays exactly as it is. The
-replace is an anti-join on the refreshed accounts plus a union, written as
-one new table, so the swap is a single commit.
+replace is an anti-join on the refreshed accounts plus a union. ``upsert``
+gives a whole new table; tables in buckets take ``refreshed_rows`` and rewrite
+only the buckets of those accounts.
 """
 
 from __future__ import annotations
@@ -21,29 +22,26 @@ def complete_accounts(summary: DataFrame, feed: str) -> DataFrame:
     return summary.filter((F.col("feed") == feed) & F.col("complete")).select("user_id")
 
 
-def _replace(table: DataFrame, refreshed: DataFrame, accounts: DataFrame) -> DataFrame:
-    kept = table.join(accounts, "user_id", "left_anti")
-    return kept.unionByName(refreshed.select(*table.columns))
+#: For each typed table, the feed that refreshes it and the loader of its rows.
+#: Landed invoices stay in minor units, rounded half up to 2 places.
+REFRESHES = {
+    "users": ("user", FD.load_user_profiles),
+    "reservations": ("reservations", FD.load_reservation_feeds),
+    "invoices": ("invoices", FD.load_invoice_feeds_minor),
+    "vouchers": ("vouchers", FD.load_voucher_feeds),
+}
 
 
-def upsert_reservations_from_feeds(reservations: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
-    return _replace(
-        reservations, FD.load_reservation_feeds(checks, summary), complete_accounts(summary, "reservations")
-    )
-
-
-def upsert_invoices_from_feeds(invoices: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
-    """Landed invoices stay in minor units, rounded half up to 2 places."""
-    return _replace(invoices, FD.load_invoice_feeds_minor(checks, summary), complete_accounts(summary, "invoices"))
-
-
-def upsert_vouchers_from_feeds(vouchers: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
-    return _replace(vouchers, FD.load_voucher_feeds(checks, summary), complete_accounts(summary, "vouchers"))
+def refreshed_rows(name: str, checks: DataFrame, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts that landed feeds refresh in a typed table, and their new rows."""
+    feed, load = REFRESHES[name]
+    return complete_accounts(summary, feed), load(checks, summary)
 
 
-def upsert_user_profiles(users: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
-    """Accounts with a complete profile feed take the landed values, or are added."""
-    return _replace(users, FD.load_user_profiles(checks, summary), complete_accounts(summary, "user"))
+def upsert(name: str, table: DataFrame, checks: DataFrame, summary: DataFrame) -> DataFrame:
+    """A whole typed table with the accounts of complete feeds replaced, or added."""
+    accounts, rows = refreshed_rows(name, checks, summary)
+    return table.join(accounts, "user_id", "left_anti").unionByName(rows.select(*table.columns))
 
 
 def fully_loaded_accounts(summary: DataFrame) -> DataFrame:

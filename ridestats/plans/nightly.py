@@ -21,30 +21,23 @@ from ridestats.operators import transforms as T
 from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
 from ridestats.plans import typed
-from ridestats.plans.inputs import landed, landed_from
-from ridestats.session import work_dir
+from ridestats.plans.inputs import Landed, landed, landed_from
+from ridestats.session import materialize, work_dir
+from ridestats.sources.buckets import BucketedTables
 from ridestats.sources.snapshots import (
     read_financial_snapshots,
     read_reservation_snapshots,
     scan_snapshots,
     write_snapshots,
 )
-from ridestats.sources.tables import publish_version, published_version, read_table, table_path, write_table
-
-UPSERTS = {
-    "users": U.upsert_user_profiles,
-    "reservations": U.upsert_reservations_from_feeds,
-    "invoices": U.upsert_invoices_from_feeds,
-    "vouchers": U.upsert_vouchers_from_feeds,
-}
-
+from ridestats.sources.tables import read_table, table_path, write_table
 
 def _upsert(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> DataFrame:
     out = out_dir or work_dir(spark, f"upsert_{table}")
     path = table_path(out, table)
     feed = {"users": "user"}.get(table, table)
     src = landed_from(read_table(spark, data_dir, "api_pages").filter(F.col("feed") == feed))
-    write_table(UPSERTS[table](read_table(spark, data_dir, table), src.checks, src.summary), path)
+    write_table(U.upsert(table, read_table(spark, data_dir, table), src.checks, src.summary), path)
     return spark.read.parquet(path)
 
 
@@ -77,9 +70,9 @@ def usage_report_after_refresh(
     src = landed(spark, pages_dir or data_dir)
     write_table(P.quarantine_failed_feeds(src.pages, src.summary), os.path.join(out, "quarantine"))
     tables = {}
-    for name, upsert in UPSERTS.items():
+    for name in U.REFRESHES:
         path = table_path(out, name)
-        write_table(upsert(read_table(spark, data_dir, name), src.checks, src.summary), path)
+        write_table(U.upsert(name, read_table(spark, data_dir, name), src.checks, src.summary), path)
         tables[name] = spark.read.parquet(path)
     report = R.usage_report_from_invoices(
         tables["users"], tables["reservations"], tables["invoices"], tables["vouchers"]
@@ -89,17 +82,38 @@ def usage_report_after_refresh(
     return spark.read.parquet(report_path)
 
 
+def create_published_tables(spark: SparkSession, root: str, data_dir: str) -> BucketedTables:
+    """Publish the typed tables of ``data_dir`` and their usage report under ``root``, in buckets of accounts."""
+    tables = {name: read_table(spark, data_dir, name) for name in U.REFRESHES}
+    version = BucketedTables.create(spark, root, tables | {"usage_report": typed.usage_report(spark, data_dir)})
+    version.publish()
+    return version
+
+
+def refresh_tables(tables: BucketedTables, src: Landed) -> BucketedTables:
+    """The next version: accounts of complete feeds replaced, and their usage report kept up to date.
+
+    Of all other accounts, only those that share a bucket with a refreshed
+    one are copied; none is reported again.
+    """
+    for name in U.REFRESHES:
+        tables = tables.replace(name, *U.refreshed_rows(name, src.checks, src.summary))
+    accounts = src.summary.filter("complete").select("user_id").distinct()
+    report = R.usage_report_from_invoices(*[tables.read(name, accounts) for name in U.REFRESHES])
+    return tables.replace("usage_report", accounts, report)
+
+
 def refresh_published_tables(spark: SparkSession, root: str, pages_dir: str) -> DataFrame:
-    """One night over the tables published under ``root``; returns its report.
+    """One night over the tables published under ``root``; returns the usage report of all accounts.
 
-    The refreshed tables go to a new folder, which is published when all of
-    them are written. A night that stops earlier leaves the old tables in use,
-    and can simply run again.
+    The new version is published when all of it is written. A night that
+    stops earlier leaves the tables as they were, and can simply run again.
     """
-    out = os.path.join(root, f"tables-{uuid.uuid4().hex}")
-    report = usage_report_after_refresh(spark, published_version(spark, root), out, pages_dir)
-    publish_version(spark, root, out)
-    return report
+    src = landed(spark, pages_dir)
+    write_table(P.quarantine_failed_feeds(src.pages, src.summary), os.path.join(root, "quarantine", uuid.uuid4().hex))
+    tables = refresh_tables(BucketedTables.open(spark, root), src)
+    tables.publish()
+    return tables.read("usage_report")
 
 
 def usage_report_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,26 +131,25 @@ def usage_report_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
     A night is a UTC date on which pages landed. It takes all pages so far of
     the accounts that got new ones; the others would only load the same rows
-    again. ``out_dir`` gets a data folder for each night, named by its date,
-    which the next night reads; a night's quarantine has its own accounts only.
+    again. ``out_dir`` gets the published tables, a version for each night,
+    and the quarantined rows of each night's accounts.
     """
     out = out_dir or work_dir(spark, "usage_report_history")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
     pages = read_table(spark, data_dir, "api_pages").withColumn("night", day)
-    first = os.path.join(out, "usage_report")
-    write_table(typed.usage_report(spark, data_dir), first)
-    tables, before = data_dir, spark.read.parquet(first)
-    history = before.limit(0).select(F.lit(None).cast("date").alias("night"), "*")
+    tables = create_published_tables(spark, out, data_dir)
+    history = tables.read("usage_report").limit(0).select(F.lit(None).cast("date").alias("night"), "*")
     for night in sorted(row["night"] for row in pages.select("night").distinct().collect()):
-        folder = os.path.join(out, str(night))
-        accounts = pages.filter(F.col("night") == night).select("user_id").distinct()
+        accounts = materialize(pages.filter(F.col("night") == night).select("user_id").distinct())
         so_far = pages.filter(F.col("night") <= night).join(accounts, "user_id", "left_semi").drop("night")
-        write_table(so_far, table_path(folder, "api_pages"))
-        after = usage_report_after_refresh(spark, tables, folder, pages_dir=folder)
-        changes = os.path.join(folder, "changes")
-        write_table(after.subtract(before).select(F.lit(night).alias("night"), "*"), changes)
+        src = landed_from(so_far)
+        write_table(P.quarantine_failed_feeds(so_far, src.summary), os.path.join(out, "quarantine", str(night)))
+        before, tables = tables, refresh_tables(tables, src)
+        tables.publish()
+        new, old = (version.read("usage_report", accounts) for version in (tables, before))
+        changes = os.path.join(out, "changes", str(night))
+        write_table(new.subtract(old).select(F.lit(night).alias("night"), "*"), changes)
         history = history.unionByName(spark.read.parquet(changes))
-        tables, before = folder, after
     return history
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ridestats import schemas as S
 from ridestats.operators import pages as P
-from ridestats.operators import reports
+from ridestats.operators import reports, upserts
 from ridestats.plans import cache, feeds, nightly, typed
 from ridestats.schemas import REPORT_COLUMNS
-from ridestats.sources.tables import publish_version, published_version, read_table
+from ridestats.sources.buckets import BucketedTables
+from ridestats.sources.tables import published_version, read_table
 
 FOLDERS = ["sf0.01", "odd"]
 T0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -118,7 +119,9 @@ def test_history_builds_night_on_night(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "sf0.001")
     history = nightly.usage_report_history(spark, folder, scratch_dir).orderBy("night").collect()
     landed, at = _landed(spark, folder)[0], read_table(spark, folder, "api_pages").columns.index("fetched_at")
-    nights = sorted({n for n in os.listdir(scratch_dir) if n != "usage_report"})
+    nights = sorted(os.listdir(os.path.join(scratch_dir, "changes")))
+    published = [r["folder"] for r in spark.read.parquet(os.path.join(scratch_dir, "versions")).orderBy("published_at").collect()]
+    versions = dict(zip(nights, [BucketedTables.open(spark, scratch_dir, p) for p in published[1:]], strict=True))
     tables = {t: _table(spark, folder, t) for t in ("users", "reservations", "invoices", "vouchers")}
     for night in nights:
         end = dt.datetime.fromisoformat(night + "T00:00:00+00:00") + dt.timedelta(days=1)
@@ -128,13 +131,15 @@ def test_history_builds_night_on_night(spark, data_root, scratch_dir):
             feed = "user" if table == "users" else table
             fresh = {u for (u, f), (complete, *_) in status.items() if f == feed and complete}
             tables[table] = [r for r in kept if r[0] not in fresh] + brute.loaded_items(rows, feed)
-            _same(read_table(spark, os.path.join(scratch_dir, night), table), tables[table])
+            _same(versions[night].read(table), tables[table])
     known = {r["user_id"]: tuple(r) for r in typed.usage_report(spark, folder).collect()}
     for night in nights:
         changed = {r["user_id"]: tuple(r)[1:] for r in history if str(r["night"]) == night}
         assert all(known.get(u) != r for u, r in changed.items())
         known |= changed
-        assert known == {r["user_id"]: tuple(r) for r in typed.usage_report(spark, os.path.join(scratch_dir, night)).collect()}
+        whole = reports.usage_report_from_invoices(*[versions[night].read(t) for t in tables])
+        assert known == {r["user_id"]: tuple(r) for r in whole.collect()}
+        _same(versions[night].read("usage_report"), list(known.values()))
     assert history and len({(r["night"], r["user_id"]) for r in history}) == len(history)
 
 
@@ -274,19 +279,19 @@ def test_refreshed_cache_serves_the_next_run(spark, data_root, scratch_dir):
 
 def test_a_night_that_stops_leaves_the_published_tables(spark, data_root, scratch_dir, monkeypatch):
     folder = os.path.join(data_root, "sf0.001")
-    publish_version(spark, scratch_dir, folder)
+    nightly.create_published_tables(spark, scratch_dir, folder)
     monday = support.spark_rows(nightly.refresh_published_tables(spark, scratch_dir, folder))
+    assert monday == support.spark_rows(nightly.usage_report_after_refresh(spark, folder))
     published = published_version(spark, scratch_dir)
-    assert published != folder
 
     def stop(*_args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setitem(nightly.UPSERTS, "vouchers", stop)
+        patched.setitem(upserts.REFRESHES, "vouchers", ("vouchers", stop))
         with pytest.raises(RuntimeError, match="stopped"):
             nightly.refresh_published_tables(spark, scratch_dir, folder)
     assert published_version(spark, scratch_dir) == published
-    assert support.spark_rows(typed.usage_report(spark, published)) == monday
+    assert support.spark_rows(BucketedTables.open(spark, scratch_dir).read("usage_report")) == monday
     assert support.spark_rows(nightly.refresh_published_tables(spark, scratch_dir, folder)) == monday
     assert published_version(spark, scratch_dir) != published

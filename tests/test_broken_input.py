@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestats import schemas as S
 from ridestats.functions import json_docs as J
+from ridestats.functions import values as V
 from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
 from ridestats.operators import reports as R
@@ -108,10 +109,29 @@ def test_far_off_reservation_times_still_count(spark):
     summary = R.reservation_summary(spark.createDataFrame(rows, S.RESERVATIONS))
     found = {r["user_id"]: r for r in summary.collect()}
     assert found[1]["total_reservations"] == 2 and found[1]["payg_minutes"] == 20
-    assert [tuple(e) for e in found[1]["minutes_per_year"]] == [(None, 10), (2023, 10)]
+    assert [tuple(e) for e in found[1]["minutes_per_year"]] == [(2023, 10), (year_by_hand(far), 10)]
     assert found[2]["trip_minutes"] == (2**64 - 1) // 60
 
 
+def year_by_hand(seconds: int) -> int:
+    """The calendar repeats every 400 years."""
+    cycles, rest = divmod(seconds, 400 * 31_556_952)
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=rest)).year + 400 * cycles
+
+
+def test_every_start_has_its_calendar_year(spark):
+    known = {1_600_000_000_000: 52671, 253_402_300_799: 9999, 253_402_300_800: 10000, -62_135_596_801: 0, 1_609_459_199: 2020}
+    seconds = [*known, 0, -1, -(10**13), 10**13 + 7, -62_167_219_201, 6 * 10**16]
+    rows = spark.createDataFrame([(s,) for s in seconds], "s bigint")
+    columns = [V.year_of_epoch_seconds(F.col("s"), tz).alias(tz) for tz in ("UTC", "Europe/Copenhagen")]
+    found = {r["s"]: r for r in rows.select("s", *columns).collect()}
+    assert {s: r["UTC"] for s, r in found.items()} == {s: year_by_hand(s) for s in seconds}
+    assert all(found[s]["UTC"] == year for s, year in known.items())
+    assert [found[s]["Europe/Copenhagen"] for s in (253_402_300_799, 1_609_459_199, 0)] == [10000, 2021, 1970]
+    beyond = spark.createDataFrame([(2**63 - 1,), (-(2**63),)], "s bigint").select(V.year_of_epoch_seconds(F.col("s")).alias("y"))
+    assert [r["y"] for r in beyond.collect()] == [None, None]
+
+
 def test_reservations_are_read_once(spark, data_root):
     reservations = spark.read.parquet(f"{data_root}/sf0.001/reservations.parquet")
     plan = R.reservation_summary(reservations)._jdf.queryExecution().optimizedPlan().toString()
