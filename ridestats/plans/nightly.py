@@ -96,8 +96,7 @@ def refresh_tables(tables: BucketedTables, src: Landed) -> BucketedTables:
     Of all other accounts, only those that share a bucket with a refreshed
     one are copied; none is reported again.
     """
-    for name in U.REFRESHES:
-        tables = tables.replace(name, *U.refreshed_rows(name, src.checks, src.summary))
+    tables = tables.replace_each({name: U.refreshed_rows(name, src.checks, src.summary) for name in U.REFRESHES})
     accounts = src.summary.filter("complete").select("user_id").distinct()
     report = R.usage_report_from_invoices(*[tables.read(name, accounts) for name in U.REFRESHES])
     return tables.replace("usage_report", accounts, report)

@@ -9,8 +9,7 @@ an older version go on undisturbed.
 ::
 
     <root>/data/<id>/<table>/bucket=<n>/...   rows, sorted by user_id
-    <root>/lists/<id>/...                     one row for each table and bucket
-    <root>/versions/...                       the published lists
+    <root>/versions/...                       a row for each version, table and bucket
 """
 
 from __future__ import annotations
@@ -18,18 +17,14 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridestats.sources.tables import publish_version, published_version
-
-#: Buckets of new tables; existing tables keep the number they began with.
-BUCKETS = 64
-
-_LIST = "name string, bucket int, folder string, columns string"
+_VERSIONS = "version string, published_at timestamp, name string, bucket int, folder string, columns string"
 
 
 @dataclass(frozen=True)
@@ -47,8 +42,13 @@ class BucketedTables:
     folders: dict[str, list[str | None]]
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, tables: dict[str, DataFrame], buckets: int = BUCKETS) -> BucketedTables:
-        """A first version with the rows of ``tables``; each has a user_id."""
+    def create(cls, spark: SparkSession, root: str, tables: dict[str, DataFrame], buckets: int | None = None) -> BucketedTables:
+        """A first version with the rows of ``tables``; each has a user_id.
+
+        Later versions keep its number of buckets, by default the session's
+        number of shuffle partitions.
+        """
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         columns = {name: df.schema for name, df in tables.items()}
         version = cls(spark, root, columns, {name: [None] * buckets for name in tables})
         for name, rows in tables.items():
@@ -57,8 +57,10 @@ class BucketedTables:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, version: str | None = None) -> BucketedTables:
-        """The version published last, or another one by the path that ``publish`` returned."""
-        entries = spark.read.schema(_LIST).parquet(version or published_version(spark, root)).collect()
+        """The version published last, or another one by the name that ``publish`` returned."""
+        versions = spark.read.schema(_VERSIONS).parquet(os.path.join(root, "versions"))
+        version = version or versions.agg(F.max_by("version", "published_at")).first()[0]
+        entries = versions.filter(F.col("version") == version).collect()
         columns = {e["name"]: StructType.fromJson(json.loads(e["columns"])) for e in entries}
         folders = {name: [None] * (1 + max(e["bucket"] for e in entries)) for name in columns}
         for entry in entries:
@@ -66,16 +68,17 @@ class BucketedTables:
         return cls(spark, root, columns, folders)
 
     def publish(self) -> str:
-        """Switch readers of ``root`` to this version; returns the path of its list."""
+        """Switch readers of ``root`` to this version, by adding one file; returns the version's name."""
+        version = uuid.uuid4().hex
         entries = [
             (name, bucket, folder, self.columns[name].json())
             for name, folders in self.folders.items()
             for bucket, folder in enumerate(folders)
         ]
-        path = os.path.join(self.root, "lists", uuid.uuid4().hex)
-        self.spark.createDataFrame(entries, _LIST).coalesce(1).write.parquet(path)
-        publish_version(self.spark, self.root, path)
-        return path
+        rows = self.spark.createDataFrame(entries, "name string, bucket int, folder string, columns string")
+        rows = rows.select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"), "*")
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "versions"))
+        return version
 
     def read(self, name: str, accounts: DataFrame | None = None) -> DataFrame:
         """A whole table, or its rows of ``accounts`` (user_id), for which only their buckets are read."""
@@ -95,6 +98,12 @@ class BucketedTables:
         kept = self._rows(name, touched).join(accounts, "user_id", "left_anti")
         return self._with(name, touched, kept.unionByName(rows.select(*kept.columns)))
 
+    def replace_each(self, changes: dict[str, tuple[DataFrame, DataFrame]]) -> BucketedTables:
+        """``replace`` in several tables at the same time; ``changes`` has accounts and rows by table."""
+        with ThreadPoolExecutor(len(changes)) as pool:
+            versions = pool.map(lambda change: (change[0], self.replace(change[0], *change[1])), changes.items())
+            return replace(self, folders=self.folders | {name: version.folders[name] for name, version in versions})
+
     def _bucket(self, name: str) -> Column:
         return F.pmod(F.xxhash64("user_id"), F.lit(len(self.folders[name]))).cast("int")
 

@@ -64,19 +64,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def publish_version(spark: SparkSession, root: str, folder: str) -> None:
-    """Make ``folder`` the data folder that readers of ``root`` take from now on.
-
-    One row is added to the list of versions as a single commit. Until then
-    readers keep the version before, which stays as it is.
-    """
-    entry = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at"))
-    entry.write.mode("append").parquet(os.path.join(root, "versions"))
-
-
-def published_version(spark: SparkSession, root: str) -> str:
-    """The data folder published last under ``root``."""
-    versions = spark.read.parquet(os.path.join(root, "versions"))
-    return versions.agg(F.max_by("folder", "published_at")).first()[0]

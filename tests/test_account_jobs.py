@@ -20,7 +20,7 @@ from ridestats.operators import reports, upserts
 from ridestats.plans import cache, feeds, nightly, typed
 from ridestats.schemas import REPORT_COLUMNS
 from ridestats.sources.buckets import BucketedTables
-from ridestats.sources.tables import published_version, read_table
+from ridestats.sources.tables import read_table
 
 FOLDERS = ["sf0.01", "odd"]
 T0 = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
@@ -115,12 +115,17 @@ def test_refreshed_tables_match_model(spark, data_root, name, scratch_dir):
     _same(spark.read.parquet(os.path.join(scratch_dir, "quarantine")), [r for r in rows if r[:2] in incomplete])
 
 
+def _versions(spark, root):
+    versions = spark.read.parquet(os.path.join(root, "versions")).select("version", "published_at").distinct()
+    return [r["version"] for r in versions.orderBy("published_at").collect()]
+
+
 def test_history_builds_night_on_night(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "sf0.001")
     history = nightly.usage_report_history(spark, folder, scratch_dir).orderBy("night").collect()
     landed, at = _landed(spark, folder)[0], read_table(spark, folder, "api_pages").columns.index("fetched_at")
     nights = sorted(os.listdir(os.path.join(scratch_dir, "changes")))
-    published = [r["folder"] for r in spark.read.parquet(os.path.join(scratch_dir, "versions")).orderBy("published_at").collect()]
+    published = _versions(spark, scratch_dir)
     versions = dict(zip(nights, [BucketedTables.open(spark, scratch_dir, p) for p in published[1:]], strict=True))
     tables = {t: _table(spark, folder, t) for t in ("users", "reservations", "invoices", "vouchers")}
     for night in nights:
@@ -282,7 +287,7 @@ def test_a_night_that_stops_leaves_the_published_tables(spark, data_root, scratc
     nightly.create_published_tables(spark, scratch_dir, folder)
     monday = support.spark_rows(nightly.refresh_published_tables(spark, scratch_dir, folder))
     assert monday == support.spark_rows(nightly.usage_report_after_refresh(spark, folder))
-    published = published_version(spark, scratch_dir)
+    published = _versions(spark, scratch_dir)
 
     def stop(*_args):
         raise RuntimeError("stopped")
@@ -291,7 +296,7 @@ def test_a_night_that_stops_leaves_the_published_tables(spark, data_root, scratc
         patched.setitem(upserts.REFRESHES, "vouchers", ("vouchers", stop))
         with pytest.raises(RuntimeError, match="stopped"):
             nightly.refresh_published_tables(spark, scratch_dir, folder)
-    assert published_version(spark, scratch_dir) == published
+    assert _versions(spark, scratch_dir) == published
     assert support.spark_rows(BucketedTables.open(spark, scratch_dir).read("usage_report")) == monday
     assert support.spark_rows(nightly.refresh_published_tables(spark, scratch_dir, folder)) == monday
-    assert published_version(spark, scratch_dir) != published
+    assert len(_versions(spark, scratch_dir)) == len(published) + 1
