@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestats.llm.common import bound_batches
+
 #: Splits a text into the pieces that are encoded separately.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -329,6 +331,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
+        bound_batches(spark)
         shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
         @F.pandas_udf("binary")

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridestats.llm.common import id_filter
+from ridestats.llm.common import bound_batches, id_filter
 from ridestats.llm.components import connected_components
 from ridestats.llm.shingles import mix, shingle_sets
 from ridestats.session import materialize
@@ -254,6 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and link with nothing. Rows with a null id link with nothing and
     have a null component. Rows that share an id share a component.
     """
+    bound_batches(docs.sparkSession)
     summaries = materialize(shingle_summaries(docs))
     sets = summaries.filter("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("small").alias("small")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from ridestats.llm.common import unused
+from ridestats.llm.common import bound_batches, unused
 from ridestats.session import work_dir
 
 #: Shorter lines, in code points without the white space around them, are never removed.
@@ -134,6 +134,7 @@ def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def dedup_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """A whole corpus without its repeated lines: all batches are added, then all documents cleaned."""
+    bound_batches(docs.sparkSession)
     runs = LineRuns(docs.sparkSession, work_dir(docs.sparkSession, "line-runs"))
     batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for number in range(batches):

@@ -19,7 +19,7 @@ from ridestats.llm.mixing import mix_plan
 from ridestats.llm.quality import fit_quality, quality_score, text_statistics
 from ridestats.llm.sharding import assign_shards
 from ridestats.llm.top_k import scaled_vectors, top_k
-from ridestats.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from ridestats.llm.toxicity import ToxicityModel, offending_sentences, train_toxicity
 from ridestats.session import materialize
 
 #: Shards that the corpus is spread over.
@@ -52,13 +52,13 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document, from a model that never saw the held-out third of the labels."""
+    """Toxicity of every document, and the offending sentences of toxic ones, from a model that never saw the held-out third of the labels."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     model = toxicity_model(spark, docs, data_dir)
-    scored = docs.select(
-        "doc_id", (id_remainder(3) == 1).alias("held_out"), toxicity_score(model, F.col("text")).alias("score")
-    )
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    found = offending_sentences(model, F.col("text"), TOXIC_FROM).alias("found")
+    scored = docs.select("doc_id", (id_remainder(3) == 1).alias("held_out"), found)
+    toxic = (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "found.score", toxic, "found.offending")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridestats.llm.common import bound_batches
 from ridestats.session import materialize
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -34,8 +35,8 @@ STEM_LENGTHS = (4, 5, 6)
 #: Labelled documents used for training at most, taken by a hash of their ids.
 MAX_TRAINING_DOCUMENTS = 20_000
 
-#: Terms of a model at most, and the least share of toxic training documents that must hold one.
-MAX_TERMS, LEAST_SHARE = 5_000, 0.004
+#: The least share of toxic training documents that must hold a term.
+LEAST_SHARE = 0.004
 
 #: Terms are kept if they are this many times as frequent in toxic documents as in clean ones.
 LEAST_RATIO = 8.0
@@ -89,29 +90,41 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights = _Weights(terms)
         for texts in batches:
-            out = np.zeros(len(texts))
-            for i, value in enumerate(texts):
-                if value and any(weights[w] is not None for w in set(WORD.findall(value.lower()))):
-                    out[i] = 1 - np.prod([1 - p for _, p in sentence_scores(value, weights, bias)])
-            yield pd.Series(out)
+            yield pd.Series([1 - np.prod([1 - p for _, p in _evidence_in(t, weights, bias)]) for t in texts], dtype=float)
 
     return score(text)
 
 
-def offending_sentences(model: ToxicityModel, text: Column, threshold: float = 0.5) -> Column:
-    """The sentences of a text whose own probability reaches ``threshold``, with it, in order.
+def offending_sentences(model: ToxicityModel, text: Column, toxic_from: float, least: float = 0.5) -> Column:
+    """Struct of a text's toxicity (score) and, where that reaches ``toxic_from``, the sentences behind it.
 
-    Meant for the documents that were found toxic, row by row.
+    ``offending`` has the sentences whose own probability reaches ``least``,
+    in order, with it; it is empty for all other texts.
     """
-    weights, bias = _Weights(model.weights), model.bias
+    terms, bias = model.weights, model.bias
 
-    @F.udf("array<struct<sentence:string,score:double>>")
-    def locate(value: str | None) -> list[tuple[str, float]]:
-        return [(s, float(p)) for s, p in sentence_scores(value or "", weights, bias) if p >= threshold]
+    @F.pandas_udf("score double, offending array<struct<sentence:string,score:double>>")
+    def locate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        weights = _Weights(terms)
+        for texts in batches:
+            scores, offending = np.zeros(len(texts)), []
+            for i, value in enumerate(texts):
+                found = _evidence_in(value, weights, bias)
+                scores[i] = 1 - np.prod([1 - p for _, p in found])
+                named = found if scores[i] >= toxic_from else []
+                offending.append([{"sentence": s, "score": float(p)} for s, p in named if p >= least])
+            yield pd.DataFrame({"score": scores, "offending": pd.Series(offending, dtype=object)})
 
     return locate(text)
 
 
+def _evidence_in(text: str | None, weights: _Weights, bias: float) -> list[tuple[str, float]]:
+    """``sentence_scores``, after a look at whether the text has any evidence at all."""
+    if text and any(weights[w] is not None for w in set(WORD.findall(text.lower()))):
+        return sentence_scores(text, weights, bias)
+    return []
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, rounds: int = 300
 ) -> ToxicityModel:
@@ -121,6 +134,7 @@ def train_toxicity(
     of bounded size, are broadcast so that no other text is moved. Without a
     toxic or without a clean document the model finds nothing.
     """
+    bound_batches(docs.sparkSession)
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = materialize(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(F.length("text") > 0).select("text", "label")
@@ -133,7 +147,7 @@ def train_toxicity(
     in_toxic = _term_counts(sample.filter("label = 1"), None, max(2.0, LEAST_SHARE * toxic))
     in_clean = _term_counts(sample.filter("label = 0"), set(in_toxic), 1.0)
     telling = [t for t, n in in_toxic.items() if n / toxic >= LEAST_RATIO * (in_clean.get(t, 0) + 0.5) / clean]
-    kept = sorted(telling, key=lambda t: (-in_toxic[t], t))[:MAX_TERMS]
+    kept = sorted(telling, key=lambda t: (-in_toxic[t], t))
     return _fit_noisy_or(_evidence(sample, set(kept)), sorted(kept), rounds)
 
 
