@@ -135,3 +135,28 @@ def voucher_minutes(
         _zero_sum(F.when(~bought, v)).cast("decimal(38,4)").alias("free_minutes"),
         _zero_sum(F.when(bought, v)).cast("decimal(38,4)").alias("bought_minutes"),
     )
+
+
+#: Precision of stored car summaries: the logarithm of their registers, for a standard error under 1 %.
+SUMMARY_BITS = 14
+
+
+def car_summaries(reservations: DataFrame, tz: str = "UTC") -> DataFrame:
+    """A sketch of the cars that each account used in each start year.
+
+    Sketches are small however many trips there are, and merge without them.
+    """
+    r = T.fill_zero_values(reservations)
+    year = V.year_of_epoch_seconds(F.col("start_s"), tz)
+    return r.groupBy("user_id", year.alias("year")).agg(F.hll_sketch_agg("plate", F.lit(SUMMARY_BITS)).alias("cars"))
+
+
+def cars_by_years(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct cars of each account from any of its years to any later one, from ``car_summaries``."""
+    years = summaries.select("user_id", "year")
+    spans = years.withColumnRenamed("year", "from_year").join(years.withColumnRenamed("year", "to_year"), "user_id")
+    within = spans.filter("from_year <= to_year").join(summaries, "user_id").filter("year between from_year and to_year")
+    merged = within.groupBy("user_id", "from_year", "to_year").agg(F.hll_union_agg("cars").alias("cars"))
+    return merged.select(
+        "user_id", "from_year", "to_year", F.hll_sketch_estimate("cars").cast("double").alias("unique_cars_estimate")
+    )

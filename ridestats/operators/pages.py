@@ -54,16 +54,18 @@ def cursor_at(feed: Column, index: Column) -> Column:
     return start.cast("bigint") + step * index
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
+def latest_pages(pages: DataFrame, each_landing: bool = False) -> DataFrame:
     """One row per landed page: its latest attempt and landing statistics.
 
-    ``conflict`` is true when different rows share the latest instant.
+    ``conflict`` is true when different rows share the latest instant. With
+    ``each_landing`` there is a row for every instant at which a page landed.
     """
+    landing = ["fetched_at"] if each_landing else []
     t = F.unix_micros(F.col("fetched_at"))
     # The body travels once; ties are told apart by its hash, which therefore
     # stands before the body.
     digest = F.sha2(F.col("body").cast("binary"), 256).alias("digest")
-    agg = pages.groupBy("user_id", "feed", "page_cursor").agg(
+    agg = pages.groupBy(*_PAGE_KEYS, *landing).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.struct(t.alias("t"), F.col("status"), digest, F.col("body"))).alias("hi"),
         F.min(F.struct((-t).alias("t"), F.col("status"), digest)).alias("lo"),
