@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -68,7 +68,7 @@ def reservation_profiles(reservations: DataFrame, history: DataFrame) -> DataFra
     return joined.select(*reservations.columns, "version", "user_reference")
 
 
-def first_stops(changes: Iterator[tuple[int, int, int]], places: int | None = None) -> list[tuple[int, int]]:
+def first_stops(changes: Iterable[tuple[int, int, int]], places: int | None = None) -> list[tuple[int, int]]:
     """Each time at which the first place that isn't PASSED changes its state, with the new state.
 
     ``changes`` are (time, place, state). Places without a change yet are
@@ -114,22 +114,24 @@ def feed_status_history(pages: DataFrame) -> DataFrame:
         F.unix_micros("fetched_at").alias("at"),
         state.alias("state"),
     )
-    stretch_size = STRETCH
-
-    def of_stretch(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        changes = first_stops(zip(rows["at"], rows["place"], rows["state"]), stretch_size)
-        return pd.DataFrame([(*key, at, new) for at, new in changes], columns=["user_id", "feed", "stretch", "at", "state"])
-
-    def of_feed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        complete, out = False, []
-        for at, new in first_stops(zip(rows["at"], rows["stretch"], rows["state"])):
-            if (new == ENDED) != complete:
-                complete = not complete
-                out.append((*key, at, complete))
-        return pd.DataFrame(out, columns=["user_id", "feed", "at", "complete"])
-
-    stretches = landings.groupBy("user_id", "feed", "stretch").applyInPandas(
-        of_stretch, "user_id bigint, feed string, stretch bigint, at bigint, state int"
-    )
-    changes = stretches.groupBy("user_id", "feed").applyInPandas(of_feed, "user_id bigint, feed string, at bigint, complete boolean")
-    return changes.select("user_id", "feed", F.timestamp_micros("at").alias("changed_at"), "complete")
+    stretches = _stops(landings, ["user_id", "feed", "stretch"], "place", STRETCH)
+    changes = _stops(stretches, ["user_id", "feed"], "stretch", None)
+    # The first stop may also move between missing and bad pages, which changes nothing.
+    in_order = Window.partitionBy("user_id", "feed").orderBy("at")
+    complete = F.col("state") == ENDED
+    before = F.lag(complete, default=False).over(in_order)
+    changed = changes.select("*", complete.alias("complete"), before.alias("before")).filter("complete != before")
+    return changed.select("user_id", "feed", F.timestamp_micros("at").alias("changed_at"), "complete")
+
+
+def _stops(changes: DataFrame, group: list[str], place: str, places: int | None) -> DataFrame:
+    """``first_stops`` of each group of ``changes`` (at, ``place``, state): a row for each result."""
+
+    @F.pandas_udf("array<struct<at:bigint,state:int>>")
+    def stops(at: pd.Series, place: pd.Series, state: pd.Series) -> pd.Series:
+        found = [first_stops(zip(*map(list, row)), places) for row in zip(at, place, state)]
+        return pd.Series([[{"at": a, "state": s} for a, s in rows] for rows in found], dtype=object)
+
+    gathered = changes.groupBy(*group).agg(F.collect_list(F.struct("at", F.col(place).alias("place"), "state")).alias("c"))
+    found = gathered.select(*group, F.explode(stops("c.at", "c.place", "c.state")).alias("stop"))
+    return found.select(*group, "stop.at", "stop.state")
