@@ -28,7 +28,7 @@ from ridestats.sources.snapshots import (
     read_financial_snapshots,
     read_reservation_snapshots,
     scan_snapshots,
-    write_snapshots,
+    write_snapshot_lines,
 )
 from ridestats.sources.tables import read_table, table_path, write_table
 
@@ -169,20 +169,20 @@ def usage_report_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
 def write_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each account's reservations as one reservations.json file; return them."""
     out = out_dir or work_dir(spark, "reservation_snapshots")
-    docs = SN.reservation_snapshot_docs(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "reservations"))
-    write_snapshots(docs, out, "reservations.json")
+    lines = SN.reservation_snapshot_lines(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "reservations"))
+    write_snapshot_lines(lines, out, "reservations.json")
     return scan_snapshots(spark, out, "reservations.json").select("user_id", "file_name", "doc")
 
 
 def write_financial_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each account's bills and vouchers as one financials.json file; return them."""
     out = out_dir or work_dir(spark, "financial_snapshots")
-    docs = SN.financial_snapshot_docs(
+    lines = SN.financial_snapshot_lines(
         read_table(spark, data_dir, "users"),
         T.invoices_to_bills(read_table(spark, data_dir, "invoices")),
         read_table(spark, data_dir, "vouchers"),
     )
-    write_snapshots(docs, out, "financials.json")
+    write_snapshot_lines(lines, out, "financials.json")
     return scan_snapshots(spark, out, "financials.json").select("user_id", "file_name", "doc")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestats.operators import cache as C
@@ -51,6 +51,34 @@ def write_snapshots(docs: DataFrame, root: str, file_name: str) -> str:
     return path
 
 
+def write_snapshot_lines(lines: DataFrame, root: str, file_name: str) -> str:
+    """Write documents given as lines (user_id, part, line), one file per account; returns the folder.
+
+    Lines go to the file in the order of their parts, and lines of the same
+    part are items of a list, parted by commas. Part 0 begins a document;
+    accounts without it get none. A task sorts its lines, spilling where
+    needed, and streams them to the files, so no document is held as a whole.
+    """
+    path = kind_path(root, file_name)
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = Window.partitionBy("user_id").orderBy("part")
+    comma = F.when(F.lag("part").over(in_order) == F.col("part"), ",").otherwise("")
+    whole = F.first("part").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) == 0
+    # With this number of partitions by user_id, accounts are spread over all writers.
+    placed = lines.repartition(writers, "user_id").select("user_id", "part", F.concat(comma, "line").alias("value"), whole.alias("whole"))
+    (
+        placed.filter("whole")
+        # The order that the files need, the item without a comma first; Spark keeps it when it writes.
+        .sortWithinPartitions("user_id", "part", F.col("value").startswith(","))
+        .select("user_id", "value")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("user_id")
+        .text(path)
+    )
+    return path
+
+
 def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     """Read a snapshot folder back as cache rows: user_id, file_name, doc, modified_at.
 

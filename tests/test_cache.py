@@ -17,7 +17,7 @@ from ridestats.operators import cache as C
 from ridestats.operators import pages as P
 from ridestats.operators import snapshots as SN
 from ridestats.operators import transforms as T
-from ridestats.sources.snapshots import scan_snapshots, write_snapshots
+from ridestats.sources.snapshots import scan_snapshots, write_snapshot_lines
 from ridestats.sources.tables import read_table
 
 # Every cached document and page built in this file is made up for the
@@ -127,12 +127,13 @@ def test_cache_first_loading_matches_model(spark, data_root, folder):
         assert [[o["licencePlate"], o["openCallSuccessfulTime"], o["closeCallSuccessfulTime"]] for o in json.loads(doc)] == by_user[u]
 
 
-def test_reservation_document_encoding(spark):
+def test_reservation_document_encoding(spark, scratch_dir):
     # Made-up plate text with characters that must be escaped.
     rows = [(1, "A<B>&C ø", 5, 6), (1, None, None, None)]
     users = spark.createDataFrame([(1, "R", None, None, None), (2, "S", None, None, None)], S.USERS)
-    docs = {r["user_id"]: r["doc"] for r in SN.reservation_snapshot_docs(users, spark.createDataFrame(rows, S.RESERVATIONS)).collect()}
-    assert docs[2] == "[]"
+    write_snapshot_lines(SN.reservation_snapshot_lines(users, spark.createDataFrame(rows, S.RESERVATIONS)), scratch_dir, "reservations.json")
+    docs = {r["user_id"]: r["doc"] for r in scan_snapshots(spark, scratch_dir, "reservations.json").collect()}
+    assert json.loads(docs[2]) == [] and len(json.loads(docs[1])) == 2
     assert '{"licencePlate":"A\\u003cB\\u003e\\u0026C ø","openCallSuccessfulTime":5,"closeCallSuccessfulTime":6}' in docs[1]
     assert '{"licencePlate":"","openCallSuccessfulTime":0,"closeCallSuccessfulTime":0}' in docs[1]
 
@@ -144,9 +145,9 @@ def test_snapshot_round_trips(spark, data_root, folder, scratch_dir):
     reservations = read_table(spark, path, "reservations")
     invoices = read_table(spark, path, "invoices")
     vouchers = read_table(spark, path, "vouchers")
-    write_snapshots(SN.reservation_snapshot_docs(users, reservations), scratch_dir, "reservations.json")
-    write_snapshots(
-        SN.financial_snapshot_docs(users, T.invoices_to_bills(invoices), vouchers), scratch_dir, "financials.json"
+    write_snapshot_lines(SN.reservation_snapshot_lines(users, reservations), scratch_dir, "reservations.json")
+    write_snapshot_lines(
+        SN.financial_snapshot_lines(users, T.invoices_to_bills(invoices), vouchers), scratch_dir, "financials.json"
     )
     back = scan_snapshots(spark, scratch_dir, "reservations.json").unionByName(
         scan_snapshots(spark, scratch_dir, "financials.json")
@@ -159,3 +160,16 @@ def test_snapshot_round_trips(spark, data_root, folder, scratch_dir):
     vou = T.fill_voucher_zero_values(vouchers.join(users.select("user_id"), "user_id", "left_semi"))
     assert support.spark_rows(C.convert_voucher_cache(back)) == support.spark_rows(vou)
     assert back.select("user_id").distinct().count() == users.count()
+
+
+def test_items_of_a_large_document_are_written_in_one_file(spark, scratch_dir):
+    """Every item on its own line, between the brackets, however the rows were spread before."""
+    users = spark.createDataFrame([(1, "R", None, None, None), (2, "S", None, None, None)], S.USERS)
+    trips = spark.range(0, 60_000, 1, 9).selectExpr("1 + id % 3 AS user_id", "'A' AS plate", "id AS start_s", "id AS end_s")
+    path = write_snapshot_lines(SN.reservation_snapshot_lines(users, trips), scratch_dir, "reservations.json")
+    assert sorted(f for f in os.listdir(path) if f.startswith("user_id=")) == ["user_id=1", "user_id=2"]
+    (file,) = [f for f in os.listdir(os.path.join(path, "user_id=1")) if f.endswith(".txt")]
+    with open(os.path.join(path, "user_id=1", file)) as lines:
+        text = lines.read()
+    assert text.count("\n") == 20_002 and text.startswith("[\n{") and text.endswith("}\n]\n")
+    assert sorted(o["openCallSuccessfulTime"] for o in json.loads(text)) == list(range(0, 60_000, 3))
