@@ -53,9 +53,10 @@ def lay_out(records: DataFrame, key: str, file_bytes: int = FILE_BYTES) -> DataF
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """file, offset and hash of each record; what is listed twice at an offset is hashed together."""
-    hashed = records.select("file", "offset", F.sha2("record", 256).alias("hash"))
-    return hashed.groupBy("file", "offset").agg(F.sha2(_joined(F.collect_set("hash")), 256).alias("hash"))
+    """file, offset and hash of each record; all that is listed at an offset is hashed together, copies counted."""
+    hashed = records.select("file", "offset", F.sha2("record", 256).alias("hash")).groupBy("file", "offset", "hash").count()
+    listed = F.concat_ws(":", F.col("count").cast("string"), "hash")
+    return hashed.groupBy("file", "offset").agg(F.sha2(_joined(F.collect_set(listed)), 256).alias("hash"))
 
 
 def _joined(hashes: Column) -> Column:
@@ -89,7 +90,8 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """The records in which ``replica`` differs from ``primary``: file, offset and status.
 
     Both have file, offset and record. status is 'missing' (only in the
-    primary), 'added' (only in the replica) or 'changed'. Equal archives,
+    primary), 'added' (only in the replica) or 'changed', which includes a
+    record that is listed another number of times. Equal archives,
     empty ones too, give no rows; rows with a null file or offset are in no
     archive and are left out.
     """

@@ -91,4 +91,6 @@ def test_audit_finds_each_damaged_record(spark):
     found = audit(archive, copy).join(archive, ["file", "offset"]).select("id", "status").collect()
     assert sorted(map(tuple, found)) == [(7, "changed"), (70, "missing")]
     assert [r["status"] for r in audit(copy, archive).orderBy("status").collect()] == ["added", "changed"]
+    twice = archive.union(archive.filter("id = 7"))
+    assert [r["status"] for r in audit(archive, twice).collect()] == ["changed"]
     assert audit(archive, archive).count() == 0 and audit(archive.limit(0), archive.limit(0)).count() == 0
