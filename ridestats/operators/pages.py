@@ -86,6 +86,7 @@ def latest_pages(pages: DataFrame, each_landing: bool = False) -> DataFrame:
         (~same).alias("conflict"),
         "first_fetched_at",
         "failed_rows",
+        F.col("hi.digest").alias("digest"),
     )
 
 
@@ -127,18 +128,22 @@ CHECK_COLUMNS = (
 )
 
 
-def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Decode the latest attempt of every page, once.
+ITEM_COLUMNS = ("user_doc", "reservation_items", "invoice_items", "voucher_edges")
+
+DECODED_COLUMNS = ("decodes", "api_error", "n_items", *ITEM_COLUMNS)
 
-    Adds the sequence position ``idx``; ``decodes``, ``api_error``,
-    ``n_items``, ``good`` and ``empty``; and the typed items of the page's
+
+def decode_bodies(pages: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep``, and what each ``body`` decodes to as a response of its ``feed``.
+
+    Adds ``decodes``, ``api_error``, ``n_items`` and the typed items of the
     feed (``user_doc``, ``reservation_items``, ``invoice_items`` or
     ``voucher_edges``; the others are null). Each body is parsed by exactly
     one guarded ``from_json`` in a single projection, so one scan serves all
     four feeds.
     """
     feed = F.col("feed")
-    parsed = latest.select(
+    parsed = pages.select(
         "*",
         *[
             F.when(feed == name, J.decode(F.col("body"), schema, keys)).alias(f"_p_{name}")
@@ -167,11 +172,8 @@ def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
         .when(feed == "invoices", _size(invoices))
         .when(feed == "vouchers", _size(edges))
     )
-    idx = sequence_index(feed, F.col("page_cursor"))
-    checked = parsed.select(
-        *CHECK_COLUMNS,
-        *(["body"] if keep_body else []),
-        idx.alias("idx"),
+    return parsed.select(
+        *keep,
         F.coalesce(decodes, F.lit(False)).alias("decodes"),
         F.coalesce(api_error, F.lit(False)).alias("api_error"),
         n_items.cast("int").alias("n_items"),
@@ -180,6 +182,16 @@ def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
         invoices.alias("invoice_items"),
         edges.alias("voucher_edges"),
     )
+
+
+def judge_pages(decoded: DataFrame, keep_body: bool = False) -> DataFrame:
+    """Landed pages with their decoded bodies, judged by their place in the feed.
+
+    Adds the sequence position ``idx``, and whether a page is ``good`` and
+    ``empty``.
+    """
+    idx = sequence_index(F.col("feed"), F.col("page_cursor"))
+    checked = decoded.select(*CHECK_COLUMNS, *(["body"] if keep_body else []), idx.alias("idx"), *DECODED_COLUMNS)
     good = (
         F.col("idx").isNotNull()
         & ~F.col("conflict")
@@ -192,7 +204,10 @@ def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
     )
 
 
-ITEM_COLUMNS = ("user_doc", "reservation_items", "invoice_items", "voucher_edges")
+def decode_pages(latest: DataFrame, keep_body: bool = False) -> DataFrame:
+    """The latest attempt of every page, decoded and judged."""
+    kept = [*CHECK_COLUMNS, *(["body"] if keep_body else [])]
+    return judge_pages(decode_bodies(latest, *kept), keep_body)
 
 
 def check_pages(pages: DataFrame, keep_body: bool = False, items: bool = True) -> DataFrame:

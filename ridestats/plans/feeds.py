@@ -17,6 +17,7 @@ from ridestats.operators import feeds as FD
 from ridestats.operators import pages as P
 from ridestats.plans.inputs import landed, landed_from
 from ridestats.session import work_dir
+from ridestats.sources.page_store import PageStore
 from ridestats.sources.tables import read_table, write_table
 
 
@@ -55,6 +56,15 @@ def feed_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.feed_landing_summary(src.checks, src.summary)
 
 
+def distinct_page_bodies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What each different response body decodes to, and how many landed pages have it as their latest.
+
+    ``store_dir`` keeps the decoded bodies for the next run, which parses new ones only.
+    """
+    store = PageStore(spark, store_dir or work_dir(spark, "decoded_pages"))
+    return store.body_usage(_pages(spark, data_dir))
+
+
 def repeated_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     src = landed(spark, data_dir)
     return FD.repeated_feed_items(src.pages, src.checks, src.summary)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridestats.operators import cache as C
 from ridestats.operators import pages as P
 from ridestats.session import materialize
+from ridestats.sources.page_store import PageStore
 from ridestats.sources.tables import read_table
 
 
@@ -41,6 +42,11 @@ def landed(spark: SparkSession, data_dir: str, items: bool = True) -> Landed:
     return landed_from(read_table(spark, data_dir, "api_pages"), items)
 
 
+def landed_with_store(pages: DataFrame, store: PageStore) -> Landed:
+    """As ``landed_from``, but only bodies that ``store`` doesn't hold yet are parsed, and added to it."""
+    return Landed(pages, materialize(store.check_pages(pages)))
+
+
 def decoded_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache_files table, every document decoded once."""
     return materialize(C.decode_cache_files(read_table(spark, data_dir, "cache_files")))

@@ -21,9 +21,10 @@ from ridestats.operators import transforms as T
 from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
 from ridestats.plans import typed
-from ridestats.plans.inputs import Landed, landed, landed_from
+from ridestats.plans.inputs import Landed, landed, landed_from, landed_with_store
 from ridestats.session import materialize, work_dir
 from ridestats.sources.buckets import BucketedTables
+from ridestats.sources.page_store import PageStore
 from ridestats.sources.snapshots import (
     read_financial_snapshots,
     read_reservation_snapshots,
@@ -102,13 +103,18 @@ def refresh_tables(tables: BucketedTables, src: Landed) -> BucketedTables:
     return tables.replace("usage_report", accounts, report)
 
 
-def refresh_published_tables(spark: SparkSession, root: str, pages_dir: str) -> DataFrame:
+def refresh_published_tables(
+    spark: SparkSession, root: str, pages_dir: str, decoded_dir: str | None = None
+) -> DataFrame:
     """One night over the tables published under ``root``; returns the usage report of all accounts.
 
     The new version is published when all of it is written. A night that
     stops earlier leaves the tables as they were, and can simply run again.
+    ``decoded_dir`` keeps decoded pages from night to night; with it, pages
+    that earlier nights have seen are not parsed again.
     """
-    src = landed(spark, pages_dir)
+    pages = read_table(spark, pages_dir, "api_pages")
+    src = landed_with_store(pages, PageStore(spark, decoded_dir)) if decoded_dir else landed_from(pages)
     write_table(P.quarantine_failed_feeds(src.pages, src.summary), os.path.join(root, "quarantine", uuid.uuid4().hex))
     tables = refresh_tables(BucketedTables.open(spark, root), src)
     tables.publish()
