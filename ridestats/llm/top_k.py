@@ -7,6 +7,10 @@ first few coordinates. By Cauchy-Schwarz, the rest adds at most the product
 of the two remaining lengths: a candidate whose partial sum and bound stay
 below a query's k-th best score so far is out. What is left is scored in full
 on the unrotated integers, so the result is exact.
+
+The queries meet the longest candidates first. Their k-th best scores there
+tell how long any other candidate must be to matter: shorter ones are never
+shuffled, and blocks of them never meet the queries that they can't serve.
 """
 
 from __future__ import annotations
@@ -20,10 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridestats.llm.common import fold_sums
+from ridestats.session import materialize
 
 #: Rows of a block of queries, and of a block of candidates.
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 2048
 
+#: The longest candidates, which all queries meet first.
+FIRST = 256
+
 #: Share of the coordinates that the partial sums cover.
 LEADING = 0.25
 
@@ -41,7 +49,11 @@ def scaled_vectors(vectors: DataFrame, scale: int = 256, *keep: str) -> DataFram
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Blocks of up to ``rows`` vectors in the order of the partitions: ids and packed components."""
+    """Blocks of up to ``rows`` vectors in the order of the partitions: ids, packed components, greatest length."""
+
+    def block(ids, held) -> pd.DataFrame:
+        data = np.stack(held)
+        return pd.DataFrame({"ids": [ids], "data": [data.tobytes()], "longest": [np.linalg.norm(data, axis=1).max()]})
 
     def pack(batches):
         ids, held = [], []
@@ -50,12 +62,12 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
                 ids.append(vec_id)
                 held.append(vector)
                 if len(ids) == rows:
-                    yield pd.DataFrame({"ids": [ids], "data": [np.stack(held).tobytes()]})
+                    yield block(ids, held)
                     ids, held = [], []
         if ids:
-            yield pd.DataFrame({"ids": [ids], "data": [np.stack(held).tobytes()]})
+            yield block(ids, held)
 
-    return vectors.select("vec_id", "vector").mapInPandas(pack, "ids array<bigint>, data binary")
+    return vectors.select("vec_id", "vector").mapInPandas(pack, "ids array<bigint>, data binary, longest double")
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -83,10 +95,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     rotation = np.linalg.eigh(gram)[1][:, ::-1]
 
     length = reduce(lambda a, b: a + b, [F.col("vector")[i] * F.col("vector")[i] for i in range(size)])
-    dealt = candidates.repartition(F.xxhash64("vec_id")).sortWithinPartitions(F.desc(length), "vec_id")
-    pairs = _blocks(dealt, CANDIDATE_BLOCK).crossJoin(
-        _blocks(queries, QUERY_BLOCK).select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    )
+    first = candidates.select("vec_id", length.alias("length")).orderBy(F.desc("length"), "vec_id").limit(FIRST)
+    first = candidates.join(first.select("vec_id").distinct(), "vec_id", "left_semi").limit(FIRST)
+    asked = materialize(_with_least_length(_blocks(queries, QUERY_BLOCK), _blocks(first, FIRST), rotation, k))
+    least = asked.agg(F.min("least_length")).first()[0] or 0.0
+    dealt = candidates.filter(F.sqrt(length) >= least)
+    dealt = dealt.repartition(F.xxhash64("vec_id")).sortWithinPartitions(F.desc(length), "vec_id")
+    pairs = _blocks(dealt, CANDIDATE_BLOCK).join(asked, F.col("longest") >= F.col("least_length"))
+    pairs = pairs.select("ids", "data", "query_ids", "query_data")
 
     def search(batches):
         best: dict[tuple, _Best] = {}
@@ -105,6 +121,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _with_least_length(queries: DataFrame, first: DataFrame, rotation: np.ndarray, k: int) -> DataFrame:
+    """Blocks of queries (query_ids, query_data) with the length that other candidates need to matter.
+
+    ``first`` is one block of candidates, or none if there are none at all.
+    """
+
+    def meet(batches):
+        for batch in batches:
+            for query_ids, query_data, ids, data in batch.itertuples(index=False):
+                best = _Best(np.array(query_ids), np.frombuffer(query_data).reshape(len(query_ids), -1), rotation, k)
+                best.add(np.array(ids), np.frombuffer(data).reshape(len(ids), -1))
+                yield pd.DataFrame({"query_ids": [query_ids], "query_data": [query_data], "least_length": [best.least_length()]})
+
+    pairs = queries.select(F.col("ids").alias("query_ids"), F.col("data").alias("query_data")).crossJoin(first.select("ids", "data"))
+    return pairs.mapInPandas(meet, "query_ids array<bigint>, query_data binary, least_length double")
+
+
 class _Best:
     """The best candidates so far for a block of queries."""
 
@@ -148,5 +181,10 @@ class _Best:
         full = place == self.k - 1
         self.least[query[full]] = score[full]
 
+    def least_length(self) -> float:
+        """Shorter candidates can't reach any query's k-th best score so far; 0 if all may."""
+        # One less than the score leaves room for rounding. A query of length 0 scores 0 with all.
+        return max(0.0, float(((self.least - 1) / np.maximum(self.length, 1e-9)).min()))
+
     def rows(self) -> pd.DataFrame:
         return pd.DataFrame({"query_id": self.ids[self.query], "vec_id": self.found, "score": self.score})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestats.llm.mixing import mix_plan, mixed_documents, source_targets
 from ridestats.llm.sharding import assign_shards, jump_hash
-from ridestats.llm.top_k import scaled_vectors, top_k
+from ridestats.llm.top_k import _blocks, _with_least_length, scaled_vectors, top_k
 from ridestats.llm.warc import audit, lay_out, resource_record
 
 from corpus_texts import prose
@@ -82,6 +82,15 @@ def test_top_k_equals_brute_force(spark):
     assert len(found) == 43 and top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_most_short_candidates_are_out_before_they_meet_queries(spark):
+    random = np.random.default_rng(3)
+    data = random.normal(size=(2000, 8)) * np.where(np.arange(2000) < 200, 1000, 10)[:, None]
+    vectors = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id bigint, vector array<double>")
+    first, queries = vectors.filter("vec_id < 200").coalesce(1), vectors.filter("vec_id % 20 = 0").coalesce(1)
+    least = _with_least_length(_blocks(queries, 50), _blocks(first, 200), np.eye(8), 5).collect()
+    assert len(least) == 2 and min(row["least_length"] for row in least) > np.linalg.norm(data[200:], axis=1).max()
+
+
 def test_audit_finds_each_damaged_record(spark):
     body = F.concat(F.lit("page "), F.repeat(F.col("id").cast("string"), 300))
     record = resource_record(F.concat(F.lit("http://example.org/"), F.col("id")), "2026-01-01T00:00:00Z", "text/html", body)
