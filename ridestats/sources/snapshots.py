@@ -2,8 +2,13 @@
 
 Layout: ``<root>/<kind>/user_id=<n>/<file>``, where ``kind`` is
 ``reservations`` or ``financials``. Writing replaces only the accounts
-written (dynamic partition overwrite), so refreshing a broken document
-leaves every other account's file alone. Reading takes each file whole.
+written, so refreshing a broken document leaves every other account's file
+alone. Reading takes each file whole.
+
+On disks and mounts, Python tasks write the files: Hadoop's local file system
+starts several processes for each file and folder to set their rights, which
+takes a hundred times as long as writing a small document. Elsewhere Spark's
+own writer does it.
 
 Snapshots are the interchange format of the cache; large tables belong in
 Parquet, converted once (see ``convert_*`` jobs).
@@ -12,7 +17,11 @@ Parquet, converted once (see ``convert_*`` jobs).
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +47,78 @@ def _spread_over_writers(docs: DataFrame) -> DataFrame:
     return docs.repartition(writers, F.xxhash64("user_id"))
 
 
+def _local_path(spark: SparkSession, path: str) -> str | None:
+    """The plain path of a folder on a disk or mount, None on any other file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = files.makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _write_accounts(rows: DataFrame, path: str) -> str:
+    """Write lines (user_id, value) as one file per account, in place of the account's earlier file.
+
+    All lines of an account are in one partition, one after another.
+    """
+    folder = _local_path(rows.sparkSession, path)
+    if folder:
+        os.makedirs(folder, exist_ok=True)
+        _write_local_files(rows, folder)
+    else:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("user_id")
+            .text(path)
+        )
+    return path
+
+
+def _write_local_files(rows: DataFrame, folder: str) -> None:
+    """``_write_accounts`` on a disk or mount that all tasks share.
+
+    A file appears when it is whole. A task that runs again replaces its own
+    files; an account's file of an earlier write is kept under a hidden name,
+    which readers pass over.
+    """
+    name = f"part-{uuid.uuid4().hex}.txt"
+
+    def publish(account: int, hidden: str) -> None:
+        home = os.path.join(folder, f"user_id={account}")
+        os.makedirs(home, exist_ok=True)
+        for earlier in os.listdir(home):
+            if earlier != name and not earlier.startswith((".", "_")):
+                os.replace(os.path.join(home, earlier), os.path.join(home, f".{earlier}.replaced"))
+        os.replace(hidden, os.path.join(home, name))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+        account, file, written = None, None, 0
+        for batch in batches:
+            accounts = batch.column("user_id").to_numpy()
+            starts = [0, *(np.flatnonzero(np.diff(accounts)) + 1).tolist(), len(accounts)]
+            for start, end in zip(starts[:-1], starts[1:]):
+                if start == end:
+                    continue
+                if file is None or accounts[start] != account:
+                    if file is not None:
+                        file.close()
+                        publish(account, hidden)
+                    account, file, written = int(accounts[start]), open(hidden, "wb"), written + 1
+                for line in batch.column("value").slice(start, end - start).cast(pa.binary()).to_pylist():
+                    file.write(line + b"\n")
+        if file is not None:
+            file.close()
+            publish(account, hidden)
+        yield pa.RecordBatch.from_pydict({"files": [written]})
+
+    rows.select("user_id", "value").mapInArrow(write, "files bigint").agg(F.sum("files")).collect()
+
+
 def write_snapshots(docs: DataFrame, root: str, file_name: str) -> str:
     """Write ``docs`` (user_id, doc) as one file per account; returns the folder."""
-    path = kind_path(root, file_name)
-    (
-        _spread_over_writers(docs.select("user_id", "doc"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("user_id")
-        .text(path)
-    )
-    return path
+    rows = _spread_over_writers(docs.select("user_id", F.col("doc").alias("value")))
+    return _write_accounts(rows.sortWithinPartitions("user_id"), kind_path(root, file_name))
 
 
 def write_snapshot_lines(lines: DataFrame, root: str, file_name: str) -> str:
@@ -66,17 +136,9 @@ def write_snapshot_lines(lines: DataFrame, root: str, file_name: str) -> str:
     whole = F.first("part").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) == 0
     # With this number of partitions by user_id, accounts are spread over all writers.
     placed = lines.repartition(writers, "user_id").select("user_id", "part", F.concat(comma, "line").alias("value"), whole.alias("whole"))
-    (
-        placed.filter("whole")
-        # The order that the files need, the item without a comma first; Spark keeps it when it writes.
-        .sortWithinPartitions("user_id", "part", F.col("value").startswith(","))
-        .select("user_id", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("user_id")
-        .text(path)
-    )
-    return path
+    # The order that the files need, the item without a comma first; Spark keeps it when it writes.
+    in_files = placed.filter("whole").sortWithinPartitions("user_id", "part", F.col("value").startswith(","))
+    return _write_accounts(in_files.select("user_id", "value"), path)
 
 
 def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:

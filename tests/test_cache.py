@@ -17,7 +17,7 @@ from ridestats.operators import cache as C
 from ridestats.operators import pages as P
 from ridestats.operators import snapshots as SN
 from ridestats.operators import transforms as T
-from ridestats.sources.snapshots import scan_snapshots, write_snapshot_lines
+from ridestats.sources.snapshots import scan_snapshots, write_snapshot_lines, write_snapshots
 from ridestats.sources.tables import read_table
 
 # Every cached document and page built in this file is made up for the
@@ -173,3 +173,21 @@ def test_items_of_a_large_document_are_written_in_one_file(spark, scratch_dir):
         text = lines.read()
     assert text.count("\n") == 20_002 and text.startswith("[\n{") and text.endswith("}\n]\n")
     assert sorted(o["openCallSuccessfulTime"] for o in json.loads(text)) == list(range(0, 60_000, 3))
+
+
+def test_a_written_account_has_one_file_and_leaves_the_others_alone(spark, scratch_dir):
+    """On a disk nothing but the document is written, and writing an account again replaces it."""
+
+    def write(docs):
+        return write_snapshots(spark.createDataFrame(docs, "user_id bigint, doc string"), scratch_dir, "reservations.json")
+
+    def files(account):
+        return [f for f in os.listdir(os.path.join(path, f"user_id={account}")) if not f.endswith(".replaced")]
+
+    path = write([(n, f"[{n}]") for n in range(-1, 40)])
+    assert all(len(files(n)) == 1 for n in range(-1, 40))
+    kept = files(2)
+    write([(1, "[]"), (50, "ø")])
+    docs = {r["user_id"]: r["doc"] for r in scan_snapshots(spark, scratch_dir, "reservations.json").collect()}
+    assert docs == {n: f"[{n}]" for n in range(-1, 40)} | {1: "[]", 50: "ø"}
+    assert files(2) == kept and len(files(1)) == 1
