@@ -56,3 +56,10 @@ def test_vouchers_round_trip(spark, data_root, scratch_dir, folder):
     assert got.columns == expected.columns
     a, b = support.spark_rows(got), support.spark_rows(expected)
     assert a == b, support.diff(a, b)
+
+
+def test_financial_documents_are_the_only_files(spark, data_root, scratch_dir):
+    nightly.write_financial_snapshots(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    folder = os.path.join(scratch_dir, "financials")
+    accounts = os.listdir(folder)
+    assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
