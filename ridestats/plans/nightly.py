@@ -172,23 +172,31 @@ def usage_report_from_pages(spark: SparkSession, data_dir: str, out_dir: str | N
     return U.usage_report_from_pages(src.checks, src.summary)
 
 
-def write_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each account's reservations as one reservations.json file; return them."""
-    out = out_dir or work_dir(spark, "reservation_snapshots")
+def _write_reservations(spark: SparkSession, data_dir: str, out: str) -> None:
     lines = SN.reservation_snapshot_lines(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "reservations"))
     write_snapshot_lines(lines, out, "reservations.json")
-    return scan_snapshots(spark, out, "reservations.json").select("user_id", "file_name", "doc")
 
 
-def write_financial_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each account's bills and vouchers as one financials.json file; return them."""
-    out = out_dir or work_dir(spark, "financial_snapshots")
+def _write_financials(spark: SparkSession, data_dir: str, out: str) -> None:
     lines = SN.financial_snapshot_lines(
         read_table(spark, data_dir, "users"),
         T.invoices_to_bills(read_table(spark, data_dir, "invoices")),
         read_table(spark, data_dir, "vouchers"),
     )
     write_snapshot_lines(lines, out, "financials.json")
+
+
+def write_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each account's reservations as one reservations.json file; return them."""
+    out = out_dir or work_dir(spark, "reservation_snapshots")
+    _write_reservations(spark, data_dir, out)
+    return scan_snapshots(spark, out, "reservations.json").select("user_id", "file_name", "doc")
+
+
+def write_financial_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each account's bills and vouchers as one financials.json file; return them."""
+    out = out_dir or work_dir(spark, "financial_snapshots")
+    _write_financials(spark, data_dir, out)
     return scan_snapshots(spark, out, "financials.json").select("user_id", "file_name", "doc")
 
 
@@ -206,7 +214,7 @@ def scan_reservation_snapshots(spark: SparkSession, data_dir: str, out_dir: str
 def scan_bill_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bills read back from the financials.json snapshots of every account."""
     out = out_dir or work_dir(spark, "scan_bill_snapshots")
-    write_financial_snapshots(spark, data_dir, out)
+    _write_financials(spark, data_dir, out)
     return read_financial_snapshots(spark, out)[0]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridestats.functions import values as V
 from ridestats.operators import transforms as T
 from ridestats.plans import nightly
+from ridestats.sources import snapshots
 from ridestats.sources.tables import read_table
 
 
@@ -58,6 +59,17 @@ def test_vouchers_round_trip(spark, data_root, scratch_dir, folder):
     assert a == b, support.diff(a, b)
 
 
+@pytest.mark.parametrize("scan", ["scan_bill_snapshots"])
+def test_scans_list_the_folder_once(spark, data_root, scratch_dir, monkeypatch, scan):
+    """Listing takes a while with a folder for each account, so only the reader does it."""
+    listed = []
+    list_once = snapshots.scan_snapshots
+    for module in (nightly, snapshots):
+        monkeypatch.setattr(module, "scan_snapshots", lambda *args: listed.append(args) or list_once(*args))
+    assert getattr(nightly, scan)(spark, os.path.join(data_root, "sf0.001"), scratch_dir).count() > 0
+    assert len(listed) == 1
+
+
 def test_financial_documents_are_the_only_files(spark, data_root, scratch_dir):
     nightly.write_financial_snapshots(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
     folder = os.path.join(scratch_dir, "financials")
