@@ -59,7 +59,7 @@ def test_vouchers_round_trip(spark, data_root, scratch_dir, folder):
     assert a == b, support.diff(a, b)
 
 
-@pytest.mark.parametrize("scan", ["scan_reservation_snapshots", "scan_bill_snapshots"])
+@pytest.mark.parametrize("scan", ["scan_reservation_snapshots", "scan_bill_snapshots", "scan_voucher_snapshots"])
 def test_scans_list_the_folder_once(spark, data_root, scratch_dir, monkeypatch, scan):
     """Listing takes a while with a folder for each account, so only the reader does it."""
     listed = []
