@@ -17,6 +17,7 @@ from ridestats.functions import values as V
 from ridestats.operators import metrics as M
 from ridestats.operators import transforms as T
 from ridestats.operators.running import running
+from ridestats.session import materialize
 
 _MINUTES = "decimal(38,4)"
 
@@ -59,13 +60,14 @@ def voucher_ledger(reservations: DataFrame, vouchers: DataFrame, threshold: int
     month = F.floor(F.col("at") / SLICE_SECONDS)
     minutes = _amount(F.coalesce("minutes", F.lit(0)))
     sums = {"granted": ("sum", _amount(F.coalesce("value", F.lit(0)))), "driven": ("sum", minutes), "bought_so_far": ("sum", F.col("bought"))}
-    events = running(events, ["user_id"], month, order, sums)
+    # Each pass reads the rows before it twice, so they are worked out once and kept.
+    events = materialize(running(events, ["user_id"], month, order, sums))
 
     # A trip that found too few minutes leaves the line used up to where it was granted.
     shortage = F.when(is_trip, F.col("granted") - F.col("driven"))
     # Repeated rows are equal in ``order``; their totals keep them in the order taken above.
     again = [*order, "driven", "granted"]
-    events = running(events, ["user_id"], month, again, {"least": ("min", shortage)}, before=True)
+    events = materialize(running(events, ["user_id"], month, again, {"least": ("min", shortage)}, before=True))
     used_before = _amount(F.col("driven") - minutes + F.least(F.lit(0), F.coalesce("least", F.lit(0))))
     used = _amount(F.least(used_before + minutes, F.col("granted")))
     lines = events.select(
@@ -80,7 +82,7 @@ def voucher_ledger(reservations: DataFrame, vouchers: DataFrame, threshold: int
     lines = running(lines, ["user_id"], piece, along, {"voucher": ("max", begins)})
     within = F.when(F.col("voucher.is_bought"), F.col("place") - F.col("voucher.place")).otherwise(0)
     bought = F.when(is_trip, F.coalesce(F.col("voucher.bought") + within, F.lit(0))).cast(_MINUTES)
-    lines = lines.filter(is_trip).withColumn("bought_used", bought)
+    lines = materialize(lines.filter(is_trip).withColumn("bought_used", bought))
     lines = running(lines, ["user_id"], piece, along, {"bought_before": ("max", F.col("bought_used"))}, before=True)
     by_bought = _amount(F.col("bought_used") - F.coalesce("bought_before", F.lit(0)))
     return lines.select(

@@ -82,3 +82,11 @@ def test_statements_add_up(spark):
         expected.add((user, year, month, trips, minutes, granted_, used, paid, balance[user], invoices, spent))
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert min(r["voucher_balance"] for r in found) >= 0
+
+
+def test_each_pass_reads_the_one_before_it_not_the_tables_again(spark):
+    trips = spark.createDataFrame([(1, "A", 600, 1200)], S.RESERVATIONS)
+    vouchers = spark.createDataFrame([(1, None, Decimal(5))], S.VOUCHERS)
+    ledger = L.voucher_ledger(trips, vouchers)
+    assert [(r["free_minutes"], r["paid_minutes"]) for r in ledger.collect()] == [(5, 5)]
+    assert ledger._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 2
