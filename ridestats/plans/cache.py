@@ -71,7 +71,7 @@ def _refresh(spark, data_dir, name, build, file_name, out_dir):
     """
     out = out_dir or work_dir(spark, name)
     src = landed(spark, data_dir)
-    status = C.account_load_status(_decoded(spark, data_dir), src.summary)
+    status = materialize(C.account_load_status(_decoded(spark, data_dir), src.summary))
     write_snapshots(build(status, src.checks, src.summary), out, file_name)
     source = "reservations_source" if file_name == C.RESERVATIONS_FILE else "financials_source"
     refreshed = status.filter(F.col(source) == "feed").select("user_id")

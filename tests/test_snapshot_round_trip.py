@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridestats.functions import values as V
 from ridestats.operators import transforms as T
-from ridestats.plans import nightly
+from ridestats.plans import cache, nightly
 from ridestats.sources import snapshots
 from ridestats.sources.tables import read_table
 
@@ -75,3 +75,10 @@ def test_financial_documents_are_the_only_files(spark, data_root, scratch_dir):
     folder = os.path.join(scratch_dir, "financials")
     accounts = os.listdir(folder)
     assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
+
+
+@pytest.mark.parametrize("refresh", [cache.refresh_financial_cache])
+def test_a_refresh_decodes_old_documents_before_it_returns(spark, data_root, scratch_dir, refresh):
+    """Its rows come from the new files; reading them doesn't decode the cached table again."""
+    files = refresh(spark, os.path.join(data_root, "sf0.01"), scratch_dir).inputFiles()
+    assert files and not any("cache_files.parquet" in file for file in files)
