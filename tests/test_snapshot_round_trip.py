@@ -77,7 +77,7 @@ def test_financial_documents_are_the_only_files(spark, data_root, scratch_dir):
     assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
 
 
-@pytest.mark.parametrize("refresh", [cache.refresh_financial_cache])
+@pytest.mark.parametrize("refresh", [cache.refresh_financial_cache, cache.refresh_reservation_cache])
 def test_a_refresh_decodes_old_documents_before_it_returns(spark, data_root, scratch_dir, refresh):
     """Its rows come from the new files; reading them doesn't decode the cached table again."""
     files = refresh(spark, os.path.join(data_root, "sf0.01"), scratch_dir).inputFiles()
