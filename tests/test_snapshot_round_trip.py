@@ -82,3 +82,10 @@ def test_a_refresh_decodes_old_documents_before_it_returns(spark, data_root, scr
     """Its rows come from the new files; reading them doesn't decode the cached table again."""
     files = refresh(spark, os.path.join(data_root, "sf0.01"), scratch_dir).inputFiles()
     assert files and not any("cache_files.parquet" in file for file in files)
+
+
+def test_loading_bills_writes_only_documents(spark, data_root, scratch_dir):
+    cache.load_bills_cache_first(spark, os.path.join(data_root, "sf0.01"), scratch_dir)
+    folder = os.path.join(scratch_dir, "snapshots", "financials")
+    accounts = os.listdir(folder)
+    assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
