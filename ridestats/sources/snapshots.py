@@ -5,10 +5,11 @@ Layout: ``<root>/<kind>/user_id=<n>/<file>``, where ``kind`` is
 written, so refreshing a broken document leaves every other account's file
 alone. Reading takes each file whole.
 
-On disks and mounts, Python tasks write the files: Hadoop's local file system
-starts several processes for each file and folder to set their rights, which
-takes a hundred times as long as writing a small document. Elsewhere Spark's
-own writer does it.
+On disks and mounts, Python tasks write and read the files: Hadoop's local file
+system starts several processes for each file and folder to set their rights,
+which takes a hundred times as long as writing a small document, and Spark's
+reader lists every account's folder before it plans a task for each few files.
+Elsewhere Spark's own writer and reader do it.
 
 Snapshots are the interchange format of the cache; large tables belong in
 Parquet, converted once (see ``convert_*`` jobs).
@@ -17,8 +18,10 @@ Parquet, converted once (see ``convert_*`` jobs).
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestats.operators import cache as C
+from ridestats.session import stored
 
 KINDS = {"reservations.json": "reservations", "financials.json": "financials"}
 
+#: Documents go from a reading task to Spark when they have so many bytes together.
+BATCH_BYTES = 8_000_000
+
 
 def kind_path(root: str, file_name: str) -> str:
     return os.path.join(root, KINDS[file_name])
@@ -141,6 +148,41 @@ def write_snapshot_lines(lines: DataFrame, root: str, file_name: str) -> str:
     return _write_accounts(in_files.select("user_id", "value"), path)
 
 
+def _read_local_files(spark: SparkSession, folder: str) -> DataFrame:
+    """user_id, value and modified_at of every account's file under ``folder``, on a disk or mount that all tasks share.
+
+    One task lists the names of the account folders, and all tasks share the
+    reading. Hidden and empty files are passed over, as Spark's reader does.
+    """
+
+    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with os.scandir(folder) as entries:
+            accounts = (int(found[1]) for e in entries if (found := re.fullmatch(r"user_id=(-?\d+)", e.name)))
+            for some in batched(accounts, 10_000):
+                yield pa.RecordBatch.from_pydict({"user_id": some})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("user_id", pa.int64()), ("value", pa.binary()), ("modified", pa.int64())])
+        rows, size = [], 0
+        for account in (a for batch in batches for a in batch.column("user_id").to_pylist()):
+            with os.scandir(os.path.join(folder, f"user_id={account}")) as entries:
+                files = [(e.path, e.stat()) for e in entries if not e.name.startswith((".", "_"))]
+            for path, about in files:
+                if about.st_size:
+                    with open(path, "rb") as file:
+                        rows.append({"user_id": account, "value": file.read(), "modified": about.st_mtime_ns // 1_000_000})
+                    size += about.st_size
+                if size >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    readers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    accounts = stored(spark.range(1, numPartitions=1).mapInArrow(names, "user_id bigint"))
+    files = accounts.repartition(readers, "user_id").mapInArrow(read, "user_id bigint, value binary, modified bigint")
+    return files.select("user_id", F.col("value").cast("string"), F.timestamp_millis("modified").alias("modified_at"))
+
+
 def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     """Read a snapshot folder back as cache rows: user_id, file_name, doc, modified_at.
 
@@ -148,13 +190,17 @@ def scan_snapshots(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     gives no rows.
     """
     path = kind_path(root, file_name)
-    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return raw.select(
-        F.regexp_extract("_metadata.file_path", r"/user_id=(-?\d+)/[^/]*$", 1).cast("bigint").alias("user_id"),
-        F.lit(file_name).alias("file_name"),
-        F.regexp_replace(F.col("value"), r"\n$", "").alias("doc"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    folder = _local_path(spark, path)
+    if folder and os.path.isdir(folder):
+        files = _read_local_files(spark, folder)
+    else:
+        files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
+            F.regexp_extract("_metadata.file_path", r"/user_id=(-?\d+)/[^/]*$", 1).cast("bigint").alias("user_id"),
+            "value",
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+        )
+    doc = F.regexp_replace("value", r"\n$", "")
+    return files.select("user_id", F.lit(file_name).alias("file_name"), doc.alias("doc"), "modified_at")
 
 
 def open_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,19 @@ def test_loading_bills_writes_only_documents(spark, data_root, scratch_dir):
     folder = os.path.join(scratch_dir, "snapshots", "financials")
     accounts = os.listdir(folder)
     assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
+
+
+def test_reading_is_planned_without_every_file(spark, data_root, scratch_dir):
+    """With a file for each of very many accounts, tasks find the files; the plan names a short list only."""
+    documents = nightly.write_financial_snapshots(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
+    assert len(documents.inputFiles()) < 5 < documents.count()
+
+
+def test_hidden_and_empty_files_are_no_documents(spark, scratch_dir):
+    docs = spark.createDataFrame([(-5, "[1]"), (7, "[\u00e6]"), (8, "[]")], "user_id bigint, doc string")
+    folder = snapshots.write_snapshots(docs, scratch_dir, "reservations.json")
+    for name in (".hidden", "_marker", "empty"):
+        with open(os.path.join(folder, "user_id=7", name), "w") as file:
+            file.write("" if name == "empty" else "[2]")
+    found = snapshots.scan_snapshots(spark, scratch_dir, "reservations.json")
+    assert support.spark_rows(found.select("user_id", "doc")) == support.spark_rows(docs)
