@@ -20,7 +20,7 @@ from ridestats.operators import cache as C
 from ridestats.operators import reports as R
 from ridestats.operators import snapshots as SN
 from ridestats.plans.inputs import decoded_cache, landed
-from ridestats.session import materialize, work_dir
+from ridestats.session import materialize, stored, work_dir
 from ridestats.sources.snapshots import open_snapshots, scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table, table_path, write_table
 
@@ -152,7 +152,7 @@ def run_cache_first(
     """
     src = landed(spark, data_dir)
     if cache_dir:
-        decoded = materialize(C.decode_cache_files(_cached_documents(spark, data_dir, cache_dir)))
+        decoded = stored(C.decode_cache_files(_cached_documents(spark, data_dir, cache_dir)))
     else:
         decoded = decoded_cache(spark, data_dir)
     paths = {k: os.path.join(out_dir, k) for k in ("status", "failed", *tables)}
@@ -207,7 +207,7 @@ def usage_report_cache_first(
 
 def usage_report_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten metrics from cached documents alone (a warm-cache run)."""
-    decoded = materialize(_decoded(spark, data_dir))
+    decoded = decoded_cache(spark, data_dir)
     accounts = (
         decoded.filter(F.col("outcome").isin(*C.DECODED))
         .groupBy("user_id")

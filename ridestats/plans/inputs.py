@@ -1,10 +1,10 @@
 """Decoded inputs shared by the jobs over landed pages and cached documents.
 
 A job that derives several results from landed pages decodes every page
-once and materializes the decoded table (a reliable checkpoint in the
-shared folder); the per-feed summary, which every loader joins to, is
-materialized likewise, on first use, so jobs that never read it do not pay
-for it. The bodies themselves are not kept.
+once and stores the decoded table as Parquet in the shared folder, so each
+loader reads its own feed's items only; the per-feed summary, which every
+loader joins to, is stored likewise, on first use, so jobs that never read it
+do not pay for it. The bodies themselves are not kept.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestats.operators import cache as C
 from ridestats.operators import pages as P
-from ridestats.session import materialize
+from ridestats.session import stored
 from ridestats.sources.page_store import PageStore
 from ridestats.sources.tables import read_table
 
@@ -29,12 +29,12 @@ class Landed:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return materialize(P.feed_summary(self.checks))
+        return stored(P.feed_summary(self.checks))
 
 
 def landed_from(pages: DataFrame, items: bool = True) -> Landed:
     """Decoded pages and feed summary of ``pages``, each computed once."""
-    return Landed(pages, materialize(P.check_pages(pages, items=items)))
+    return Landed(pages, stored(P.check_pages(pages, items=items)))
 
 
 def landed(spark: SparkSession, data_dir: str, items: bool = True) -> Landed:
@@ -44,9 +44,9 @@ def landed(spark: SparkSession, data_dir: str, items: bool = True) -> Landed:
 
 def landed_with_store(pages: DataFrame, store: PageStore) -> Landed:
     """As ``landed_from``, but only bodies that ``store`` doesn't hold yet are parsed, and added to it."""
-    return Landed(pages, materialize(store.check_pages(pages)))
+    return Landed(pages, stored(store.check_pages(pages)))
 
 
 def decoded_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache_files table, every document decoded once."""
-    return materialize(C.decode_cache_files(read_table(spark, data_dir, "cache_files")))
+    return stored(C.decode_cache_files(read_table(spark, data_dir, "cache_files")))

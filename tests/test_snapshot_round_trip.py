@@ -91,10 +91,12 @@ def test_loading_bills_writes_only_documents(spark, data_root, scratch_dir):
     assert accounts and all(len(os.listdir(os.path.join(folder, account))) == 1 for account in accounts)
 
 
-def test_reading_is_planned_without_every_file(spark, data_root, scratch_dir):
+def test_reading_is_planned_without_every_file(spark, scratch_dir):
     """With a file for each of very many accounts, tasks find the files; the plan names a short list only."""
-    documents = nightly.write_financial_snapshots(spark, os.path.join(data_root, "sf0.001"), scratch_dir)
-    assert len(documents.inputFiles()) < 5 < documents.count()
+    docs = spark.range(50).select(F.col("id").alias("user_id"), F.lit("[]").alias("doc"))
+    snapshots.write_snapshots(docs, scratch_dir, "reservations.json")
+    documents = snapshots.scan_snapshots(spark, scratch_dir, "reservations.json")
+    assert len(documents.inputFiles()) < 5 and documents.count() == 50
 
 
 def test_hidden_and_empty_files_are_no_documents(spark, scratch_dir):
