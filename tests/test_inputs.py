@@ -11,7 +11,7 @@ from ridestats.operators import feeds as FD
 from ridestats.plans.inputs import landed_from
 
 
-@pytest.mark.parametrize(("load", "items"), [(FD.load_invoice_feeds, "invoice_items")])
+@pytest.mark.parametrize(("load", "items"), [(FD.load_invoice_feeds, "invoice_items"), (FD.load_reservation_feeds, "reservation_items")])
 def test_a_loader_reads_the_items_of_its_own_feed(spark, load, items):
     # An empty feed of each kind, made up for the test.
     at = dt.datetime(2026, 11, 1, tzinfo=dt.UTC)
