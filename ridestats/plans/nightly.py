@@ -9,6 +9,7 @@ incomplete feeds, and writes the report.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -22,7 +23,7 @@ from ridestats.operators import snapshots as SN
 from ridestats.operators import upserts as U
 from ridestats.plans import typed
 from ridestats.plans.inputs import Landed, landed, landed_from, landed_with_store
-from ridestats.session import materialize, work_dir
+from ridestats.session import stored, work_dir
 from ridestats.sources.buckets import BucketedTables
 from ridestats.sources.page_store import PageStore
 from ridestats.sources.snapshots import (
@@ -131,30 +132,56 @@ def usage_report_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return R.usage_report_changes(typed.usage_report(spark, data_dir), after)
 
 
+def refresh_nights(tables: BucketedTables, src: Landed, moments: DataFrame) -> BucketedTables:
+    """``refresh_tables`` for many nights at once: each night's accounts and their reports are a layer.
+
+    ``moments`` (id, user_id, layer) are the nights on which an account got
+    pages. ``src`` has all that had landed for it by then, with the id in
+    place of the account.
+    """
+
+    def of_accounts(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("user_id", "id").join(moments, "id").drop("id")
+
+    for name in U.REFRESHES:
+        accounts, rows = U.refreshed_rows(name, src.checks, src.summary)
+        tables = tables.add_layers(name, of_accounts(accounts), of_accounts(rows))
+    refreshed = src.summary.filter("complete").select(F.col("user_id").alias("id")).distinct()
+    reported = stored(moments.join(refreshed, "id", "left_semi"))
+    then = [tables.read_moments(name, reported).drop("user_id").withColumnRenamed("id", "user_id") for name in U.REFRESHES]
+    return tables.add_layers("usage_report", reported, of_accounts(R.usage_report_from_invoices(*then)))
+
+
 def usage_report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh night after night, and give each account's report of each night that changed it.
 
     A night is a UTC date on which pages landed. It takes all pages so far of
     the accounts that got new ones; the others would only load the same rows
-    again. ``out_dir`` gets the published tables, a version for each night,
-    and the quarantined rows of each night's accounts.
+    again. What an account's feeds give on a night depends on its own pages
+    alone, so the pages of all nights are validated together. ``out_dir`` gets
+    the published tables, a version for each night, and the quarantined rows of
+    each night's accounts.
     """
     out = out_dir or work_dir(spark, "usage_report_history")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int"))
-    pages = read_table(spark, data_dir, "api_pages").withColumn("night", day)
+    day = F.floor(F.unix_seconds("fetched_at") / 86_400).cast("int")
+    pages = read_table(spark, data_dir, "api_pages").withColumn("day", day)
     tables = create_published_tables(spark, out, data_dir)
-    history = tables.read("usage_report").limit(0).select(F.lit(None).cast("date").alias("night"), "*")
-    for night in sorted(row["night"] for row in pages.select("night").distinct().collect()):
-        accounts = materialize(pages.filter(F.col("night") == night).select("user_id").distinct())
-        so_far = pages.filter(F.col("night") <= night).join(accounts, "user_id", "left_semi").drop("night")
-        src = landed_from(so_far)
-        write_table(P.quarantine_failed_feeds(so_far, src.summary), os.path.join(out, "quarantine", str(night)))
-        before, tables = tables, refresh_tables(tables, src)
-        tables.publish()
-        new, old = (version.read("usage_report", accounts) for version in (tables, before))
-        changes = os.path.join(out, "changes", str(night))
-        write_table(new.subtract(old).select(F.lit(night).alias("night"), "*"), changes)
-        history = history.unionByName(spark.read.parquet(changes))
+    landings = pages.select("user_id", F.col("day").alias("layer")).distinct()
+    moments = stored(landings.withColumn("id", F.monotonically_increasing_id()))
+    so_far = pages.join(moments, "user_id").filter("day <= layer").drop("user_id", "day").withColumnRenamed("id", "user_id")
+    src = landed_from(so_far.drop("layer"))
+    failed = P.quarantine_failed_feeds(so_far, src.summary).withColumnRenamed("user_id", "id").drop("layer").join(moments, "id")
+    night = F.date_from_unix_date("layer").alias("night")
+    write_table(failed.select(*read_table(spark, data_dir, "api_pages").columns, night), os.path.join(out, "quarantine"), ("night",))
+    refreshed = refresh_nights(tables, src, moments)
+    changes = stored(refreshed.changed_rows("usage_report").select(night, *tables.columns["usage_report"].names))
+    history = changes.limit(0)
+    for layer in sorted(row["layer"] for row in moments.select("layer").distinct().collect()):
+        refreshed.up_to(layer).publish()
+        date = dt.date(1970, 1, 1) + dt.timedelta(layer)
+        path = os.path.join(out, "changes", str(date))
+        write_table(changes.filter(F.col("night") == date).coalesce(1), path)
+        history = history.unionByName(spark.read.schema(changes.schema).parquet(path))
     return history
 
 

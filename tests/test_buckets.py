@@ -57,3 +57,21 @@ def test_accounts_come_and_go(spark, scratch_dir):
     gone = added.replace("users", some.select("user_id"), some.limit(0))
     assert gone.read("users").count() == 0 and set(gone.folders["users"]) == {None}
     assert added.replace("users", some.limit(0).select("user_id"), some.limit(0)) is added
+
+
+def test_a_layer_holds_only_the_accounts_that_it_replaces(spark, scratch_dir):
+    old = BucketedTables.create(spark, scratch_dir, tables_of(spark, 200), buckets=4)
+    accounts = spark.createDataFrame([(7, 1), (8, 1), (7, 2)], "user_id bigint, layer int")
+    rows = spark.createDataFrame([(7, 1000, 1), (7, 2000, 2)], "user_id bigint, start_s bigint, layer int")
+    new = old.add_layers("trips", accounts, rows)
+    written = spark.read.parquet(*new.layers["trips"].values())
+    assert {r["user_id"] for r in written.collect()} == {7, 8} and new.folders == old.folders
+
+    first, last = (BucketedTables.open(spark, scratch_dir, new.up_to(n).publish()) for n in (1, 2))
+    some = spark.createDataFrame([(7,), (8,)], "user_id bigint")
+    assert [tuple(r) for r in first.read("trips", some).collect()] == [(7, 1000)]
+    assert [tuple(r) for r in last.read("trips", some).collect()] == [(7, 2000)]
+    assert old.read("trips").count() == 600 and last.read("trips").count() == 595
+
+    merged = last.replace("trips", some.filter("user_id = 8"), rows.filter("layer = 1").selectExpr("8L user_id", "start_s"))
+    assert merged.read("trips").count() == 596 and not merged.layers["trips"]
