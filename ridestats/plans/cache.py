@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from ridestats.operators import cache as C
 from ridestats.operators import reports as R
 from ridestats.operators import snapshots as SN
-from ridestats.plans.inputs import decoded_cache, landed
+from ridestats.plans.inputs import cached_documents, decoded_cache, landed
 from ridestats.session import materialize, stored, work_dir
 from ridestats.sources.snapshots import open_snapshots, scan_snapshots, write_snapshots
 from ridestats.sources.tables import read_table, table_path, write_table
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.decode_cache_files(read_table(spark, data_dir, "cache_files"))
+    return C.decode_cache_files(cached_documents(spark, data_dir))
 
 
 def classify_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def upsert_cache_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "upsert_cache_files")
     src = landed(spark, data_dir)
     cache_files = read_table(spark, data_dir, "cache_files")
-    status = materialize(C.account_load_status(C.decode_cache_files(cache_files), src.summary))
+    status = materialize(C.account_load_status(_decoded(spark, data_dir), src.summary))
     write_table(_failed(status), os.path.join(out, "failed"))
     fresh = SN.refresh_reservation_cache(status, src.checks, src.summary).unionByName(
         SN.refresh_financial_cache(status, src.checks, src.summary)

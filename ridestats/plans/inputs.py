@@ -47,6 +47,15 @@ def landed_with_store(pages: DataFrame, store: PageStore) -> Landed:
     return Landed(pages, stored(store.check_pages(pages)))
 
 
+def cached_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache_files table, dealt out by account.
+
+    Documents are small on disk and take long to decode: read as they lie, a
+    table in few files or row groups would keep as few tasks busy.
+    """
+    return read_table(spark, data_dir, "cache_files").repartition("user_id")
+
+
 def decoded_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache_files table, every document decoded once."""
-    return stored(C.decode_cache_files(read_table(spark, data_dir, "cache_files")))
+    return stored(C.decode_cache_files(cached_documents(spark, data_dir)))

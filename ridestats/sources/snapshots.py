@@ -86,20 +86,20 @@ def _write_local_files(rows: DataFrame, folder: str) -> None:
 
     A file appears when it is whole. A task that runs again replaces its own
     files; an account's file of an earlier write is kept under a hidden name,
-    which readers pass over.
+    which readers pass over. A file is begun in its account's own folder: tasks
+    that add names to one folder, or move files between folders, wait for each other.
     """
     name = f"part-{uuid.uuid4().hex}.txt"
 
-    def publish(account: int, hidden: str) -> None:
-        home = os.path.join(folder, f"user_id={account}")
-        os.makedirs(home, exist_ok=True)
+    def publish(hidden: str) -> None:
+        home = os.path.dirname(hidden)
         for earlier in os.listdir(home):
             if earlier != name and not earlier.startswith((".", "_")):
                 os.replace(os.path.join(home, earlier), os.path.join(home, f".{earlier}.replaced"))
         os.replace(hidden, os.path.join(home, name))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hidden = os.path.join(folder, f".{uuid.uuid4().hex}")
+        attempt = f".{uuid.uuid4().hex}"
         account, file, written = None, None, 0
         for batch in batches:
             accounts = batch.column("user_id").to_numpy()
@@ -110,13 +110,16 @@ def _write_local_files(rows: DataFrame, folder: str) -> None:
                 if file is None or accounts[start] != account:
                     if file is not None:
                         file.close()
-                        publish(account, hidden)
-                    account, file, written = int(accounts[start]), open(hidden, "wb"), written + 1
+                        publish(file.name)
+                    account, written = int(accounts[start]), written + 1
+                    home = os.path.join(folder, f"user_id={account}")
+                    os.makedirs(home, exist_ok=True)
+                    file = open(os.path.join(home, attempt), "wb")
                 for line in batch.column("value").slice(start, end - start).cast(pa.binary()).to_pylist():
                     file.write(line + b"\n")
         if file is not None:
             file.close()
-            publish(account, hidden)
+            publish(file.name)
         yield pa.RecordBatch.from_pydict({"files": [written]})
 
     rows.select("user_id", "value").mapInArrow(write, "files bigint").agg(F.sum("files")).collect()
