voucher_ledger: send each account's trips and vouchers to their task once

Symptom: voucher_ledger moved about 20 times the size of its tables through shuffles (621 MB written and read with 10 times sf0.1).
Evidence: every account was cut into months, so each of four running totals shuffled all rows again, with slice totals nearly half as many as the rows, and checkpoints in between. Few accounts are large enough to need that.
Fix: only accounts with over 100,000 rows are cut into slices. All others go to one task whole, after one shuffle of the columns that the totals need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1466 -> 701 s, shuffle 6.40 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.40 GB, longest task 14 -> 30 s, peak JVM execution memory of a task 437 -> 671 MB; at 6 GB of input CPU 6217 -> 2194 s, shuffle 38.72 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.41 GB, longest task 13 -> 29 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 1385 -> 720 s, shuffle 6.12 -> 1.30 GB, spill 0.25 -> 0.07 GB, read 0.58 -> 0.90 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1242 -> 872 MB.

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from ridestats.functions import values as V
 from ridestats.operators import metrics as M
 from ridestats.operators import transforms as T
-from ridestats.operators.running import running
+from ridestats.operators.running import large_groups, running
 from ridestats.session import materialize
 
 _MINUTES = "decimal(38,4)"
 
-#: An account's events are cut into slices of so many seconds, and its line of voucher minutes into pieces.
+#: A large account's events are cut into slices of so many seconds, and its line of voucher minutes into pieces.
 SLICE_SECONDS, PIECE_MINUTES = 30 * 86_400, 1_000_000
 
 
@@ -48,41 +48,58 @@ def voucher_ledger(reservations: DataFrame, vouchers: DataFrame, threshold: int
         granted.alias("at"),
         F.coalesce(F.unix_micros("granted_at"), F.lit(-(2**63))).alias("instant"),
         _amount(F.col("value")).alias("value"),
-        _amount(F.when(F.col("value") > threshold, F.col("value")).otherwise(0)).alias("bought"),
     )
     trips = finished_trips(reservations).select(
-        "user_id", F.col("start_s").alias("at"), "plate", "start_s", "end_s", "minutes"
+        "user_id", F.col("start_s").alias("at"), "end_s", "plate", F.col("minutes").cast("decimal(18,0)").alias("minutes")
     )
-    events = grants.unionByName(trips, allowMissingColumns=True)
-    # At the same second vouchers come first, in the order in which they are used up.
+    events = grants.unionByName(trips, allowMissingColumns=True).filter(F.col("user_id").isNotNull())
+    large = large_groups(reservations.select("user_id").unionByName(vouchers.select("user_id")))
+    if not large:
+        return _covered_trips(events, threshold, in_slices=False)
+    is_large = F.col("user_id").isin(large)
+    others = _covered_trips(events.filter(~is_large), threshold, in_slices=False)
+    return others.unionByName(_covered_trips(events.filter(is_large), threshold, in_slices=True))
+
+
+def _covered_trips(events: DataFrame, threshold: int, in_slices: bool) -> DataFrame:
+    """The ledger of the accounts in ``events``, each worked out by many tasks if ``in_slices``, else by one."""
     is_trip = F.col("minutes").isNotNull()
-    order = ["at", is_trip, "instant", "value", "end_s", "plate"]
-    month = F.floor(F.col("at") / SLICE_SECONDS)
-    minutes = _amount(F.coalesce("minutes", F.lit(0)))
-    sums = {"granted": ("sum", _amount(F.coalesce("value", F.lit(0)))), "driven": ("sum", minutes), "bought_so_far": ("sum", F.col("bought"))}
-    # Each pass reads the rows before it twice, so they are worked out once and kept.
-    events = materialize(running(events, ["user_id"], month, order, sums))
+    # At the same second vouchers come first, in the order in which they are used up.
+    order = ["at", F.asc_nulls_last("instant"), "value", "end_s", "plate"]
+    month = F.floor(F.col("at") / SLICE_SECONDS) if in_slices else None
+    # In slices, each pass reads the rows before it twice, so they are worked out once and kept.
+    kept = materialize if in_slices else lambda rows: rows
+    sums = {"granted": ("sum", F.col("value")), "driven": ("sum", F.col("minutes"))}
+    events = kept(running(events, ["user_id"], month, order, sums))
 
     # A trip that found too few minutes leaves the line used up to where it was granted.
-    shortage = F.when(is_trip, F.col("granted") - F.col("driven"))
-    # Repeated rows are equal in ``order``; their totals keep them in the order taken above.
-    again = [*order, "driven", "granted"]
-    events = materialize(running(events, ["user_id"], month, again, {"least": ("min", shortage)}, before=True))
-    used_before = _amount(F.col("driven") - minutes + F.least(F.lit(0), F.coalesce("least", F.lit(0))))
-    used = _amount(F.least(used_before + minutes, F.col("granted")))
-    lines = events.select(
-        "*",
-        F.when(is_trip, used).otherwise(F.col("granted") - F.col("value")).cast(_MINUTES).alias("place"),
+    granted, driven, minutes = (_amount(F.coalesce(name, F.lit(0))) for name in ("granted", "driven", "minutes"))
+    shortage = F.when(is_trip, granted - driven)
+    # Repeated trips are equal in ``order``; their totals keep them in the order taken above.
+    events = kept(running(events, ["user_id"], month, [*order, "driven"], {"least": ("min", shortage)}, before=True))
+    used_before = _amount(driven - minutes + F.least(F.lit(0), F.coalesce("least", F.lit(0))))
+    used = _amount(F.least(used_before + minutes, granted))
+    is_bought = F.col("value") > threshold
+    lines = events.filter(is_trip | is_bought).select(
+        "user_id",
+        "plate",
+        F.col("at").alias("start_s"),
+        "end_s",
+        "minutes",
+        F.when(is_trip, used).otherwise(granted - F.col("value")).cast(_MINUTES).alias("place"),
         F.when(is_trip, used - used_before).cast(_MINUTES).alias("covered"),
+        F.when(is_bought, F.col("value")).alias("bought"),
+        F.when(is_bought, granted).alias("bought_end"),
     )
-    # The voucher at each place of the line tells how many of the minutes up to there were bought.
-    begins = F.when(~is_trip, F.struct("place", (F.col("bought_so_far") - F.col("bought")).alias("bought"), (F.col("bought") > 0).alias("is_bought")))
-    idle = F.coalesce(F.col("covered") == 0, F.lit(False))
-    along, piece = ["place", is_trip, idle], F.floor(F.col("place") / PIECE_MINUTES)
-    lines = running(lines, ["user_id"], piece, along, {"voucher": ("max", begins)})
-    within = F.when(F.col("voucher.is_bought"), F.col("place") - F.col("voucher.place")).otherwise(0)
-    bought = F.when(is_trip, F.coalesce(F.col("voucher.bought") + within, F.lit(0))).cast(_MINUTES)
-    lines = materialize(lines.filter(is_trip).withColumn("bought_used", bought))
+    # Of the minutes up to a place of the line, those of bought vouchers that begin before it
+    # were bought, less what the last of them has left. Trips that found nothing come last.
+    along = ["place", F.desc("covered")]
+    piece = F.floor(F.col("place") / PIECE_MINUTES) if in_slices else None
+    totals = {"bought_begun": ("sum", F.col("bought")), "last_end": ("max", F.col("bought_end"))}
+    lines = running(lines, ["user_id"], piece, along, totals)
+    left = F.greatest(F.col("last_end") - F.col("place"), F.lit(0))
+    bought = _amount(F.coalesce(F.col("bought_begun") - left, F.lit(0)))
+    lines = kept(lines.filter(is_trip).withColumn("bought_used", bought))
     lines = running(lines, ["user_id"], piece, along, {"bought_before": ("max", F.col("bought_used"))}, before=True)
     by_bought = _amount(F.col("bought_used") - F.coalesce("bought_before", F.lit(0)))
     return lines.select(
@@ -90,7 +107,7 @@ def voucher_ledger(reservations: DataFrame, vouchers: DataFrame, threshold: int
         "plate",
         "start_s",
         "end_s",
-        "minutes",
+        F.col("minutes").cast("bigint").alias("minutes"),
         _amount(F.col("covered") - by_bought).alias("free_minutes"),
         by_bought.alias("bought_minutes"),
         _amount(F.col("minutes") - F.col("covered")).alias("paid_minutes"),

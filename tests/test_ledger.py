@@ -12,6 +12,7 @@ import support
 
 from ridestats import schemas as S
 from ridestats.operators import ledger as L
+from ridestats.operators import running as R
 
 DAY = 86_400
 START = 1_700_000_000
@@ -52,9 +53,11 @@ def rows(seed: int, trips: int, vouchers: int) -> tuple[list[tuple], list[tuple]
     return drives + drives[:20], grants + grants[:5]
 
 
+@pytest.mark.parametrize("large_rows", [0, 75, 100_000])
 @pytest.mark.parametrize("seed,trips,vouchers", [(1, 150, 60), (2, 60, 200), (3, 0, 3)])
-def test_ledger_equals_trip_by_trip_model(spark, monkeypatch, seed, trips, vouchers):
+def test_ledger_equals_trip_by_trip_model(spark, monkeypatch, seed, trips, vouchers, large_rows):
     monkeypatch.setattr(L, "PIECE_MINUTES", 700)
+    monkeypatch.setattr(R, "LARGE_ROWS", large_rows)
     drives, grants = rows(seed, trips, vouchers)
     reservations, granted = spark.createDataFrame(drives, S.RESERVATIONS), spark.createDataFrame(grants, S.VOUCHERS)
     found, expected = support.spark_rows(L.voucher_ledger(reservations, granted)), ledger_by_hand(drives, grants)
@@ -90,3 +93,25 @@ def test_each_pass_reads_the_one_before_it_not_the_tables_again(spark):
     ledger = L.voucher_ledger(trips, vouchers)
     assert [(r["free_minutes"], r["paid_minutes"]) for r in ledger.collect()] == [(5, 5)]
     assert ledger._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 2
+
+
+def test_large_groups_are_few_and_named(spark, monkeypatch):
+    keys = spark.createDataFrame([(1,)] * 5 + [(2,)] * 4 + [(3,)] * 3 + [(None,)] * 9, "user_id bigint")
+    monkeypatch.setattr(R, "LARGE_ROWS", 3)
+    assert sorted(R.large_groups(keys)) == [1, 2]
+    monkeypatch.setattr(R, "MOST_LARGE", 1)
+    assert R.large_groups(keys) == [1]
+
+
+@pytest.mark.parametrize("large_rows", [0, 100_000])
+def test_rows_without_an_account_are_left_out(spark, monkeypatch, large_rows):
+    monkeypatch.setattr(R, "LARGE_ROWS", large_rows)
+    trips = spark.createDataFrame([(None, "A", 600, 1200), (1, None, 600, 1200)], "user_id bigint, plate string, start_s bigint, end_s bigint")
+    vouchers = spark.createDataFrame([(None, None, Decimal(5)), (1, None, None)], "user_id bigint, granted_at timestamp, value decimal(20,4)")
+    assert [tuple(r) for r in L.voucher_ledger(trips, vouchers).collect()] == [(1, "", 600, 1200, 10, 0, 0, 10)]
+
+
+def test_accounts_are_sent_to_their_task_once(spark):
+    reservations, granted = (spark.createDataFrame(*x) for x in zip(rows(7, 50, 20), (S.RESERVATIONS, S.VOUCHERS)))
+    ledger = L.voucher_ledger(reservations, granted)
+    assert ledger._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
