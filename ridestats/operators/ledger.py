monthly_statements: send only the months' sums to each account's task

Symptom: besides its ledger, monthly_statements shuffled 75 MB to make the statements with 10 times sf0.1, more than the tables it reads.
Evidence: each month's row carried three wide decimals that follow from its other columns (minutes paid, twice summed up on the way, and the change of the balance), through two shuffles.
Fix: minutes paid and the balance are worked out after the last shuffle, from the minutes driven, granted and covered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2161 -> 866 s, shuffle 7.20 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.86 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 437 -> 671 MB; at 6 GB of input CPU 8745 -> 2904 s, shuffle 43.53 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 5.15 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 1702 -> 1114 s, shuffle 6.84 -> 1.86 GB, spill 0.22 -> 0.04 GB, read 1.09 -> 1.34 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 940 -> 872 MB.

@@ -134,7 +134,6 @@ def monthly_statements(ledger: DataFrame, vouchers: DataFrame, invoices: DataFra
         F.count("*").alias("reservations"),
         F.sum("minutes").alias("minutes"),
         F.sum(F.col("free_minutes") + F.col("bought_minutes")).alias("voucher_minutes"),
-        F.sum("paid_minutes").alias("paid_minutes"),
     )
     granted = F.coalesce(F.sum(F.when(F.col("value") > 0, _amount(F.col("value")))), F.lit(0))
     grants = monthly(vouchers, instant("granted_at"), granted.alias("granted_minutes"))
@@ -146,13 +145,15 @@ def monthly_statements(ledger: DataFrame, vouchers: DataFrame, invoices: DataFra
     whole = parts.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in parts.columns if c not in by])
     # One row for each month: an account has few, however many trips it has.
     so_far = Window.partitionBy("user_id").orderBy("year", "month")
-    balance = F.sum(F.col("granted_minutes") - F.col("voucher_minutes")).over(so_far)
-    return whole.select(
+    sums = [F.sum(f"{name}_minutes").over(so_far).alias(f"{name}_so_far") for name in ("granted", "voucher")]
+    # What follows from a month's other columns is worked out after the months went to their account's task.
+    return whole.select("*", *sums).select(
         *by,
         F.col("reservations").cast("bigint"),
         F.col("minutes").cast("bigint"),
-        *[_amount(F.col(c)).alias(c) for c in ("granted_minutes", "voucher_minutes", "paid_minutes")],
-        _amount(balance).alias("voucher_balance"),
+        *[_amount(F.col(c)).alias(c) for c in ("granted_minutes", "voucher_minutes")],
+        _amount(F.col("minutes") - F.col("voucher_minutes")).alias("paid_minutes"),
+        _amount(F.col("granted_so_far") - F.col("voucher_so_far")).alias("voucher_balance"),
         F.col("invoices").cast("bigint"),
         F.col("total_spent").cast("decimal(38,2)"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -16,6 +17,10 @@ from ridestats.operators import running as R
 
 DAY = 86_400
 START = 1_700_000_000
+LEDGER = (
+    "user_id bigint, plate string, start_s bigint, end_s bigint, minutes bigint, "
+    "free_minutes decimal(38,4), bought_minutes decimal(38,4), paid_minutes decimal(38,4)"
+)
 
 
 def ledger_by_hand(trips: list[tuple], vouchers: list[tuple]) -> list[tuple]:
@@ -115,3 +120,11 @@ def test_accounts_are_sent_to_their_task_once(spark):
     reservations, granted = (spark.createDataFrame(*x) for x in zip(rows(7, 50, 20), (S.RESERVATIONS, S.VOUCHERS)))
     ledger = L.voucher_ledger(reservations, granted)
     assert ledger._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_months_go_to_their_account_without_derived_columns(spark):
+    ledger = spark.createDataFrame([(1, "A", START, START + 600, 10, Decimal(4), Decimal(0), Decimal(6))], LEDGER)
+    statements = L.monthly_statements(ledger, spark.createDataFrame([], S.VOUCHERS), spark.createDataFrame([], S.INVOICES))
+    plan = statements._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\).*\n[ :+-]*HashAggregate", plan), plan
+    assert [tuple(r)[3:9] for r in statements.collect()] == [(1, 10, 0, 4, 6, -4)]
