op9: choose the pairs of a block by one product of matrices

Symptom: exact top-k search took 1369 CPU seconds per input GB on 51,282 vectors, most of them in Python (993).
Evidence: on these vectors the bound from the leading coordinates leaves over nine tenths of a block's pairs, and each was gathered, scored and sorted on its own to keep five for each query.
Fix: where the bound leaves more than a twentieth of the pairs, a product of the block's matrices tells which are among a query's five best. Only those are scored and merged. Where the bound leaves few, nothing changes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 376 -> 188 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 68 MB; at 6 GB of input CPU 8200 -> 734 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 0.6 GB of input CPU 338 -> 181 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -6,7 +6,8 @@ singular vectors of the corpus, which gathers most of an inner product in the
 first few coordinates. By Cauchy-Schwarz, the rest adds at most the product
 of the two remaining lengths: a candidate whose partial sum and bound stay
 below a query's k-th best score so far is out. What is left is scored in full
-on the unrotated integers, so the result is exact.
+on the unrotated integers, so the result is exact. Where the bound leaves many
+pairs of a block, a product of matrices first tells which are among the k best.
 
 The queries meet the longest candidates first. Their k-th best scores there
 tell how long any other candidate must be to matter: shorter ones are never
@@ -35,6 +36,9 @@ FIRST = 256
 #: Share of the coordinates that the partial sums cover.
 LEADING = 0.25
 
+#: From this share of a block's pairs on, one product of matrices costs less than their scores one by one.
+MANY = 0.05
+
 
 def scaled_vectors(vectors: DataFrame, scale: int = 256, *keep: str) -> DataFrame:
     """vec_id, the columns ``keep``, and vector: floor(scale * x) of each component as double.
@@ -156,13 +160,7 @@ class _Best:
         open_ = np.flatnonzero(self.length * lengths.max() + 0.5 >= self.least)
         if not len(open_):
             return
-        rotated = vectors @ self.rotation
-        rest = np.linalg.norm(rotated[:, self.leading :], axis=1)
-        bound = self.rotated[open_, : self.leading] @ rotated[:, : self.leading].T + np.outer(self.rest[open_], rest)
-        query, candidate = np.nonzero(bound + 0.5 >= self.least[open_, None])
-        query = open_[query]
-        other = self.ids[query] != ids[candidate]
-        query, candidate = query[other], candidate[other]
+        query, candidate = self.pairs_that_matter(open_, ids, vectors)
         score = np.concatenate(
             [
                 np.einsum("ij,ij->i", self.queries[query[i : i + 65536]], vectors[candidate[i : i + 65536]])
@@ -181,6 +179,23 @@ class _Best:
         full = place == self.k - 1
         self.least[query[full]] = score[full]
 
+    def pairs_that_matter(self, open_: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of queries, of those in ``open_``, and of candidates that may be among their ``k`` best."""
+        rotated = vectors @ self.rotation
+        rest = np.linalg.norm(rotated[:, self.leading :], axis=1)
+        least = self.least[open_, None] - 0.5
+        matters = self.rotated[open_, : self.leading] @ rotated[:, : self.leading].T + np.outer(self.rest[open_], rest) >= least
+        if np.count_nonzero(matters) > MANY * matters.size:
+            score = self.queries[open_] @ vectors.T
+            score[self.ids[open_, None] == ids] = -np.inf
+            if len(ids) >= self.k:
+                least = np.maximum(least, np.partition(score, -self.k, axis=1)[:, [-self.k]] - 0.5)
+            matters = score >= least
+        query, candidate = np.nonzero(matters)
+        query = open_[query]
+        other = self.ids[query] != ids[candidate]
+        return query[other], candidate[other]
+
     def least_length(self) -> float:
         """Shorter candidates can't reach any query's k-th best score so far; 0 if all may."""
         # One less than the score leaves room for rounding. A query of length 0 scores 0 with all.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridestats.llm.mixing import mix_plan, mixed_documents, source_targets
 from ridestats.llm.sharding import assign_shards, jump_hash
-from ridestats.llm.top_k import _blocks, _with_least_length, scaled_vectors, top_k
+from ridestats.llm.top_k import _Best, _blocks, _with_least_length, scaled_vectors, top_k
 from ridestats.llm.warc import audit, lay_out, resource_record
 
 from corpus_texts import prose
@@ -91,6 +91,25 @@ def test_most_short_candidates_are_out_before_they_meet_queries(spark):
     assert len(least) == 2 and min(row["least_length"] for row in least) > np.linalg.norm(data[200:], axis=1).max()
 
 
+def test_only_the_best_pairs_of_a_block_are_scored_one_by_one():
+    data, ids = np.floor(256 * np.random.default_rng(4).normal(size=(1000, 16))), np.arange(1000)
+    best = _Best(ids[:100], data[:100], np.eye(16), 5)
+    query, candidate = best.pairs_that_matter(np.arange(100), ids, data)
+    assert len(query) < 600 and not (query == candidate).any()
+    best.add(ids, data)
+    scores = data[:100] @ data.T
+    np.fill_diagonal(scores, -np.inf)
+    assert (best.found.reshape(100, 5) == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+    assert (np.bincount(query) >= 5).all()
+
+
+def test_fewer_candidates_than_asked_for_and_equal_ids_are_all_found():
+    data, ids = np.array([[3.0, 4.0], [3.0, 4.0], [-1.0, 0.0], [5.0, 0.0]]), np.array([7, 7, 1, 2])
+    best = _Best(np.array([1, 9]), np.array([[-1.0, 0.0], [0.0, 0.0]]), np.eye(2), 5)
+    best.add(ids, data)
+    assert best.rows().values.tolist() == [[1, 7, -3], [1, 7, -3], [1, 2, -5], [9, 1, 0], [9, 2, 0], [9, 7, 0], [9, 7, 0]]
+
+
 def test_audit_finds_each_damaged_record(spark):
     body = F.concat(F.lit("page "), F.repeat(F.col("id").cast("string"), 300))
     record = resource_record(F.concat(F.lit("http://example.org/"), F.col("id")), "2026-01-01T00:00:00Z", "text/html", body)
