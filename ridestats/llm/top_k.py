op9: gather scattered queries before they meet the candidates

Symptom: exact top-k search read and packed all candidates six times for 1,026 queries (64 MB read from a shuffle of 11 MB).
Evidence: queries stayed in the partitions of their table, and each such partition meets all candidates in tasks of its own, which sort and pack them again.
Fix: queries are dealt into groups of up to about 16,384 first, so candidates are packed once for each group. Blocks of queries are told apart by number, no longer by first id and size. The longest candidates always make one block: a table of fewer than 257 rows in several partitions gave repeated matches before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 376 -> 188 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 68 MB; at 6 GB of input CPU 8200 -> 734 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 69 MB; with hot keys, at 0.6 GB of input CPU 338 -> 181 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -30,6 +30,9 @@ from ridestats.session import materialize
 #: Rows of a block of queries, and of a block of candidates.
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 2048
 
+#: Queries that a task meets its candidates with: for each such group, all candidates are read and packed again.
+TASK_QUERIES = 8 * QUERY_BLOCK
+
 #: The longest candidates, which all queries meet first.
 FIRST = 256
 
@@ -100,22 +103,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     length = reduce(lambda a, b: a + b, [F.col("vector")[i] * F.col("vector")[i] for i in range(size)])
     first = candidates.select("vec_id", length.alias("length")).orderBy(F.desc("length"), "vec_id").limit(FIRST)
-    first = candidates.join(first.select("vec_id").distinct(), "vec_id", "left_semi").limit(FIRST)
-    asked = materialize(_with_least_length(_blocks(queries, QUERY_BLOCK), _blocks(first, FIRST), rotation, k))
+    first = candidates.join(first.select("vec_id").distinct(), "vec_id", "left_semi").limit(FIRST).coalesce(1)
+    gathered = queries.select("vec_id", "vector").repartition(queries.count() // TASK_QUERIES + 1)
+    asked = materialize(_with_least_length(_blocks(gathered, QUERY_BLOCK), _blocks(first, FIRST), rotation, k))
+    asked = asked.withColumn("query_block", F.monotonically_increasing_id())
     least = asked.agg(F.min("least_length")).first()[0] or 0.0
     dealt = candidates.filter(F.sqrt(length) >= least)
     dealt = dealt.repartition(F.xxhash64("vec_id")).sortWithinPartitions(F.desc(length), "vec_id")
     pairs = _blocks(dealt, CANDIDATE_BLOCK).join(asked, F.col("longest") >= F.col("least_length"))
-    pairs = pairs.select("ids", "data", "query_ids", "query_data")
+    pairs = pairs.select("ids", "data", "query_block", "query_ids", "query_data")
 
     def search(batches):
-        best: dict[tuple, _Best] = {}
+        best: dict[int, _Best] = {}
         for batch in batches:
-            for ids, data, query_ids, query_data in batch.itertuples(index=False):
-                key = (query_ids[0], len(query_ids))
-                if key not in best:
-                    best[key] = _Best(np.array(query_ids), np.frombuffer(query_data).reshape(-1, size), rotation, k)
-                best[key].add(np.array(ids), np.frombuffer(data).reshape(-1, size))
+            for ids, data, query_block, query_ids, query_data in batch.itertuples(index=False):
+                if query_block not in best:
+                    best[query_block] = _Best(np.array(query_ids), np.frombuffer(query_data).reshape(-1, size), rotation, k)
+                best[query_block].add(np.array(ids), np.frombuffer(data).reshape(-1, size))
         for found in best.values():
             yield found.rows()
 

@@ -7,10 +7,12 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from ridestats.llm import top_k as search
 from ridestats.llm.mixing import mix_plan, mixed_documents, source_targets
 from ridestats.llm.sharding import assign_shards, jump_hash
 from ridestats.llm.top_k import _Best, _blocks, _with_least_length, scaled_vectors, top_k
 from ridestats.llm.warc import audit, lay_out, resource_record
+from ridestats.session import materialize
 
 from corpus_texts import prose
 
@@ -91,6 +93,24 @@ def test_most_short_candidates_are_out_before_they_meet_queries(spark):
     assert len(least) == 2 and min(row["least_length"] for row in least) > np.linalg.norm(data[200:], axis=1).max()
 
 
+def test_scattered_queries_are_gathered_before_they_meet_candidates(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(search, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    vectors = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(60)], "vec_id bigint, vector array<double>").repartition(6)
+    found = top_k(vectors.filter("vec_id % 5 = 0"), vectors, 3).filter("query_id = 55").orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == [59, 58, 57]
+    assert [len(row["query_ids"]) for row in kept[0].collect()] == [12]
+
+
+def test_blocks_of_queries_that_begin_with_equal_ids_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERY_BLOCK", 1)
+    queries, candidates = (
+        spark.createDataFrame(rows, "vec_id bigint, vector array<double>").coalesce(1)
+        for rows in ([(5, [1.0, 0.0]), (5, [0.0, 1.0])], [(1, [10.0, 0.0]), (2, [0.0, 9.0])])
+    )
+    assert [tuple(row) for row in top_k(queries, candidates, 2).orderBy("rank").collect()] == [(5, 1, 1, 10), (5, 2, 2, 9)]
+
+
 def test_only_the_best_pairs_of_a_block_are_scored_one_by_one():
     data, ids = np.floor(256 * np.random.default_rng(4).normal(size=(1000, 16))), np.arange(1000)
     best = _Best(ids[:100], data[:100], np.eye(16), 5)
