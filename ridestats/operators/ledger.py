voucher_ledger: sort an account's trips by time once

Symptom: since each account goes to one task whole, the sorts of a task in voucher_ledger added up to more memory than before: 671 MB instead of 537 MB with 60 times sf0.1.
Evidence: the second running total asked for one more column in its order, so the task sorted all of its rows by time again.
Fix: the second total uses the order of the first, so the rows stay as they are. Accounts cut into slices are still sorted by the first total.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1466 -> 701 s, shuffle 6.40 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.40 GB, longest task 14 -> 30 s, peak JVM execution memory of a task 437 -> 671 MB; at 6 GB of input CPU 6217 -> 2194 s, shuffle 38.72 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.41 GB, longest task 13 -> 29 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 1385 -> 720 s, shuffle 6.12 -> 1.30 GB, spill 0.25 -> 0.07 GB, read 0.58 -> 0.90 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1242 -> 872 MB.

@@ -75,8 +75,10 @@ def _covered_trips(events: DataFrame, threshold: int, in_slices: bool) -> DataFr
     # A trip that found too few minutes leaves the line used up to where it was granted.
     granted, driven, minutes = (_amount(F.coalesce(name, F.lit(0))) for name in ("granted", "driven", "minutes"))
     shortage = F.when(is_trip, granted - driven)
-    # Repeated trips are equal in ``order``; their totals keep them in the order taken above.
-    events = kept(running(events, ["user_id"], month, [*order, "driven"], {"least": ("min", shortage)}, before=True))
+    # Repeated trips are equal in ``order``. They must stay in the order taken above: one task keeps
+    # its rows as they are for a second total in the same order, and slices are sorted by the first total.
+    again = [*order, "driven"] if in_slices else order
+    events = kept(running(events, ["user_id"], month, again, {"least": ("min", shortage)}, before=True))
     used_before = _amount(driven - minutes + F.least(F.lit(0), F.coalesce("least", F.lit(0))))
     used = _amount(F.least(used_before + minutes, granted))
     is_bought = F.col("value") > threshold

@@ -119,7 +119,18 @@ def test_rows_without_an_account_are_left_out(spark, monkeypatch, large_rows):
 def test_accounts_are_sent_to_their_task_once(spark):
     reservations, granted = (spark.createDataFrame(*x) for x in zip(rows(7, 50, 20), (S.RESERVATIONS, S.VOUCHERS)))
     ledger = L.voucher_ledger(reservations, granted)
-    assert ledger._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    # By time and along the line of minutes: each sort holds all rows of the task.
+    assert plan.count("Sort [") == 2, plan
+
+
+def test_repeated_trips_share_what_is_left(spark):
+    trips = [(user, "A", START, START + 600) for user in range(40) for _ in range(9)]
+    vouchers = [(user, None, value) for user in range(40) for value in (Decimal(25), Decimal(45))]
+    ledger = L.voucher_ledger(spark.createDataFrame(trips, S.RESERVATIONS), spark.createDataFrame(vouchers, S.VOUCHERS))
+    found = collections.Counter((r["free_minutes"], r["bought_minutes"], r["paid_minutes"]) for r in ledger.collect())
+    assert found == {(10, 0, 0): 80, (5, 5, 0): 40, (0, 10, 0): 160, (0, 0, 10): 80}
 
 
 def test_months_go_to_their_account_without_derived_columns(spark):
